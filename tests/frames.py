@@ -23,7 +23,7 @@ def _is_float(series: pd.Series) -> bool:
 
 
 def _norm(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
     if hasattr(v, "item"):
         v = v.item()
@@ -53,8 +53,9 @@ def compare(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-6, abs
 
     def keyed(df: pd.DataFrame) -> list[tuple]:
         rows = []
-        for rec in df.itertuples(index=False):
+        for rec in df.astype(object).itertuples(index=False):
             rec = [_norm(v) for v in rec]
+            rec = [float(v) if c in floats and v is not None else v for c, v in zip(df.columns, rec)]
             k = tuple((v is None, str(type(v).__name__), v if v is not None else 0) for c, v in zip(df.columns, rec) if c in keys)
             f = tuple(rec[df.columns.get_loc(c)] for c in floats)
             rows.append((k, f, rec))

@@ -307,3 +307,240 @@ ENGLISH_TABLE_STOPS_COLLOCATIONS_SQL = _with(
     "SELECT decade, rank, w1, w2, phrase, c1, c2, c12, n, log_lambda, g2 FROM top_g2 WHERE lang = 'eng'",
     TABLE_KEPT,
 )
+
+
+# ---- saved stages -------------------------------------------------------------------------------
+
+_COUNTS_RE = r"^(.*), (-?\d+)\t(-?\d+)$"
+_PAIRS_C1_RE = r"^([^ ]+), ([^ ]+), (-?\d+)\t(-?\d+), (-?\d+), (-?\d+)$"
+_PAIR_STATS_RE = r"^([^ ]+), ([^ ]+), (-?\d+)\t(-?\d+), (-?\d+), (-?\d+), (-?\d+)$"
+
+
+def _grp(pattern: str, i: int, numeric: bool = True) -> str:
+    g = f"regexp_extract(value, '{pattern}', {i})"
+    return f"TRY_CAST({g} AS BIGINT)" if numeric else g
+
+
+STAGE_CTES = f"""
+stage_one AS (SELECT DISTINCT ON (line_id) line_id, run_id, stage, value FROM saved_stages),
+counts_m AS (
+  SELECT line_id, run_id, {_grp(_COUNTS_RE, 1, False)} AS k, {_grp(_COUNTS_RE, 2)} AS d, {_grp(_COUNTS_RE, 3)} AS c
+  FROM stage_one WHERE stage = 'counts' AND regexp_full_match(value, '{_COUNTS_RE}')
+),
+counts_v AS (
+  SELECT line_id, run_id, k, d, c, string_split(k, ' ') AS ws FROM counts_m
+  WHERE d IS NOT NULL AND c IS NOT NULL AND c >= 0
+),
+counts_ok AS (
+  SELECT line_id, run_id,
+         CASE WHEN k = '*' THEN 'total' WHEN len(ws) = 1 THEN 'word' ELSE 'pair' END AS kind,
+         CAST(d * 10 AS INTEGER) AS decade,
+         CASE WHEN k <> '*' THEN ws[1] END AS w1,
+         CASE WHEN k <> '*' AND len(ws) = 2 THEN ws[2] END AS w2, c
+  FROM counts_v
+  WHERE k = '*' OR (len(ws) <= 2 AND ws[1] <> '' AND (len(ws) = 1 OR ws[2] <> ''))
+),
+read_counts AS (
+  SELECT run_id, kind, decade, w1, w2, CAST(sum(c) AS BIGINT) AS cnt FROM counts_ok
+  GROUP BY run_id, kind, decade, w1, w2
+),
+pc_m AS (
+  SELECT line_id, run_id, {_grp(_PAIRS_C1_RE, 1, False)} AS a, {_grp(_PAIRS_C1_RE, 2, False)} AS b,
+         {_grp(_PAIRS_C1_RE, 3)} AS d, {_grp(_PAIRS_C1_RE, 4)} AS x, {_grp(_PAIRS_C1_RE, 5)} AS y,
+         {_grp(_PAIRS_C1_RE, 6)} AS z
+  FROM stage_one WHERE stage = 'pairs_c1' AND regexp_full_match(value, '{_PAIRS_C1_RE}')
+),
+pc_k AS (
+  SELECT *, CASE
+      WHEN a = '*' AND b = '*' AND x >= 0 AND y = -1 AND z = -1 THEN 'total'
+      WHEN a = '*' AND b <> '*' AND x = -1 AND z = -1 AND y >= 0 THEN 'word'
+      WHEN a <> '*' AND b <> '*' AND x >= 0 AND y = -1 AND z >= 0 THEN 'pair' END AS kind
+  FROM pc_m WHERE d IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL
+),
+read_pairs_c1 AS (
+  SELECT line_id, run_id, kind, CAST(d * 10 AS INTEGER) AS decade,
+         CASE WHEN kind = 'pair' THEN a END AS w1,
+         CASE WHEN kind IN ('pair', 'word') THEN b END AS w2,
+         CASE WHEN kind = 'pair' THEN x END AS c1,
+         CASE WHEN kind = 'pair' THEN z END AS c12,
+         CASE WHEN kind = 'word' THEN y END AS cnt,
+         CASE WHEN kind = 'total' THEN x END AS n
+  FROM pc_k WHERE kind IS NOT NULL
+),
+ps_m AS (
+  SELECT line_id, run_id, {_grp(_PAIR_STATS_RE, 1, False)} AS w1, {_grp(_PAIR_STATS_RE, 2, False)} AS w2,
+         {_grp(_PAIR_STATS_RE, 3)} AS d, {_grp(_PAIR_STATS_RE, 4)} AS c1, {_grp(_PAIR_STATS_RE, 5)} AS c2,
+         {_grp(_PAIR_STATS_RE, 6)} AS c12, {_grp(_PAIR_STATS_RE, 7)} AS n
+  FROM stage_one WHERE stage = 'pair_stats' AND regexp_full_match(value, '{_PAIR_STATS_RE}')
+),
+read_pair_stats AS (
+  SELECT line_id, run_id, CAST(d * 10 AS INTEGER) AS decade, w1, w2, c1, c2, c12, n FROM ps_m
+  WHERE d IS NOT NULL AND c1 >= 0 AND c2 >= 0 AND c12 >= 0 AND n >= 0
+),
+rc_pairs AS (
+  SELECT p.run_id, p.decade, p.w1, p.w2, a.cnt AS c1, b.cnt AS c2, p.cnt AS c12, t.cnt AS n
+  FROM read_counts p
+  JOIN read_counts a ON a.kind = 'word' AND a.run_id = p.run_id AND a.decade = p.decade AND a.w1 = p.w1
+  JOIN read_counts b ON b.kind = 'word' AND b.run_id = p.run_id AND b.decade = p.decade AND b.w1 = p.w2
+  JOIN read_counts t ON t.kind = 'total' AND t.run_id = p.run_id AND t.decade = p.decade
+  WHERE p.kind = 'pair'
+),
+pc_words AS (
+  SELECT run_id, decade, w2, sum(cnt) AS c2 FROM read_pairs_c1 WHERE kind = 'word' GROUP BY run_id, decade, w2
+),
+pc_totals AS (SELECT run_id, decade, sum(n) AS n FROM read_pairs_c1 WHERE kind = 'total' GROUP BY run_id, decade),
+pc_pairs AS (
+  SELECT p.run_id, p.decade, p.w1, p.w2, p.c1, CAST(w.c2 AS BIGINT) AS c2, p.c12, CAST(t.n AS BIGINT) AS n
+  FROM read_pairs_c1 p JOIN pc_words w USING (run_id, decade, w2) JOIN pc_totals t USING (run_id, decade)
+  WHERE p.kind = 'pair'
+)
+"""
+
+
+def _stage_with(select: str) -> str:
+    return f"WITH {STAGE_CTES}\n{select}"
+
+
+def _resume(source: str) -> str:
+    return _stage_with(
+        f""", scored AS (
+  SELECT *, ({STABLE_LOG_LAMBDA}) + 0.0 AS log_lambda FROM {source}
+), ranked AS (
+  SELECT *, -2.0 * log_lambda + 0.0 AS g2, w1 || ' ' || w2 AS phrase FROM scored WHERE log_lambda IS NOT NULL
+)
+SELECT run_id, decade, CAST(row_number() OVER (PARTITION BY run_id, decade
+         ORDER BY round(g2, 6) + 0.0 DESC, w1, w2, c1, c2, c12) AS INTEGER) AS rank,
+       w1, w2, phrase, c1, c2, c12, n, log_lambda, g2
+FROM ranked QUALIFY rank <= 100"""
+    )
+
+
+READ_COUNTS_SQL = _stage_with("SELECT run_id, kind, decade, w1, w2, cnt FROM read_counts")
+READ_PAIRS_C1_SQL = _stage_with(
+    "SELECT line_id, run_id, kind, decade, w1, w2, c1, c12, cnt, n FROM read_pairs_c1"
+)
+READ_PAIR_STATS_SQL = _stage_with(
+    "SELECT line_id, run_id, decade, w1, w2, c1, c2, c12, n FROM read_pair_stats"
+)
+STAGE_QUARANTINE_SQL = _stage_with(
+    """SELECT line_id, run_id, stage, value FROM stage_one
+WHERE line_id NOT IN (SELECT line_id FROM counts_ok)
+  AND line_id NOT IN (SELECT line_id FROM read_pairs_c1)
+  AND line_id NOT IN (SELECT line_id FROM read_pair_stats)"""
+)
+INCONSISTENT_PAIR_STATS_SQL = _stage_with(
+    """SELECT line_id, run_id, decade, w1, w2,
+  CASE WHEN c12 > c1 THEN 'c12>c1' WHEN c12 > c2 THEN 'c12>c2' WHEN c1 >= n THEN 'c1>=n'
+       WHEN c1 = 0 THEN 'c1=0' WHEN c1 + c2 - c12 > n THEN 'union>n' END AS reason
+FROM read_pair_stats
+WHERE c12 > c1 OR c12 > c2 OR c1 >= n OR c1 = 0 OR c1 + c2 - c12 > n"""
+)
+FIRST_COUNT_STAGE_SQL = _stage_with(
+    """SELECT p.run_id, p.w1 || ', ' || p.w2 || ', ' || CAST(p.decade // 10 AS VARCHAR) || chr(9)
+         || CAST(a.cnt AS VARCHAR) || ', -1, ' || CAST(p.cnt AS VARCHAR) AS value
+FROM read_counts p JOIN read_counts a ON a.kind = 'word' AND a.run_id = p.run_id AND a.decade = p.decade
+  AND a.w1 = p.w1
+WHERE p.kind = 'pair'
+UNION ALL
+SELECT run_id, '*, ' || w1 || ', ' || CAST(decade // 10 AS VARCHAR) || chr(9) || '-1, '
+       || CAST(cnt AS VARCHAR) || ', -1' FROM read_counts WHERE kind = 'word'
+UNION ALL
+SELECT run_id, '*, *, ' || CAST(decade // 10 AS VARCHAR) || chr(9) || CAST(cnt AS VARCHAR) || ', -1, -1'
+FROM read_counts WHERE kind = 'total'"""
+)
+SECOND_COUNT_STAGE_SQL = _stage_with(
+    """SELECT run_id, w1 || ', ' || w2 || ', ' || CAST(decade // 10 AS VARCHAR) || chr(9)
+  || CAST(c1 AS VARCHAR) || ', ' || CAST(c2 AS VARCHAR) || ', ' || CAST(c12 AS VARCHAR) || ', '
+  || CAST(n AS VARCHAR) AS value
+FROM pc_pairs"""
+)
+SCORE_STAGE_SQL = _stage_with(
+    f""", scored AS (
+  SELECT *, ({DIRECT_LOG_LAMBDA}) AS log_lambda FROM read_pair_stats
+), kept AS (
+  SELECT * FROM scored WHERE log_lambda IS NOT NULL AND NOT isnan(log_lambda)
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY run_id, decade
+           ORDER BY round(log_lambda, 6) + 0.0 DESC, w1, w2, c1, c2, c12) AS INTEGER) AS rank
+  FROM kept QUALIFY rank <= 100
+)
+SELECT run_id, decade, rank, w1 || ' ' || w2 AS phrase, log_lambda,
+       CAST(decade AS VARCHAR) || chr(9) || w1 || ' ' || w2 || ' : ' || CAST(log_lambda AS VARCHAR) AS value
+FROM ranked"""
+)
+RESUME_FROM_COUNTS_SQL = _resume("rc_pairs")
+RESUME_FROM_PAIRS_C1_SQL = _resume("pc_pairs")
+RESUME_FROM_PAIR_STATS_SQL = _resume("read_pair_stats")
+
+# ---- step log -----------------------------------------------------------------------------------
+
+STEP_CTES = """
+ev AS (
+  SELECT DISTINCT ON (event_id) event_id, run_id, lang, step, lower(trim(status)) AS status, logged_at, message
+  FROM step_log
+),
+ev_ok AS (SELECT * FROM ev WHERE status IS NOT NULL),
+step_no AS (
+  SELECT * FROM (VALUES ('count', 0), ('first_count', 1), ('second_count', 2), ('score', 3)) AS s(step, pos)
+)
+"""
+
+RUN_STATUS_SQL = f"""WITH {STEP_CTES}
+SELECT run_id, step, arg_max(status, (logged_at, event_id)) AS status, max(logged_at) AS last_at,
+       CAST(count(DISTINCT event_id) FILTER (WHERE status = 'started') AS BIGINT) AS attempts
+FROM ev_ok GROUP BY run_id, step"""
+
+FAILED_STEPS_SQL = f"""WITH {STEP_CTES}
+SELECT event_id, run_id, lang, step, logged_at, message FROM ev_ok WHERE status = 'failed'"""
+
+RESTART_POINT_SQL = f"""WITH {STEP_CTES},
+done AS (
+  SELECT e.run_id, max(s.pos) AS pos FROM ev_ok e JOIN step_no s USING (step)
+  WHERE e.status = 'succeeded' GROUP BY e.run_id
+),
+runs AS (
+  SELECT run_id, min(lang) AS lang, CAST(count(*) FILTER (WHERE status = 'failed') AS BIGINT) AS failures
+  FROM ev GROUP BY run_id
+)
+SELECT r.run_id, r.lang, s1.step AS last_done,
+       CASE WHEN d.pos IS NULL THEN 'count' ELSE s2.step END AS next_step, r.failures
+FROM runs r LEFT JOIN done d USING (run_id)
+LEFT JOIN step_no s1 ON s1.pos = d.pos LEFT JOIN step_no s2 ON s2.pos = d.pos + 1"""
+
+WRITE_STAGE_HEBREW_SQL = _with(
+    """SELECT w1 || coalesce(' ' || w2, '') || ', ' || CAST(decade // 10 AS VARCHAR) || chr(9)
+       || CAST(cnt AS VARCHAR) AS value FROM counts WHERE lang = 'heb'
+UNION ALL
+SELECT '*, ' || CAST(decade // 10 AS VARCHAR) || chr(9) || CAST(n AS VARCHAR) FROM totals WHERE lang = 'heb'"""
+)
+
+
+def _ranked_cte(name: str, source: str) -> str:
+    return f""", {name}_s AS (
+  SELECT *, ({STABLE_LOG_LAMBDA}) + 0.0 AS log_lambda FROM {source}
+), {name} AS (
+  SELECT run_id, decade, CAST(row_number() OVER (PARTITION BY run_id, decade
+           ORDER BY round(-2.0 * log_lambda + 0.0, 6) + 0.0 DESC, w1, w2, c1, c2, c12) AS INTEGER) AS rank,
+         w1, w2, w1 || ' ' || w2 AS phrase, c1, c2, c12, n, log_lambda, -2.0 * log_lambda + 0.0 AS g2
+  FROM {name}_s WHERE log_lambda IS NOT NULL QUALIFY rank <= 100
+)"""
+
+
+RESTART_RUNS_SQL = f"""WITH {corpus_ctes()}, {STAGE_CTES}, {STEP_CTES},
+done AS (
+  SELECT e.run_id, max(s.pos) AS pos FROM ev_ok e JOIN step_no s USING (step)
+  WHERE e.status = 'succeeded' GROUP BY e.run_id
+),
+points AS (
+  SELECT r.run_id, min(r.lang) AS lang, max(d.pos) AS pos FROM ev r LEFT JOIN done d USING (run_id)
+  GROUP BY r.run_id
+)
+{_ranked_cte('from_counts', "rc_pairs WHERE run_id IN (SELECT run_id FROM points WHERE pos = 0)")}
+{_ranked_cte('from_pairs_c1', "pc_pairs WHERE run_id IN (SELECT run_id FROM points WHERE pos = 1)")}
+{_ranked_cte('from_stats', "read_pair_stats WHERE run_id IN (SELECT run_id FROM points WHERE pos = 2)")}
+SELECT * FROM from_counts
+UNION ALL SELECT * FROM from_pairs_c1
+UNION ALL SELECT * FROM from_stats
+UNION ALL
+SELECT p.run_id, t.decade, t.rank, t.w1, t.w2, t.phrase, t.c1, t.c2, t.c12, t.n, t.log_lambda, t.g2
+FROM points p JOIN top_g2 t ON t.lang = p.lang WHERE p.pos IS NULL"""
