@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 INT_MAX = 2147483647
 
-# A whole value made of ASCII digits.  ``\z`` anchors at the very end: ``$`` would also accept
-# a value that ends in a line break.
-_DIGITS = r"^[0-9]+\z"
+ASCII_DIGITS = "0123456789"
 
 
 def is_ascii_digits(c: Column) -> Column:
-    """True when the text is one or more ASCII digits (no sign, no spaces)."""
-    return F.coalesce(c.rlike(_DIGITS), F.lit(False))
+    """True when the text is one or more ASCII digits (no sign, no spaces).
+
+    Deleting the ten digits with ``translate`` and testing for an empty rest is exact and much
+    cheaper than a regular expression.
+    """
+    return F.coalesce((c != "") & (F.translate(c, ASCII_DIGITS, "") == ""), F.lit(False))
 
 
 def digits_as_bigint(c: Column) -> Column:
@@ -22,9 +24,9 @@ def digits_as_bigint(c: Column) -> Column:
     return F.when(is_ascii_digits(c), c.try_cast("bigint"))
 
 
-def tab_fields(value: Column) -> Column:
-    """Split a line on TAB after dropping trailing empty fields, as Java's ``String.split`` does."""
-    return F.split(F.regexp_replace(value, r"\t+\z", ""), "\t", -1)
+def tab_fields(column: str) -> Column:
+    """Split a text column on TAB after dropping trailing empty fields, as Java's ``String.split`` does."""
+    return F.split(F.expr(f"trim(TRAILING '\\t' FROM `{column}`)"), "\t", -1)
 
 
 def space_words(text: Column) -> Column:

@@ -7,6 +7,10 @@ English preset ``the`` goes while ``The`` stays.
 Two presets ship with the library as plain word lists (``wordbond/data``): English, 319 lower-case
 words without punctuation, and Hebrew, 150 entries including punctuation, ``1`` and ``*``.  A list
 kept in a table can be used instead.
+
+The filter is two left anti-joins (on ``w1`` and on ``w2``) against the stop list.  A list of
+known, bounded size (a preset, or a table list whose count is checked) is broadcast, so the
+records are never shuffled; a NULL ``w2`` matches nothing and the record stays.
 """
 
 from __future__ import annotations
@@ -15,14 +19,14 @@ from collections.abc import Collection
 from functools import lru_cache
 from importlib import resources
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordbond.sources.corpus import corpus_language
+from wordbond.sources.corpus import LANGUAGE_ALIASES, corpus_language
 
-# A stop list held in a table is collected and inlined as a hash set when it has at most this
-# many distinct words; a larger list is applied with shuffled anti-joins instead.
-MAX_INLINE_STOP_WORDS = 200_000
+# A stop list kept in a table is broadcast when it has at most this many distinct words;
+# a larger list is applied with shuffled anti-joins instead.
+MAX_BROADCAST_STOP_WORDS = 1_000_000
 
 
 @lru_cache(maxsize=None)
@@ -33,30 +37,55 @@ def preset(lang: str) -> tuple[str, ...]:
     return tuple(text.split("\n")[:-1])
 
 
-def _not_listed(column: str, words: Collection[str]) -> F.Column:
-    # isin over a literal list becomes an InSet hash lookup inside generated code.
-    return F.col(column).isNull() | ~F.col(column).isin(list(words))
+def word_table(spark: SparkSession, words: Collection[str], lang: str | None = None) -> DataFrame:
+    """A small ``word`` (and ``lang``) DataFrame of literal words, built without Python workers."""
+    fields = [F.lit(w).alias("word") for w in dict.fromkeys(words)]
+    if lang is None:
+        rows = F.array(*[F.struct(f) for f in fields])
+    else:
+        rows = F.array(*[F.struct(F.lit(lang).alias("lang"), f) for f in fields])
+    return spark.range(1).select(F.inline(rows))
+
+
+def preset_table(spark: SparkSession) -> DataFrame:
+    """Both presets as one ``(lang, word)`` table (469 rows)."""
+    folders = sorted(set(LANGUAGE_ALIASES.values()))
+    out = word_table(spark, preset(folders[0]), folders[0])
+    for folder in folders[1:]:
+        out = out.unionByName(word_table(spark, preset(folder), folder))
+    return out
+
+
+def _anti(records: DataFrame, stops: DataFrame, keys: list[str], broadcast: bool) -> DataFrame:
+    side = F.broadcast(stops) if broadcast else stops
+    first = side.select(*[c for c in keys if c != "word"], F.col("word").alias("w1"))
+    second = side.select(*[c for c in keys if c != "word"], F.col("word").alias("w2"))
+    k1 = [("w1" if c == "word" else c) for c in keys]
+    k2 = [("w2" if c == "word" else c) for c in keys]
+    return records.join(first, k1, "left_anti").join(second, k2, "left_anti").select(*records.columns)
 
 
 def drop_stop_words(records: DataFrame, words: Collection[str] | DataFrame) -> DataFrame:
     """Drop records whose ``w1`` or ``w2`` is a stop word.
 
-    ``words`` is a collection of words or a one-column DataFrame ``word``.  A DataFrame list is
-    counted first: up to :data:`MAX_INLINE_STOP_WORDS` words are collected once and inlined; a
-    larger list is applied as two anti-joins, which Spark may broadcast or shuffle by size.
+    ``words`` is a collection of words or a DataFrame whose first column holds the words.  A
+    DataFrame list is counted first and broadcast when it has at most
+    :data:`MAX_BROADCAST_STOP_WORDS` distinct words.
     """
+    spark = records.sparkSession
     if isinstance(words, DataFrame):
         listed = words.select(F.col(words.columns[0]).alias("word")).where(F.col("word").isNotNull()).distinct()
-        size = listed.count()
-        if size <= MAX_INLINE_STOP_WORDS:
-            words = [r["word"] for r in listed.collect()]
-        else:
-            first = listed.withColumnRenamed("word", "w1")
-            second = listed.withColumnRenamed("word", "w2")
-            return records.join(first, "w1", "left_anti").join(second, "w2", "left_anti").select(*records.columns)
+        return _anti(records, listed, ["word"], listed.count() <= MAX_BROADCAST_STOP_WORDS)
     if not words:
         return records
-    return records.where(_not_listed("w1", words) & _not_listed("w2", words))
+    return _anti(records, word_table(spark, words), ["word"], True)
+
+
+def drop_preset_stop_words(records: DataFrame) -> DataFrame:
+    """Apply each record's own language preset; records of a language without one are dropped."""
+    known = sorted(set(LANGUAGE_ALIASES.values()))
+    scoped = records.where(F.col("lang").isin(known))
+    return _anti(scoped, preset_table(records.sparkSession), ["lang", "word"], True)
 
 
 def stop_words_from_table(stop_terms: DataFrame, lang: str) -> DataFrame:
@@ -66,21 +95,10 @@ def stop_words_from_table(stop_terms: DataFrame, lang: str) -> DataFrame:
     ``heb``/``he``); NULL languages and NULL or empty words are ignored; words are not trimmed.
     """
     folder = corpus_language(lang)
-    names = [k for k, v in {"eng": "eng", "en": "eng", "heb": "heb", "he": "heb"}.items() if v == folder]
+    names = [alias for alias, target in LANGUAGE_ALIASES.items() if target == folder]
     return (
         stop_terms.where(F.lower(F.col("lang")).isin(names))
         .where(F.col("word").isNotNull() & (F.col("word") != ""))
         .select("word")
         .distinct()
     )
-
-
-def drop_preset_stop_words(records: DataFrame) -> DataFrame:
-    """Apply each record's own language preset (English rows get the English list, and so on)."""
-    eng, heb = preset("eng"), preset("heb")
-    keep_eng = _not_listed("w1", eng) & _not_listed("w2", eng)
-    keep_heb = _not_listed("w1", heb) & _not_listed("w2", heb)
-    lang = F.col("lang")
-    return records.where(
-        F.when(lang == "eng", keep_eng).when(lang == "heb", keep_heb).otherwise(F.lit(False))
-    )

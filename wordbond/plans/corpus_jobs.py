@@ -255,3 +255,23 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str, rsd: float = 0.
         F.approx_count_distinct(word_key, rsd).cast("double").alias("words_est"),
         F.approx_count_distinct(pair_key, rsd).cast("double").alias("pairs_est"),
     )
+
+
+# ---- incremental maintenance --------------------------------------------------------------------
+
+MERGE_CUTOFF = "2026-02-09 00:00:00"
+
+
+def merge_new_lines(spark: SparkSession, tables_dir: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
+    """Store the counts of lines landed before ``cutoff``, then merge the lines landed from it on.
+
+    The second merge sees line ids already applied by the first (redeliveries) and skips them, so
+    the merged counts equal a one-pass count of the whole corpus.
+    """
+    from wordbond.plans.merge import merge_lines
+
+    store = f"{work_dir(spark, 'merge_new_lines')}/store"
+    all_lines = lines(spark, tables_dir)
+    at = F.to_timestamp_ntz(F.lit(cutoff))
+    merge_lines(store, all_lines.where(F.col("landed_at") < at))
+    return merge_lines(store, all_lines.where(F.col("landed_at") >= at))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordbond import schemas
+from wordbond.sources.tables import literal_rows
 
 STEPS = ("count", "first_count", "second_count", "score")
 
@@ -89,7 +90,7 @@ class StepLogger:
     def log(self, step: str, status: str, message: str | None = None) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = [(time.time_ns() // 1000, self.run_id, self.lang, step, status, now, message)]
-        self.spark.createDataFrame(row, schemas.STEP_LOG).coalesce(1).write.mode("append").parquet(self.path)
+        literal_rows(self.spark, schemas.STEP_LOG, row).write.mode("append").parquet(self.path)
 
     def run(self, step: str, action: Callable[[], T]) -> T:
         """Log ``started``, run ``action``, then log ``succeeded`` or ``failed`` (and re-raise)."""

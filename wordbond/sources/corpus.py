@@ -37,10 +37,6 @@ class UnknownLanguageError(ValueError):
     """A language argument for which no stop list exists."""
 
 
-class MalformedRecordError(RuntimeError):
-    """Raised in strict mode for the first malformed corpus line."""
-
-
 def corpus_language(lang: str) -> str:
     """Map a language argument to its corpus folder; the match is exact and case-sensitive."""
     try:
@@ -80,35 +76,49 @@ def union_corpora(*inputs: DataFrame) -> DataFrame:
     return out
 
 
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed exactly once per row.
+
+    The columns come out of a one-element ``inline`` generator.  Catalyst cannot push a filter or
+    inline a projection through a generator, so later filters on words (stop lists, validity)
+    read the computed values instead of re-running the split for every condition.
+    """
+    packed = F.struct(*(c.alias(name) for name, c in columns.items()))
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def parse_ngram_lines(lines: DataFrame) -> DataFrame:
     """Parse every line; valid lines get typed fields, the others a quarantine ``reason``.
 
     Adds ``ngram, w1, w2, year, decade, occurrences`` (NULL for malformed lines) and ``reason``
-    (NULL for valid lines) to the input columns.  Pure column expressions: one pass, no shuffle.
+    (NULL for valid lines) to the input columns.  Column expressions only: one pass, no shuffle,
+    no regular expression.
     """
-    fields = tab_fields(F.col("value"))
-    ngram = F.get(fields, 0)
-    words = space_words(ngram)
-    year = digits_as_bigint(F.get(fields, 1))
-    count = digits_as_bigint(F.get(fields, 2))
+    columns = lines.columns
+    split = _once(lines, _f=tab_fields("value"))
+    ngram = F.get(F.col("_f"), 0)
+    split = _once(split, _ng=ngram, _ws=space_words(ngram))
+    words = F.col("_ws")
+    year = digits_as_bigint(F.get(F.col("_f"), 1))
+    count = digits_as_bigint(F.get(F.col("_f"), 2))
     reason = (
-        F.when(F.size(fields) < 3, F.lit("fields"))
+        F.when(F.size("_f") < 3, F.lit("fields"))
         .when(~is_one_or_two_words(words), F.lit("words"))
         .when(F.coalesce(year > INT_MAX, F.lit(True)), F.lit("year"))
         .when(count.isNull(), F.lit("count"))
     )
-    parsed = lines.withColumn("reason", reason)
+    checked = split.withColumn("reason", reason)
     valid = F.col("reason").isNull()
     year_int = F.when(valid, year.cast("int"))
-    return parsed.withColumns(
-        {
-            "ngram": F.when(valid, ngram),
-            "w1": F.when(valid, F.get(words, 0)),
-            "w2": F.when(valid, F.get(words, 1)),
-            "year": year_int,
-            "decade": year_int - F.pmod(year_int, F.lit(10)),
-            "occurrences": F.when(valid, count),
-        }
+    return checked.select(
+        *columns,
+        "reason",
+        F.when(valid, F.col("_ng")).alias("ngram"),
+        F.when(valid, F.get(words, 0)).alias("w1"),
+        F.when(valid, F.get(words, 1)).alias("w2"),
+        year_int.alias("year"),
+        (year_int - F.pmod(year_int, F.lit(10))).alias("decade"),
+        F.when(valid, count).alias("occurrences"),
     )
 
 

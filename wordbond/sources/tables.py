@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
@@ -29,3 +31,17 @@ def save_and_reload(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     """Save ``df`` and return the saved copy, with the same columns and types."""
     save_table(df, path, partition_by)
     return load_table(df.sparkSession, path, df)
+
+
+def literal_rows(spark: SparkSession, schema: StructType, rows: list[tuple]) -> DataFrame:
+    """A small DataFrame of literal rows built JVM-side (no Python worker is started)."""
+    if not rows:
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields))
+    frames = [
+        spark.range(1).select(*(F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)))
+        for row in rows
+    ]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
