@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordbond.functions import llr
+from wordbond.functions.columns import computed_once
 
 ARITHMETICS = ("stable", "direct")
 
@@ -23,7 +24,7 @@ def score_pairs(pair_stats: DataFrame, arithmetic: str = "stable", with_kind: bo
         log_lambda = llr.log_lambda_direct(c1, c2, c12, n)
     else:
         raise ValueError(f"arithmetic must be one of {ARITHMETICS}")
-    scored = pair_stats.withColumn("log_lambda", log_lambda).withColumn("g2", llr.g2_of(F.col("log_lambda")))
+    scored = computed_once(pair_stats, log_lambda=log_lambda).withColumn("g2", llr.g2_of(F.col("log_lambda")))
     if with_kind:
         scored = scored.withColumn("kind", llr.score_kind(F.col("log_lambda")))
     return scored

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from wordbond.operators.joins import lookup_join
 from wordbond.operators.ranking import top_by_score
 from wordbond.operators.scoring import drop_undefined_scores, label_pairs, score_pairs
-from wordbond.sources import stages
 from wordbond.sources.text_layouts import java_double, pair_stats_lines, pairs_c1_lines
 
 RESUME_COLUMNS = ["run_id", "decade", "rank", "w1", "w2", "phrase", "c1", "c2", "c12", "n", "log_lambda", "g2"]
@@ -97,19 +96,19 @@ def score_lines(stats: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("run_id", "decade", "rank", "phrase", "log_lambda", value.alias("value"))
 
 
-def resume_from_counts(saved: DataFrame) -> DataFrame:
-    """Ranked pairs of runs that stopped after counting."""
-    return rank_run_pairs(stats_from_counts(stages.read_counts(saved)))
+def resume_from_counts(counts_rows: DataFrame) -> DataFrame:
+    """Ranked pairs of runs that stopped after counting, from :func:`stages.read_counts` rows."""
+    return rank_run_pairs(stats_from_counts(counts_rows))
 
 
-def resume_from_pairs_c1(saved: DataFrame) -> DataFrame:
-    """Ranked pairs of runs that stopped after attaching first-word counts."""
-    return rank_run_pairs(stats_from_pairs_c1(stages.read_pairs_c1(saved)).drop("line_id"))
+def resume_from_pairs_c1(rows: DataFrame) -> DataFrame:
+    """Ranked pairs of runs that stopped after first counts, from :func:`stages.read_pairs_c1` rows."""
+    return rank_run_pairs(stats_from_pairs_c1(rows).drop("line_id"))
 
 
-def resume_from_pair_stats(saved: DataFrame) -> DataFrame:
-    """Ranked pairs of runs that stopped before scoring."""
-    return rank_run_pairs(stages.read_pair_stats(saved).drop("line_id"))
+def resume_from_pair_stats(rows: DataFrame) -> DataFrame:
+    """Ranked pairs of runs that stopped before scoring, from :func:`stages.read_pair_stats` rows."""
+    return rank_run_pairs(rows.drop("line_id"))
 
 
 __all__ = [

@@ -14,7 +14,7 @@ from wordbond.plans import resume, steps
 from wordbond.plans.corpus_jobs import lines
 from wordbond.plans.stage_jobs import saved_stages
 from wordbond.session import work_dir
-from wordbond.sources import corpus
+from wordbond.sources import corpus, stages
 from wordbond.sources.tables import save_and_reload
 
 
@@ -79,13 +79,14 @@ def restart_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = save_and_reload(points, f"{out}/restart_points")
     saved = saved_stages(spark, tables_dir)
 
-    def of_runs(done: str) -> DataFrame:
-        return saved.join(points.where(F.col("last_done") == done).select("run_id"), "run_id", "left_semi")
+    def of_runs(done: str, reader, name: str) -> DataFrame:
+        runs = points.where(F.col("last_done") == done).select("run_id")
+        return save_and_reload(reader(saved.join(runs, "run_id", "left_semi")), f"{out}/{name}")
 
     parts = [
-        resume.resume_from_counts(of_runs("count")),
-        resume.resume_from_pairs_c1(of_runs("first_count")),
-        resume.resume_from_pair_stats(of_runs("second_count")),
+        resume.resume_from_counts(of_runs("count", stages.read_counts, "counts")),
+        resume.resume_from_pairs_c1(of_runs("first_count", stages.read_pairs_c1, "pairs_c1")),
+        resume.resume_from_pair_stats(of_runs("second_count", stages.read_pair_stats, "pair_stats")),
     ]
     fresh = points.where(F.col("last_done").isNull())
     for lang in sorted({r["lang"] for r in fresh.select("lang").distinct().collect() if r["lang"]}):

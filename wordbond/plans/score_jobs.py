@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordbond.functions import llr
+from wordbond.functions.columns import computed_once
 from wordbond.functions.llr import score_kind
 from wordbond.operators.ranking import order_report, top_by_score
 from wordbond.operators.scoring import drop_undefined_scores, label_pairs, score_pairs
@@ -66,7 +67,7 @@ def direct_vs_stable(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = [F.col(x) for x in ("c1", "c2", "c12", "n")]
     direct = llr.log_lambda_direct(*c)
     stable = llr.log_lambda_stable(*c)
-    both = stats.withColumns({"_d": direct, "_s": stable}).withColumn("_kind", score_kind(F.col("_d")))
+    both = computed_once(stats, _d=direct, _s=stable).withColumn("_kind", score_kind(F.col("_d")))
     finite = F.col("_kind") == "finite"
     rel = F.abs(F.col("_d") - F.col("_s")) / F.greatest(F.abs(F.col("_d")), F.abs(F.col("_s")))
     differs = finite & F.coalesce(rel > 1e-6, F.lit(False))

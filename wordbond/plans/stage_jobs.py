@@ -99,14 +99,16 @@ def inconsistent_pair_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_count_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first-count job on saved counts, written as text folders per run and read back."""
     path = f"{work_dir(spark, 'first_count_stage')}/pairs_c1"
-    write_lines(resume.first_count_lines(read_counts(spark, tables_dir)), path, ("run_id",))
+    rows = _parsed(spark, read_counts(spark, tables_dir), "first_count_stage")
+    write_lines(resume.first_count_lines(rows), path, ("run_id",))
     return _read_text(spark, path, ("run_id",))
 
 
 def second_count_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The second-count job on saved first counts, written as text folders per run and read back."""
     path = f"{work_dir(spark, 'second_count_stage')}/pair_stats"
-    write_lines(resume.second_count_lines(read_pairs_c1(spark, tables_dir)), path, ("run_id",))
+    rows = _parsed(spark, read_pairs_c1(spark, tables_dir), "second_count_stage")
+    write_lines(resume.second_count_lines(rows), path, ("run_id",))
     return _read_text(spark, path, ("run_id",))
 
 
@@ -141,9 +143,14 @@ def _finish(spark: SparkSession, tables_dir: str, name: str, ranked: DataFrame,
     return spark.read.schema(ranked.schema).parquet(report_path).select(*resume.RESUME_COLUMNS)
 
 
+def _parsed(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Parsed stage rows saved once, so the joins and writes that follow never re-parse lines."""
+    return save_and_reload(rows, f"{work_dir(spark, name)}/parsed")
+
+
 def resume_from_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finish runs that stopped after counting: first and second counts, then the report."""
-    counts_rows = read_counts(spark, tables_dir)
+    counts_rows = _parsed(spark, read_counts(spark, tables_dir), "resume_from_counts")
     pairs_c1 = resume.first_count_lines(counts_rows)
     stats = resume.stats_from_counts(counts_rows)
     ranked = resume.rank_run_pairs(stats)
@@ -156,7 +163,7 @@ def resume_from_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resume_from_pairs_c1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finish runs that stopped after attaching first-word counts."""
-    rows = read_pairs_c1(spark, tables_dir)
+    rows = _parsed(spark, read_pairs_c1(spark, tables_dir), "resume_from_pairs_c1")
     ranked = resume.rank_run_pairs(resume.stats_from_pairs_c1(rows).drop("line_id"))
     remaining = [("second_count", lambda p: write_lines(resume.second_count_lines(rows), p, ("run_id",)))]
     return _finish(spark, tables_dir, "resume_from_pairs_c1", ranked, remaining, rows.select("run_id"))
@@ -164,7 +171,7 @@ def resume_from_pairs_c1(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resume_from_pair_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finish runs that stopped before scoring."""
-    rows = read_pair_stats(spark, tables_dir)
+    rows = _parsed(spark, read_pair_stats(spark, tables_dir), "resume_from_pair_stats")
     ranked = resume.rank_run_pairs(rows.drop("line_id"))
     return _finish(spark, tables_dir, "resume_from_pair_stats", ranked, [], rows.select("run_id"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordbond import schemas
+from wordbond.functions.columns import computed_once
 from wordbond.functions.parsing import (
     INT_MAX,
     digits_as_bigint,
@@ -76,17 +77,6 @@ def union_corpora(*inputs: DataFrame) -> DataFrame:
     return out
 
 
-def _once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are computed exactly once per row.
-
-    The columns come out of a one-element ``inline`` generator.  Catalyst cannot push a filter or
-    inline a projection through a generator, so later filters on words (stop lists, validity)
-    read the computed values instead of re-running the split for every condition.
-    """
-    packed = F.struct(*(c.alias(name) for name, c in columns.items()))
-    return df.select("*", F.inline(F.array(packed)))
-
-
 def parse_ngram_lines(lines: DataFrame) -> DataFrame:
     """Parse every line; valid lines get typed fields, the others a quarantine ``reason``.
 
@@ -95,9 +85,9 @@ def parse_ngram_lines(lines: DataFrame) -> DataFrame:
     no regular expression.
     """
     columns = lines.columns
-    split = _once(lines, _f=tab_fields("value"))
+    split = computed_once(lines, _f=tab_fields("value"))
     ngram = F.get(F.col("_f"), 0)
-    split = _once(split, _ng=ngram, _ws=space_words(ngram))
+    split = computed_once(split, _ng=ngram, _ws=space_words(ngram))
     words = F.col("_ws")
     year = digits_as_bigint(F.get(F.col("_f"), 1))
     count = digits_as_bigint(F.get(F.col("_f"), 2))

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordbond.functions.columns import computed_once
+
 # Whole-line patterns of the three stage layouts (Java regex; \z is the very end of the value).
 COUNTS_PATTERN = r"^(.*), (-?\d+)\t(-?\d+)\z"
 PAIRS_C1_PATTERN = r"^([^ ]+), ([^ ]+), (-?\d+)\t(-?\d+), (-?\d+), (-?\d+)\z"
@@ -33,16 +35,6 @@ def java_double(c: Column) -> Column:
     return c.cast("string")
 
 
-def _num(value: Column, pattern: str, group: int) -> Column:
-    """A numeric group of a matched line as BIGINT; NULL when the line does not match or overflows."""
-    text = F.regexp_extract(value, pattern, group)
-    return F.when(value.rlike(pattern), text.try_cast("bigint"))
-
-
-def _text(value: Column, pattern: str, group: int) -> Column:
-    return F.when(value.rlike(pattern), F.regexp_extract(value, pattern, group))
-
-
 def _decade(written: Column) -> Column:
     """Decade from the written ``year / 10``; NULL when it does not fit an INT."""
     return F.try_multiply(written, F.lit(10)).try_cast("int")
@@ -151,6 +143,22 @@ def write_lines(lines: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 
 # ---- readers ------------------------------------------------------------------------------------
 
+def _groups(stage: DataFrame, pattern: str, numeric: dict[str, int], text: dict[str, int]) -> DataFrame:
+    """Match every line once and add its groups: text groups as strings, numeric ones as BIGINT.
+
+    Groups are NULL when the whole line does not match; a numeric group is NULL when it does
+    not fit in BIGINT.  The groups are computed once per line (see ``computed_once``), so the
+    checks that follow never re-run the pattern.
+    """
+    v = F.col("value")
+    matched = v.rlike(pattern)
+    cols = {name: F.when(matched, F.regexp_extract(v, pattern, i)) for name, i in text.items()}
+    cols.update({name: F.when(matched, F.regexp_extract(v, pattern, i).try_cast("bigint"))
+                 for name, i in numeric.items()})
+    cols["_matched"] = F.coalesce(matched, F.lit(False))
+    return computed_once(stage, **cols)
+
+
 def parse_counts_lines(stage: DataFrame) -> DataFrame:
     """Parse counts-layout lines; adds ``kind, decade, w1, w2, cnt`` and ``valid``.
 
@@ -158,82 +166,81 @@ def parse_counts_lines(stage: DataFrame) -> DataFrame:
     one or two non-empty words separated by single spaces.  The key is the greedy first group, so
     a token ending in a comma (``wine,, 185``) is read as ``wine,``.
     """
-    v = F.col("value")
-    key = _text(v, COUNTS_PATTERN, 1)
-    written = _num(v, COUNTS_PATTERN, 2)
-    cnt = _num(v, COUNTS_PATTERN, 3)
-    words = F.split(key, " ", -1)
+    cols = stage.columns
+    g = _groups(stage, COUNTS_PATTERN, {"_d": 2, "_c": 3}, {"_k": 1})
+    g = computed_once(g, _ws=F.split(F.col("_k"), " ", -1), _decade=_decade(F.col("_d")))
+    key, cnt, words = F.col("_k"), F.col("_c"), F.col("_ws")
     n_words = F.size(words)
     w1, w2 = F.get(words, 0), F.get(words, 1)
     is_total = key == RESERVED
     words_ok = (n_words <= 2) & (w1 != "") & ((n_words == 1) | (w2 != ""))
-    decade = _decade(written)
     valid = F.coalesce(
-        key.isNotNull() & decade.isNotNull() & cnt.isNotNull() & (cnt >= 0) & (is_total | words_ok),
+        F.col("_matched") & F.col("_decade").isNotNull() & cnt.isNotNull() & (cnt >= 0) & (is_total | words_ok),
         F.lit(False),
     )
     kind = F.when(is_total, F.lit("total")).when(n_words == 1, F.lit("word")).otherwise(F.lit("pair"))
-    return stage.withColumns(
-        {
-            "valid": valid,
-            "kind": F.when(valid, kind),
-            "decade": F.when(valid, decade),
-            "w1": F.when(valid & ~is_total, w1),
-            "w2": F.when(valid & ~is_total, w2),
-            "cnt": F.when(valid, cnt),
-        }
+    g = g.withColumn("valid", valid)
+    ok = F.col("valid")
+    return g.select(
+        *[c for c in cols if c not in ("kind", "decade", "w1", "w2", "cnt")],
+        "valid",
+        F.when(ok, kind).alias("kind"),
+        F.when(ok, F.col("_decade")).alias("decade"),
+        F.when(ok & ~is_total, w1).alias("w1"),
+        F.when(ok & ~is_total, w2).alias("w2"),
+        F.when(ok, cnt).alias("cnt"),
     )
 
 
 def parse_pairs_c1_lines(stage: DataFrame) -> DataFrame:
     """Parse pairs_c1-layout lines; adds ``kind, decade, w1, w2, c1, c12, cnt, n`` and ``valid``."""
-    v = F.col("value")
-    p = PAIRS_C1_PATTERN
-    a, b = _text(v, p, 1), _text(v, p, 2)
-    written, x, y, z = (_num(v, p, i) for i in (3, 4, 5, 6))
-    decade = _decade(written)
+    cols = stage.columns
+    g = _groups(stage, PAIRS_C1_PATTERN, {"_d": 3, "_x": 4, "_y": 5, "_z": 6}, {"_a": 1, "_b": 2})
+    g = computed_once(g, _decade=_decade(F.col("_d")))
+    a, b, x, y, z = (F.col(c) for c in ("_a", "_b", "_x", "_y", "_z"))
     star_a, star_b = a == RESERVED, b == RESERVED
-    is_total = star_a & star_b & (x >= 0) & (y == -1) & (z == -1)
-    is_word = star_a & ~star_b & (x == -1) & (z == -1) & (y >= 0)
-    is_pair = ~star_a & ~star_b & (x >= 0) & (y == -1) & (z >= 0)
-    matched = a.isNotNull() & decade.isNotNull() & x.isNotNull() & y.isNotNull() & z.isNotNull()
-    kind = F.when(matched & is_total, F.lit("total")).when(matched & is_word, F.lit("word")).when(
-        matched & is_pair, F.lit("pair")
+    matched = F.col("_matched") & F.col("_decade").isNotNull() & x.isNotNull() & y.isNotNull() & z.isNotNull()
+    kind = (
+        F.when(matched & star_a & star_b & (x >= 0) & (y == -1) & (z == -1), F.lit("total"))
+        .when(matched & star_a & ~star_b & (x == -1) & (z == -1) & (y >= 0), F.lit("word"))
+        .when(matched & ~star_a & ~star_b & (x >= 0) & (y == -1) & (z >= 0), F.lit("pair"))
     )
-    out = stage.withColumn("kind", kind).withColumn("valid", F.col("kind").isNotNull())
+    g = g.withColumn("kind", kind)
     k = F.col("kind")
-    return out.withColumns(
-        {
-            "decade": F.when(F.col("valid"), decade),
-            "w1": F.when(k == "pair", a),
-            "w2": F.when(k.isin("pair", "word"), b),
-            "c1": F.when(k == "pair", x),
-            "c12": F.when(k == "pair", z),
-            "cnt": F.when(k == "word", y),
-            "n": F.when(k == "total", x),
-        }
+    return g.select(
+        *[c for c in cols if c not in ("kind", "decade", "w1", "w2", "c1", "c12", "cnt", "n")],
+        k.isNotNull().alias("valid"),
+        "kind",
+        F.when(k.isNotNull(), F.col("_decade")).alias("decade"),
+        F.when(k == "pair", a).alias("w1"),
+        F.when(k.isin("pair", "word"), b).alias("w2"),
+        F.when(k == "pair", x).alias("c1"),
+        F.when(k == "pair", z).alias("c12"),
+        F.when(k == "word", y).alias("cnt"),
+        F.when(k == "total", x).alias("n"),
     )
 
 
 def parse_pair_stats_lines(stage: DataFrame) -> DataFrame:
     """Parse pair_stats-layout lines; adds ``decade, w1, w2, c1, c2, c12, n`` and ``valid``."""
-    v = F.col("value")
-    p = PAIR_STATS_PATTERN
-    w1, w2 = _text(v, p, 1), _text(v, p, 2)
-    written, c1, c2, c12, n = (_num(v, p, i) for i in (3, 4, 5, 6, 7))
-    decade = _decade(written)
+    cols = stage.columns
+    g = _groups(stage, PAIR_STATS_PATTERN, {"_d": 3, "_c1": 4, "_c2": 5, "_c12": 6, "_n": 7}, {"_w1": 1, "_w2": 2})
+    g = computed_once(g, _decade=_decade(F.col("_d")))
+    c1, c2, c12, n = (F.col(c) for c in ("_c1", "_c2", "_c12", "_n"))
     valid = F.coalesce(
-        w1.isNotNull() & decade.isNotNull() & (c1 >= 0) & (c2 >= 0) & (c12 >= 0) & (n >= 0), F.lit(False)
+        F.col("_matched") & F.col("_decade").isNotNull() & (c1 >= 0) & (c2 >= 0) & (c12 >= 0) & (n >= 0),
+        F.lit(False),
     )
-    return stage.withColumns(
-        {
-            "valid": valid,
-            "decade": F.when(valid, decade),
-            "w1": F.when(valid, w1),
-            "w2": F.when(valid, w2),
-            "c1": F.when(valid, c1),
-            "c2": F.when(valid, c2),
-            "c12": F.when(valid, c12),
-            "n": F.when(valid, n),
-        }
+    g = g.withColumn("valid", valid)
+    ok = F.col("valid")
+    return g.select(
+        *[c for c in cols if c not in ("decade", "w1", "w2", "c1", "c2", "c12", "n")],
+        "valid",
+        F.when(ok, F.col("_decade")).alias("decade"),
+        F.when(ok, F.col("_w1")).alias("w1"),
+        F.when(ok, F.col("_w2")).alias("w2"),
+        F.when(ok, c1).alias("c1"),
+        F.when(ok, c2).alias("c2"),
+        F.when(ok, c12).alias("c12"),
+        F.when(ok, n).alias("n"),
     )
