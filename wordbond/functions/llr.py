@@ -14,9 +14,9 @@ independence.
 
 Two arithmetics are offered:
 
-* ``stable`` regroups the four terms as ``-sum O ln(O / E)`` over the 2x2 contingency table, each
-  ratio formed from exact integer counts, so nothing underflows or overflows and perfect pairs keep
-  a finite score.  A term whose coefficient is 0 counts as 0.
+* ``stable`` regroups the four terms over the 2x2 contingency table into non-negative parts
+  ``E h(O/E - 1)`` built from an exactly computed determinant, so nothing underflows, overflows or
+  cancels, and perfect pairs keep a finite score.  A term whose coefficient is 0 counts as 0.
 * ``direct`` forms every likelihood ``x^k (1-x)^(m-k)`` in IEEE doubles before its logarithm, which
   underflows to 0 for frequent words (ln 0 = -Infinity; -Infinity minus -Infinity is NaN).  It
   reproduces the scores of the original MapReduce job.
@@ -45,26 +45,45 @@ def _d(c: Column) -> Column:
     return c.cast("double")
 
 
-def _o_ln_o_over_e(observed: Column, num_a: Column, num_b: Column, den_a: Column, den_b: Column) -> Column:
-    """``O * ln((a * b) / (c * d))``, 0 when ``O`` is 0; all factors are doubles."""
-    return F.when(observed == 0, F.lit(0.0)).otherwise(
-        observed * F.ln(F.try_divide(num_a * num_b, den_a * den_b))
+# Below this |x| the excess h(x) = (1+x) ln(1+x) - x is summed as its power series, which avoids
+# the cancellation of the closed form.
+_SERIES_LIMIT = 1e-3
+
+
+def _excess(x: Column) -> Column:
+    """h(x) = (1+x) ln(1+x) - x >= 0, accurate for small and large x."""
+    series = x * x * (
+        F.lit(1 / 2) - x * (F.lit(1 / 6) - x * (F.lit(1 / 12) - x * (F.lit(1 / 20) - x * (F.lit(1 / 30) - x / 42))))
     )
+    closed = (F.lit(1.0) + x) * F.log1p(x) - x
+    return F.when(F.abs(x) < _SERIES_LIMIT, series).otherwise(closed)
 
 
 def log_lambda_stable(c1: Column, c2: Column, c12: Column, n: Column) -> Column:
-    """Stable ``log_lambda``: ``-sum O ln(O/E)`` over the 2x2 table; NULL when undefined."""
+    """Stable ``log_lambda``; NULL when undefined.
+
+    With observed counts ``O`` and expected counts ``E = row * column / n`` of the 2x2 table,
+    ``-log_lambda = sum O ln(O/E) = sum [O ln(O/E) - O + E] = sum E h(x)``, where
+    ``x = O/E - 1 = +-D / (row * column)`` and ``D = c12 n - c1 c2`` is formed exactly in
+    decimals.  Every term is non-negative, so the sum never cancels; ``h`` is the excess above.
+    """
+    dec = "decimal(38,0)"
+    det = (c12.cast(dec) * n.cast(dec) - c1.cast(dec) * c2.cast(dec)).cast("double")
     a, b, ab, tot = _d(c1), _d(c2), _d(c12), _d(n)
-    only_first = a - ab            # first word without the second
-    only_second = b - ab           # second word without the first
-    neither = tot - a - b + ab     # neither word
-    # O ln(O / E) with E = row * column / n, written as ln(O * n / (row * column)).
-    t11 = _o_ln_o_over_e(ab, ab, tot, a, b)
-    t12 = _o_ln_o_over_e(only_first, only_first, tot, a, tot - b)
-    t21 = _o_ln_o_over_e(only_second, only_second, tot, tot - a, b)
-    t22 = _o_ln_o_over_e(neither, neither, tot, tot - a, tot - b)
-    value = -(t11 + t12 + t21 + t22) + F.lit(0.0)
-    return F.when(consistent_counts(c1, c2, c12, n), value)
+    cells = (
+        (ab, a, b, 1.0),                          # both words
+        (a - ab, a, tot - b, -1.0),               # first word only
+        (b - ab, tot - a, b, -1.0),               # second word only
+        (tot - a - b + ab, tot - a, tot - b, 1.0),  # neither word
+    )
+    total = None
+    for observed, row, column, sign in cells:
+        margin = row * column
+        expected = F.try_divide(margin, tot)
+        x = F.lit(sign) * F.try_divide(det, margin)
+        term = F.when(observed == 0, expected).otherwise(expected * _excess(x))
+        total = term if total is None else total + term
+    return F.when(consistent_counts(c1, c2, c12, n), -total + F.lit(0.0))
 
 
 def _ln_or_neg_inf(x: Column) -> Column:
