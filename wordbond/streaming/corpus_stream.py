@@ -35,6 +35,7 @@ from wordbond.sources import corpus, fs
 from wordbond.sources.tables import literal_rows
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 QUARANTINE = StructType([
     StructField("line_id", LongType()),
     StructField("lang", StringType()),
@@ -181,8 +182,12 @@ def start_corpus_stream(
     allows) and stops; otherwise the query keeps running on new files.  Progress and the
     ``line_id`` state are kept in ``paths.checkpoint``, so a stopped query resumes where it left.
     """
+    # The line_id state grows with the corpus: keep it in RocksDB on local disk, checkpointing only
+    # each batch's changes instead of full snapshots.
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("RocksDBStateStoreProvider"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    if spark.conf.get(CHANGELOG, None) is None:
+        spark.conf.set(CHANGELOG, "true")
     writer = (
         first_deliveries(lines)
         .writeStream.foreachBatch(batch_writer(paths, rankings))
