@@ -184,9 +184,9 @@ def start_corpus_stream(
     """
     # The line_id state grows with the corpus: keep it in RocksDB on local disk, checkpointing only
     # each batch's changes instead of full snapshots.
+    # A session that already chose RocksDB keeps its own checkpointing settings.
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("RocksDBStateStoreProvider"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    if spark.conf.get(CHANGELOG, None) is None:
         spark.conf.set(CHANGELOG, "true")
     writer = (
         first_deliveries(lines)
