@@ -35,7 +35,7 @@ def test_worked_example(spark):
         assert row.phrase == f"{key[1]} {key[2]}"
 
 
-def test_reference_order_ranks_weakest_first(spark):
+def test_legacy_order_ranks_weakest_first(spark):
     got = ranked_rows(spark, F1_LINES, coll.COMPAT)
     ranks = {k: r.rank for k, r in got.items()}
     assert ranks[(1990, "red", "tea")] == 1

@@ -19,7 +19,7 @@ Two arithmetics are offered:
   cancels, and perfect pairs keep a finite score.  A term whose coefficient is 0 counts as 0.
 * ``direct`` forms every likelihood ``x^k (1-x)^(m-k)`` in IEEE doubles before its logarithm, which
   underflows to 0 for frequent words (ln 0 = -Infinity; -Infinity minus -Infinity is NaN).  It
-  reproduces the scores of the original MapReduce job.
+  reproduces the legacy scores.
 
 Both return NULL unless the counts can come from one corpus:
 ``0 <= c12 <= least(c1, c2)``, ``0 < c1 < n`` and ``c1 + c2 - c12 <= n``.

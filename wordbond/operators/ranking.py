@@ -41,7 +41,7 @@ def top_by_score(rows: DataFrame, score: str = "g2", k: int = 100, groups: Seque
     """The ``k`` highest-scoring pairs per group, ties broken by the given columns ascending.
 
     Strings compare in UTF-8 byte order.  ``score="g2"`` keeps the strongest associations;
-    ``score="log_lambda"`` keeps the pairs closest to independence, as the original job did.
+    ``score="log_lambda"`` keeps the pairs closest to independence, as the legacy ranking does.
     """
     order = [score_order(score), *(F.col(c).asc() for c in tie_breakers)]
     return top_per_group(rows, list(groups), order, k)

@@ -14,7 +14,7 @@ ARITHMETICS = ("stable", "direct")
 def score_pairs(pair_stats: DataFrame, arithmetic: str = "stable", with_kind: bool = False) -> DataFrame:
     """Add ``log_lambda`` and ``g2 = -2 log_lambda`` (and ``kind`` when asked).
 
-    ``arithmetic="stable"`` never underflows; ``"direct"`` reproduces the original job's IEEE
+    ``arithmetic="stable"`` never underflows; ``"direct"`` reproduces the legacy IEEE
     arithmetic, NaN and -Infinity included.  Undefined scores (inconsistent counts) are NULL.
     """
     c1, c2, c12, n = (F.col(c) for c in ("c1", "c2", "c12", "n"))

@@ -43,7 +43,7 @@ RANKED_COLUMNS = ["lang", "decade", "w1", "w2", "c1", "c2", "c12", "n", "log_lam
 class Settings:
     """How to score and rank: defaults give the strongest pairs first with stable arithmetic.
 
-    ``arithmetic="direct", by="log_lambda"`` reproduces the original job's choice, which keeps the
+    ``arithmetic="direct", by="log_lambda"`` reproduces the legacy ranking, which keeps the
     pairs closest to independence.
     """
 

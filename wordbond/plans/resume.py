@@ -86,7 +86,7 @@ def rank_run_pairs(stats: DataFrame, k: int = 100) -> DataFrame:
 
 
 def score_lines(stats: DataFrame, k: int = 100) -> DataFrame:
-    """The original scoring job on saved pair statistics: direct scores, NaN and undefined dropped,
+    """The legacy scoring step on saved pair statistics: direct scores, NaN and undefined dropped,
     the ``k`` largest log_lambda per (run_id, decade), as report lines."""
     scored = score_pairs(stats, "direct", with_kind=True).where(F.col("kind").isin("finite", "-inf", "+inf"))
     ranked = top_by_score(label_pairs(scored), "log_lambda", k, groups=("run_id", "decade"), tie_breakers=RUN_TIES)

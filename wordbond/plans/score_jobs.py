@@ -27,12 +27,12 @@ def llr_stable(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def llr_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every pair scored with the original job's arithmetic, labelled finite, nan, -inf or undefined."""
+    """Every pair scored with the legacy (direct) arithmetic, labelled finite, nan, -inf or undefined."""
     return score_pairs(pair_stats(spark, tables_dir), "direct", with_kind=True).select(*SCORED_COLUMNS, "kind")
 
 
 def defined_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs whose original-arithmetic score is a number; -Infinity stays."""
+    """Pairs whose direct-arithmetic score is a number; -Infinity stays."""
     return drop_undefined_scores(llr_direct(spark, tables_dir))
 
 
@@ -51,7 +51,7 @@ def top_by_g2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_by_log_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original job's 100 pairs per decade: largest direct log_lambda (closest to independence)."""
+    """The legacy 100 pairs per decade: largest direct log_lambda (closest to independence)."""
     return _ranked(spark, tables_dir, coll.COMPAT).select(*coll.RANKED_COLUMNS, "kind")
 
 
@@ -62,7 +62,7 @@ def ordered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def direct_vs_stable(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per language and decade, how many pairs the original arithmetic loses or distorts."""
+    """Per language and decade, how many pairs the direct arithmetic loses or distorts."""
     stats = pair_stats(spark, tables_dir)
     c = [F.col(x) for x in ("c1", "c2", "c12", "n")]
     direct = llr.log_lambda_direct(*c)
@@ -126,9 +126,9 @@ def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collocations_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original job's English result: direct arithmetic, 100 pairs per decade by log_lambda.
+    """The legacy English result: direct arithmetic, 100 pairs per decade by log_lambda.
 
-    Also writes the original text report (``decade TAB phrase : score``).
+    Also writes the legacy text report (``decade TAB phrase : score``).
     """
     out = _run(spark, tables_dir, "eng", coll.COMPAT, name="collocations_compat")
     write_report_text(out.report, f"{out.out_dir}/report_text", "log_lambda")
@@ -141,7 +141,7 @@ def collocations_heb(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collocations_heb_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original job's Hebrew result."""
+    """The legacy Hebrew result: direct arithmetic and ranking by log_lambda."""
     return _run(spark, tables_dir, "heb", coll.COMPAT, name="collocations_heb_compat").report
 
 

@@ -113,7 +113,7 @@ def second_count_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original scoring job on saved pair statistics: one report folder per run and decade."""
+    """The legacy scoring step on saved pair statistics: one report folder per run and decade."""
     ranked = resume.score_lines(read_pair_stats(spark, tables_dir).drop("line_id"))
     path = f"{work_dir(spark, 'score_stage')}/report"
     (

@@ -1,4 +1,4 @@
-"""The text layouts of saved stages and reports, as used by the original MapReduce jobs.
+"""The text layouts of saved stages and reports written by the legacy four-step runs.
 
 Decades are written as ``year / 10`` (``199``) in the three stage layouts and as the four-digit
 year (``1990``) in the report.  ``*`` is reserved: it stands for "all words" in the first two
