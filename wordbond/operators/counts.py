@@ -16,10 +16,12 @@ KEY = ["lang", "decade", "w1", "w2"]
 def dedupe_records(records: DataFrame) -> DataFrame:
     """One row per ``line_id``, keeping only the columns counting needs.
 
-    Projection happens before the shuffle so the exchange carries six narrow columns; copies of a
-    line are merged map-side first (partial aggregation of ``dropDuplicates``).
+    Copies of a line are identical rows, so a ``distinct`` over the projected columns merges them.
+    It plans as a hash aggregate, partial in every map task and final after the shuffle, with no
+    sort; a line delivered many times costs one row per task.  (A key-only ``dropDuplicates``
+    would keep ``first`` values of string columns, which Spark can only aggregate by sorting.)
     """
-    return records.select("line_id", "lang", "decade", "w1", "w2", "occurrences").dropDuplicates(["line_id"])
+    return records.select("line_id", "lang", "decade", "w1", "w2", "occurrences").distinct()
 
 
 def count_ngrams(records: DataFrame) -> DataFrame:

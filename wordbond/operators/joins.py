@@ -35,14 +35,18 @@ def lookup_join(
     broadcast_rows: int = BROADCAST_ROWS,
     hot_rows: int = HOT_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Inner-join ``facts`` to a lookup relation that has one row per ``keys``.
 
-    The lookup side is counted (an action) to decide between a broadcast and a skew-split
-    shuffled join; pass ``broadcast_rows=-1`` to skip the broadcast.
+    The lookup side is counted (an action; pass ``lookup_rows`` when it is already known) to
+    decide between a broadcast and a skew-split shuffled join; ``broadcast_rows=-1`` never
+    broadcasts.
     """
     keys = list(keys)
-    if broadcast_rows >= 0 and lookup.count() <= broadcast_rows:
+    if lookup_rows is None and broadcast_rows >= 0:
+        lookup_rows = lookup.count()
+    if broadcast_rows >= 0 and lookup_rows <= broadcast_rows:
         return facts.join(F.broadcast(lookup), keys, "inner")
     hot = (
         facts.groupBy(*keys)
@@ -76,8 +80,12 @@ def attach_total(pairs: DataFrame, totals: DataFrame, **tuning: int) -> DataFram
 
 
 def assemble_pair_stats(bigrams: DataFrame, unigrams: DataFrame, totals: DataFrame, **tuning: int) -> DataFrame:
-    """The four counts the score needs, per pair and decade: ``c1, c2, c12, n``."""
-    with_c1 = attach_first_count(bigrams, unigrams, **tuning)
-    with_c2 = attach_second_count(with_c1, unigrams, **tuning)
+    """The four counts the score needs, per pair and decade: ``c1, c2, c12, n``.
+
+    The word table is counted once for both word lookups.
+    """
+    words = unigrams.count()
+    with_c1 = attach_first_count(bigrams, unigrams, lookup_rows=words, **tuning)
+    with_c2 = attach_second_count(with_c1, unigrams, lookup_rows=words, **tuning)
     stats = attach_total(with_c2, totals, **tuning)
     return stats.select("lang", "decade", "w1", "w2", "c1", "c2", "c12", "n")

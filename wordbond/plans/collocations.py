@@ -70,10 +70,11 @@ def counts_of(records: DataFrame) -> DataFrame:
     return count_ngrams(records)
 
 
-def pair_stats_of(counts: DataFrame) -> DataFrame:
-    """(lang, decade, w1, w2, c1, c2, c12, n) from saved counts."""
+def pair_stats_of(counts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """(lang, decade, w1, w2, c1, c2, c12, n) from saved counts (and saved totals, if given)."""
     unigrams = unigram_counts(counts)
-    return assemble_pair_stats(bigram_counts(counts), unigrams, decade_totals(unigrams))
+    totals = decade_totals(unigrams) if totals is None else totals
+    return assemble_pair_stats(bigram_counts(counts), unigrams, totals)
 
 
 def rank_pairs(pair_stats: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -120,8 +121,8 @@ def run_collocations(lines: DataFrame, lang: str, out_dir: str, settings: Settin
     root = out_dir.rstrip("/")
     counts = save_and_reload(counts_of(kept_records(lines, lang, stop_words, settings.on_malformed)),
                              f"{root}/counts")
-    save_and_reload(decade_totals(unigram_counts(counts)), f"{root}/totals")
-    pair_stats = save_and_reload(pair_stats_of(counts), f"{root}/pair_stats")
+    totals = save_and_reload(decade_totals(unigram_counts(counts)), f"{root}/totals")
+    pair_stats = save_and_reload(pair_stats_of(counts, totals), f"{root}/pair_stats")
     ranked = rank_pairs(pair_stats, settings)
     report = save_and_reload(order_report(report_rows(ranked)), f"{root}/report", partition_by=["decade"])
     return RunOutputs(root, counts, pair_stats, ranked, report)

@@ -80,9 +80,8 @@ def replayed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines delivered more than once under the same ``line_id``, with the number of copies."""
     return (
         lines(spark, tables_dir)
-        .groupBy("line_id")
+        .groupBy("line_id", "lang")
         .agg(
-            F.first("lang").alias("lang"),
             F.count(F.lit(1)).alias("copies"),
             F.min("landed_at").alias("first_landed_at"),
         )
@@ -93,16 +92,10 @@ def replayed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per language and folder: rows, distinct records, malformed and valid records, years, occurrences."""
     parsed = corpus.parse_ngram_lines(lines(spark, tables_dir))
-    # One row per line_id first (copies merged map-side), then a small per-folder rollup.
-    per_line = parsed.groupBy("line_id").agg(
-        F.first("lang").alias("lang"),
-        F.first("gram").alias("gram"),
-        F.count(F.lit(1)).alias("copies"),
-        F.first("reason").alias("reason"),
-        F.first("w2").alias("w2"),
-        F.first("year").alias("year"),
-        F.first("occurrences").alias("occurrences"),
-    )
+    # One row per line_id first (copies are identical, merged by a hash aggregate), then a
+    # small per-folder rollup.
+    keys = ["line_id", "lang", "gram", "reason", "w2", "year", "occurrences"]
+    per_line = parsed.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
     valid = F.col("reason").isNull()
     return per_line.groupBy("lang", "gram").agg(
         F.sum("copies").alias("rows_read"),
@@ -124,7 +117,7 @@ def late_records(spark: SparkSession, tables_dir: str, allowance_seconds: int =
     ``line_id`` takes its local running maximum, the per-partition maxima (one row per partition)
     give each partition its carried-in maximum, and a join adds it back.
     """
-    one_each = lines(spark, tables_dir).select("line_id", "lang", "landed_at").dropDuplicates(["line_id"])
+    one_each = lines(spark, tables_dir).select("line_id", "lang", "landed_at").distinct()
     ranged = one_each.repartitionByRange("line_id").withColumn("_part", F.spark_partition_id())
     local = Window.partitionBy("_part").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.withColumn("_local_ahead", F.max("landed_at").over(local))
@@ -167,7 +160,7 @@ def reserved_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept records using the token '*', which the text stage layouts reserve for totals."""
     parsed = corpus.valid_records(corpus.parse_ngram_lines(lines(spark, tables_dir)))
     kept = drop_preset_stop_words(parsed).where((F.col("w1") == "*") | (F.col("w2") == "*"))
-    return kept.select("line_id", "lang", "ngram", "decade").dropDuplicates(["line_id"])
+    return kept.select("line_id", "lang", "ngram", "decade").distinct()
 
 
 # ---- counts -----------------------------------------------------------------------------------

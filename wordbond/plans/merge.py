@@ -1,7 +1,7 @@
 """Adding newly landed corpus lines to stored n-gram counts.
 
 A count store is a folder of numbered versions.  Version ``v=N`` holds the full counts
-(``counts``, partitioned by language and decade) and the ``line_id`` values first applied in
+(``counts``) and the ``line_id`` values first applied in
 that version (``applied``).  A version counts only once its ``_committed`` marker exists, which is
 written last: a merge that fails part-way leaves the previous version as the current one.
 
@@ -69,7 +69,7 @@ def merge_lines(store: str, batch_lines: DataFrame, stop_words: Collection[str]
         *KEY, (F.coalesce("cnt", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("bigint").alias("cnt")
     )
     target = f"{store}/v={version}"
-    merged.write.mode("overwrite").partitionBy("lang", "decade").parquet(f"{target}/counts")
+    merged.write.mode("overwrite").parquet(f"{target}/counts")
     batch_ids.write.mode("overwrite").parquet(f"{target}/applied")
     spark.range(1).select(F.lit(version).alias("version")).write.mode("overwrite").parquet(f"{target}/{MARKER}")
     return current_counts(spark, store)

@@ -48,7 +48,7 @@ def log_steps(runs: DataFrame, path: str, step: str, status: str, message: str |
 
 def _runs_of(spark: SparkSession, tables_dir: str, run_ids: DataFrame) -> DataFrame:
     """Run ids with their language from the step log (NULL when the run was never logged)."""
-    log = corpus.read_table(spark, tables_dir, "step_log").groupBy("run_id").agg(F.first("lang").alias("lang"))
+    log = corpus.read_table(spark, tables_dir, "step_log").select("run_id", "lang").distinct()
     return run_ids.distinct().join(log, "run_id", "left")
 
 

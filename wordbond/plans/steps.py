@@ -39,7 +39,7 @@ def step_at(position: Column) -> Column:
 def clean_events(step_log: DataFrame) -> DataFrame:
     """One row per event with a status, status lower-cased and trimmed of spaces."""
     return (
-        step_log.dropDuplicates(["event_id"])
+        step_log.distinct()
         .withColumn("status", F.lower(F.trim(F.col("status"))))
         .where(F.col("status").isNotNull())
     )
@@ -65,10 +65,9 @@ def failed_steps(step_log: DataFrame) -> DataFrame:
 
 def restart_point(step_log: DataFrame) -> DataFrame:
     """Per run: its furthest succeeded step, the step to restart from and the number of failures."""
-    events = step_log.dropDuplicates(["event_id"]).withColumn("status", F.lower(F.trim(F.col("status"))))
+    events = step_log.distinct().withColumn("status", F.lower(F.trim(F.col("status"))))
     pos = step_position(F.col("step"))
-    per_run = events.groupBy("run_id").agg(
-        F.first("lang").alias("lang"),
+    per_run = events.groupBy("run_id", "lang").agg(
         F.max(F.when(F.col("status") == "succeeded", pos)).alias("_done"),
         F.count_if(F.col("status") == "failed").alias("failures"),
     )

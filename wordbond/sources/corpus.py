@@ -136,11 +136,11 @@ def valid_records(parsed: DataFrame, on_malformed: str = "drop") -> DataFrame:
 def load_ngram_records(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Typed records, one per distinct ``line_id`` (copies merged), malformed lines left out.
 
-    Copies are merged with a key-only ``dropDuplicates``: Spark pre-merges copies inside each
-    map task before the shuffle, so even a line delivered millions of times costs one row per task.
+    Copies of a line are identical rows and are merged with a hash ``distinct``: Spark pre-merges
+    them inside each map task, so a line delivered millions of times costs one row per task.
     """
     records = valid_records(parse_ngram_lines(lines), on_malformed).select(*RECORD_COLUMNS)
-    return records.dropDuplicates(["line_id"])
+    return records.distinct()
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return (
         parsed.where(F.col("reason").isNotNull())
         .select("line_id", "lang", "value", "reason")
-        .dropDuplicates(["line_id"])
+        .distinct()
     )
 
 

@@ -18,7 +18,7 @@ STAGES = ("counts", "pairs_c1", "pair_stats")
 
 def stage_lines(saved: DataFrame, stage: str) -> DataFrame:
     """Lines of one stage, one per ``line_id``; the stage filter reaches the Parquet scan."""
-    return saved.where(F.col("stage") == stage).dropDuplicates(["line_id"])
+    return saved.where(F.col("stage") == stage).distinct()
 
 
 def parsed_counts(saved: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def skipped_lines(saved: DataFrame) -> DataFrame:
 
 def stage_quarantine(saved: DataFrame) -> DataFrame:
     """Lines that are not valid in their stage's layout (or name no known stage)."""
-    one_each = saved.dropDuplicates(["line_id"])
+    one_each = saved.distinct()
     cols = ["line_id", "run_id", "stage", "value"]
     bad_counts = parse_counts_lines(one_each.where(F.col("stage") == "counts")).where(~F.col("valid"))
     bad_pairs = parse_pairs_c1_lines(one_each.where(F.col("stage") == "pairs_c1")).where(~F.col("valid"))
