@@ -268,3 +268,10 @@ def merge_new_lines(spark: SparkSession, tables_dir: str, cutoff: str = MERGE_CU
     at = F.to_timestamp_ntz(F.lit(cutoff))
     merge_lines(store, all_lines.where(F.col("landed_at") < at))
     return merge_lines(store, all_lines.where(F.col("landed_at") >= at))
+
+
+def legacy_marker_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair counts as the legacy marker-row runs assigned them, flagged where they were borrowed."""
+    from wordbond.operators.legacy import legacy_marker_counts as legacy
+
+    return legacy(saved_counts(spark, tables_dir))
