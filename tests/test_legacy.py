@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import F1_LINES, corpus_lines
+from builders import F1_LINES, corpus_lines
 
 from wordbond.operators.legacy import legacy_marker_counts
 from wordbond.plans import collocations as coll

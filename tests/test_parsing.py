@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import corpus_lines
+from builders import corpus_lines
 
 from wordbond.sources import corpus, stages
 from wordbond.sources.text_layouts import counts_lines

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import F1_LINES, corpus_lines
+from builders import F1_LINES, corpus_lines
 from pyspark.sql import functions as F
 
 from wordbond.operators.stopwords import drop_stop_words, preset
