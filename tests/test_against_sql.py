@@ -106,3 +106,8 @@ def test_job_matches_sql_odd(spark, data_root, name):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the scale folders")
     _check(spark, odd, name)
+
+
+def test_merge_matches_sql_where_cutoff_splits_corpus(spark, data_root):
+    # At sf0.1 lines land on both sides of the merge cutoff, so the second merge has real work.
+    _check(spark, f"{data_root}/sf0.1", "merge_new_lines")

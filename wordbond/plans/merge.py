@@ -1,14 +1,22 @@
 """Adding newly landed corpus lines to stored n-gram counts.
 
-A count store is a folder of numbered versions.  Version ``v=N`` holds the full counts
-(``counts``) and the ``line_id`` values first applied in
-that version (``applied``).  A version counts only once its ``_committed`` marker exists, which is
-written last: a merge that fails part-way leaves the previous version as the current one.
-
-Merging a batch keeps each ``line_id`` once overall: batch records whose ``line_id`` is already in
-an applied set are dropped with an anti-join (Spark can prune the large applied side with a
-runtime Bloom filter built from the batch), and the remaining records' counts are added per key
-with a full outer join, which inserts new keys.
+A count store holds numbered versions in four tables under one folder:
+
+* ``counts/version=N/lang=L/decade=D``: the full counts of every (lang, decade) partition that
+  merge ``N`` touched;
+* ``touched/version=N``: those (lang, decade) pairs;
+* ``applied/version=N``: the ``line_id`` values first applied by merge ``N``;
+* ``commits/version=N``: a marker written last.
+
+A version counts only once its marker exists, so a merge that fails part-way changes nothing.  The
+current counts of a partition are those of the latest committed version that touched it: a small
+owner table (one row per language and decade) is joined on the partition columns, which lets
+Spark's dynamic partition pruning skip every superseded folder.  A merge therefore rewrites only
+the decades its batch touches, never the whole store.
+
+Each ``line_id`` is applied once overall: batch records whose ``line_id`` an earlier version
+applied are dropped with an anti-join, and the remaining counts are added per key by a grouped
+sum over the stored and new rows, which also inserts new keys.
 """
 
 from __future__ import annotations
@@ -24,52 +32,75 @@ from wordbond.operators.stopwords import drop_preset_stop_words, drop_stop_words
 from wordbond.sources import corpus, fs
 from wordbond.sources.tables import literal_rows
 
-MARKER = "_committed"
+PARTITION = ["lang", "decade"]
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    names = fs.child_names(spark, folder)
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and n.split("=", 1)[1].isdigit())
 
 
 def committed_versions(spark: SparkSession, store: str) -> list[int]:
-    names = fs.child_names(spark, store)
-    versions = [int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()]
-    return sorted(v for v in versions if fs.exists(spark, f"{store}/v={v}/{MARKER}"))
+    return _versions(spark, f"{store}/commits")
+
+
+def _committed(df: DataFrame, versions: list[int]) -> DataFrame:
+    return df.where(F.col("version").isin(versions))
 
 
 def current_counts(spark: SparkSession, store: str) -> DataFrame:
-    """Counts of the latest committed version (empty before the first merge)."""
+    """Counts of every partition as its latest committed version left them."""
     versions = committed_versions(spark, store)
     if not versions:
         return literal_rows(spark, schemas.COUNTS, [])
-    path = f"{store}/v={versions[-1]}/counts"
-    return spark.read.schema(schemas.COUNTS).parquet(path).select(*schemas.COUNTS.fieldNames())
+    touched = _committed(spark.read.parquet(f"{store}/touched"), versions)
+    owner = touched.groupBy(*PARTITION).agg(F.max("version").alias("version"))
+    counts = spark.read.parquet(f"{store}/counts").withColumn("decade", F.col("decade").cast("int"))
+    # One row per language and decade: small, and it prunes the scan to the owning folders.
+    current = counts.join(F.broadcast(owner), ["version", *PARTITION], "left_semi")
+    return current.select(*schemas.COUNTS.fieldNames())
 
 
 def applied_ids(spark: SparkSession, store: str) -> DataFrame:
     """Every ``line_id`` applied by a committed version."""
-    paths = [f"{store}/v={v}/applied" for v in committed_versions(spark, store)]
-    if not paths:
+    versions = committed_versions(spark, store)
+    if not versions:
         return spark.range(0).select(F.col("id").alias("line_id"))
-    return spark.read.schema("line_id bigint").parquet(*paths)
+    return _committed(spark.read.parquet(f"{store}/applied"), versions).select("line_id")
 
 
 def merge_lines(store: str, batch_lines: DataFrame, stop_words: Collection[str] | None = None) -> DataFrame:
-    """Add the counts of ``batch_lines`` to the store and commit a new version; returns its counts.
+    """Add the counts of ``batch_lines`` to the store and commit a new version; returns the counts.
 
     ``stop_words=None`` applies each record's language preset.
     """
     spark = batch_lines.sparkSession
-    versions = committed_versions(spark, store)
-    version = (versions[-1] if versions else 0) + 1
+    used = set(_versions(spark, f"{store}/counts")) | set(_versions(spark, f"{store}/touched"))
+    version = max(used | set(committed_versions(spark, store)) | {0}) + 1
+    applied = applied_ids(spark, store)
     parsed = corpus.valid_records(corpus.parse_ngram_lines(batch_lines))
     kept = drop_preset_stop_words(parsed) if stop_words is None else drop_stop_words(parsed, stop_words)
-    fresh = dedupe_records(kept).join(applied_ids(spark, store), "line_id", "left_anti")
+    fresh = dedupe_records(kept).join(applied, "line_id", "left_anti")
     # Malformed and stop-listed lines are applied too, so a redelivery never reprocesses them.
-    batch_ids = batch_lines.select("line_id").distinct().join(applied_ids(spark, store), "line_id", "left_anti")
-    delta = count_ngrams(fresh).withColumnRenamed("cnt", "_add")
-    stored = current_counts(spark, store)
-    merged = stored.join(delta, KEY, "full_outer").select(
-        *KEY, (F.coalesce("cnt", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("bigint").alias("cnt")
+    batch_ids = batch_lines.select("line_id").distinct().join(applied, "line_id", "left_anti")
+    delta = count_ngrams(fresh)
+    touched = delta.select(*PARTITION).distinct()
+    stored = current_counts(spark, store).join(F.broadcast(touched), PARTITION, "left_semi")
+    # A union and a grouped sum, not a join: one-word keys have a NULL w2, which an equi-join
+    # never matches but grouping keeps together; the sum is also partial per task, so a hot key
+    # does not gather in one task.
+    merged = stored.unionByName(delta).groupBy(*KEY).agg(F.sum("cnt").alias("cnt"))
+    # Range-partitioning on (lang, decade, w1) gives each writer a contiguous slice, so a
+    # partition folder gets a few large files and a big decade is still split across tasks.
+    (
+        merged.repartitionByRange("lang", "decade", "w1")
+        .write.mode("overwrite")
+        .partitionBy(*PARTITION)
+        .parquet(f"{store}/counts/version={version}")
+    )
+    touched.write.mode("overwrite").parquet(f"{store}/touched/version={version}")
+    batch_ids.write.mode("overwrite").parquet(f"{store}/applied/version={version}")
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("overwrite").parquet(
+        f"{store}/commits/version={version}"
     )
-    target = f"{store}/v={version}"
-    merged.write.mode("overwrite").parquet(f"{target}/counts")
-    batch_ids.write.mode("overwrite").parquet(f"{target}/applied")
-    spark.range(1).select(F.lit(version).alias("version")).write.mode("overwrite").parquet(f"{target}/{MARKER}")
     return current_counts(spark, store)
