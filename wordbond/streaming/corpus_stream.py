@@ -6,6 +6,8 @@ keys live in the checkpointed state store, so a copy arriving in any later batch
 line is ever dropped as late).  Each micro-batch is then handled by ``foreachBatch``:
 
 * ``count_deltas/batch=N``: the batch's n-gram counts per (lang, decade, w1, w2), partial-summed;
+* ``count_base/batch=N`` every few batches: the summed counts up to batch ``N``, so readers add
+  only the deltas written after the latest complete base instead of every delta ever written;
 * ``quarantine/batch=N``: the batch's malformed lines with their reason;
 * ``landing_deltas/batch=N``: records, malformed records and occurrences per language and
   landing hour;
@@ -55,6 +57,10 @@ class StreamPaths:
     def count_deltas(self) -> str:
         return f"{self.out_dir}/count_deltas"
 
+    @property
+    def count_base(self) -> str:
+        return f"{self.out_dir}/count_base"
+
     @property
     def quarantine(self) -> str:
         return f"{self.out_dir}/quarantine"
@@ -81,11 +87,43 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     return corpus.parse_ngram_lines(lines).dropDuplicates(["line_id"])
 
 
-def read_count_deltas(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+def _batch_folders(spark: SparkSession, folder: str) -> list[int]:
+    names = fs.child_names(spark, folder)
+    return sorted(int(n[6:]) for n in names if n.startswith("batch=") and n[6:].isdigit())
+
+
+def latest_base(spark: SparkSession, paths: StreamPaths, before: int | None = None) -> int | None:
+    """The newest complete compacted base (optionally older than batch ``before``)."""
+    done = [
+        b for b in _batch_folders(spark, paths.count_base)
+        if (before is None or b < before) and fs.exists(spark, f"{paths.count_base}/batch={b}/_SUCCESS")
+    ]
+    return done[-1] if done else None
+
+
+def read_count_deltas(spark: SparkSession, paths: StreamPaths, upto: int | None = None) -> DataFrame:
+    """Count rows whose sum is the current counts: the latest base plus the deltas after it.
+
+    ``upto`` limits the view to batches up to that id (used while compacting batch ``upto``).
+    """
     like = schemas.COUNTS
     if not fs.exists(spark, paths.count_deltas):
         return literal_rows(spark, like, [])
-    return spark.read.schema(like).parquet(paths.count_deltas).select(*like.fieldNames())
+    deltas = spark.read.schema(StructType([*like.fields, StructField("batch", LongType())])).parquet(paths.count_deltas)
+    base = latest_base(spark, paths, before=upto)
+    if upto is not None:
+        deltas = deltas.where(F.col("batch") <= upto)
+    if base is None:
+        return deltas.select(*like.fieldNames())
+    # Partition pruning on the batch folders skips every delta the base already holds.
+    newer = deltas.where(F.col("batch") > base).select(*like.fieldNames())
+    return spark.read.schema(like).parquet(f"{paths.count_base}/batch={base}").unionByName(newer)
+
+
+def compact_counts(spark: SparkSession, paths: StreamPaths, batch_id: int) -> None:
+    """Write the summed counts up to ``batch_id`` as a new base (rewritten alike on replay)."""
+    summed = read_count_deltas(spark, paths, upto=batch_id).groupBy(*KEY).agg(F.sum("cnt").alias("cnt"))
+    summed.write.mode("overwrite").parquet(f"{paths.count_base}/batch={batch_id}")
 
 
 def stream_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -147,8 +185,12 @@ def refresh_rankings(spark: SparkSession, paths: StreamPaths, decades: DataFrame
     )
 
 
-def batch_writer(paths: StreamPaths, rankings: bool, settings: coll.Settings = coll.Settings()):
-    """The ``foreachBatch`` function: write this batch's outputs under folders named by batch id."""
+def batch_writer(paths: StreamPaths, rankings: bool, settings: coll.Settings = coll.Settings(),
+                 compact_every: int = 10):
+    """The ``foreachBatch`` function: write this batch's outputs under folders named by batch id.
+
+    Every ``compact_every`` batches the counts are also compacted into a new base.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -160,6 +202,8 @@ def batch_writer(paths: StreamPaths, rankings: bool, settings: coll.Settings = c
             bad = batch.where(F.col("reason").isNotNull()).select("line_id", "lang", "value", "reason")
             bad.write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}")
             _landing_rows(batch).write.mode("overwrite").parquet(f"{paths.landing_deltas}/batch={batch_id}")
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                compact_counts(spark, paths, batch_id)
             if rankings:
                 touched = kept.where(F.col("lang") == "eng").select("decade").distinct()
                 refresh_rankings(spark, paths, touched, settings)
@@ -175,6 +219,7 @@ def start_corpus_stream(
     paths: StreamPaths,
     rankings: bool = False,
     available_now: bool = True,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     """Start the job on a streaming DataFrame of corpus lines.
 
@@ -190,7 +235,7 @@ def start_corpus_stream(
         spark.conf.set(CHANGELOG, "true")
     writer = (
         first_deliveries(lines)
-        .writeStream.foreachBatch(batch_writer(paths, rankings))
+        .writeStream.foreachBatch(batch_writer(paths, rankings, compact_every=compact_every))
         .option("checkpointLocation", paths.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -198,9 +243,10 @@ def start_corpus_stream(
 
 
 def run_until_caught_up(spark: SparkSession, landing_dir: str, paths: StreamPaths, rankings: bool = False,
-                        max_files_per_trigger: int | None = 1) -> None:
+                        max_files_per_trigger: int | None = 1, compact_every: int = 10) -> None:
     """Process every file now in ``landing_dir`` and wait for the query to finish."""
-    query = start_corpus_stream(spark, arriving_lines(spark, landing_dir, max_files_per_trigger), paths, rankings)
+    lines = arriving_lines(spark, landing_dir, max_files_per_trigger)
+    query = start_corpus_stream(spark, lines, paths, rankings, compact_every=compact_every)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
