@@ -44,11 +44,6 @@ def bigram_counts(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("w2").isNotNull()).select("lang", "decade", "w1", "w2", F.col("cnt").alias("c12"))
 
 
-def split_by_arity(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(unigrams, bigrams)`` of a counts relation."""
-    return unigram_counts(counts), bigram_counts(counts)
-
-
 def decade_totals(unigrams: DataFrame) -> DataFrame:
     """Corpus size ``n`` per (lang, decade): summed occurrences of kept one-word records."""
     return unigrams.groupBy("lang", "decade").agg(F.sum("cnt").alias("n"))

@@ -19,7 +19,6 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wordbond.operators.counts import (
     bigram_counts,
@@ -126,11 +125,3 @@ def run_collocations(lines: DataFrame, lang: str, out_dir: str, settings: Settin
     ranked = rank_pairs(pair_stats, settings)
     report = save_and_reload(order_report(report_rows(ranked)), f"{root}/report", partition_by=["decade"])
     return RunOutputs(root, counts, pair_stats, ranked, report)
-
-
-def ranked_with_kind(pair_stats: DataFrame, settings: Settings) -> DataFrame:
-    """Ranked rows with a ``kind`` label even for stable arithmetic ('finite')."""
-    ranked = rank_pairs(pair_stats, settings)
-    if "kind" not in ranked.columns:
-        ranked = ranked.withColumn("kind", F.lit("finite"))
-    return ranked

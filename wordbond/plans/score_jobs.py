@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordbond.functions import llr
 from wordbond.functions.columns import computed_once
 from wordbond.functions.llr import score_kind
-from wordbond.operators.ranking import order_report, top_by_score
+from wordbond.operators.ranking import order_report
 from wordbond.operators.scoring import drop_undefined_scores, label_pairs, score_pairs
 from wordbond.operators.stopwords import stop_words_from_table
 from wordbond.plans import collocations as coll

@@ -30,9 +30,6 @@ LANGUAGE_ALIASES = {"eng": "eng", "en": "eng", "heb": "heb", "he": "heb"}
 
 RECORD_COLUMNS = list(schemas.RECORDS.fieldNames())
 
-# Quarantine reasons, in the order the checks run.
-REASONS = ("fields", "words", "year", "count")
-
 
 class UnknownLanguageError(ValueError):
     """A language argument for which no stop list exists."""
@@ -151,8 +148,3 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         .select("line_id", "lang", "value", "reason")
         .distinct()
     )
-
-
-def count_malformed(lines: DataFrame) -> int:
-    """Number of distinct malformed ``line_id`` values (an action)."""
-    return malformed_lines(lines).count()
