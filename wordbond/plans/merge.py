@@ -94,13 +94,13 @@ def merge_lines(store: str, batch_lines: DataFrame, stop_words: Collection[str]
     # partition folder gets a few large files and a big decade is still split across tasks.
     (
         merged.repartitionByRange("lang", "decade", "w1")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(*PARTITION)
         .parquet(f"{store}/counts/version={version}")
     )
-    touched.write.mode("overwrite").parquet(f"{store}/touched/version={version}")
-    batch_ids.write.mode("overwrite").parquet(f"{store}/applied/version={version}")
-    spark.range(1).select(F.lit(version).alias("version")).write.mode("overwrite").parquet(
+    touched.write.mode("errorifexists").parquet(f"{store}/touched/version={version}")
+    batch_ids.write.mode("errorifexists").parquet(f"{store}/applied/version={version}")
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("errorifexists").parquet(
         f"{store}/commits/version={version}"
     )
     return current_counts(spark, store)

@@ -102,7 +102,7 @@ def restart_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     log_path = f"{out}/step_log"
     _log_remaining(spark, points, log_path, "started")
     try:
-        result.write.mode("overwrite").partitionBy("run_id").parquet(f"{out}/report")
+        result.write.mode("errorifexists").partitionBy("run_id").parquet(f"{out}/report")
     except Exception as exc:
         _log_remaining(spark, points, log_path, "failed", f"{type(exc).__name__}: {exc}"[:4000])
         raise

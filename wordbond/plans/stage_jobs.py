@@ -119,7 +119,7 @@ def score_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     (
         ranked.repartition("run_id", "decade")
         .sortWithinPartitions("run_id", "decade", "rank")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("run_id", "decade")
         .parquet(path)
     )
@@ -136,7 +136,7 @@ def _finish(spark: SparkSession, tables_dir: str, name: str, ranked: DataFrame,
     report_path = f"{out}/report"
 
     def write_report() -> None:
-        ranked.write.mode("overwrite").partitionBy("run_id", "decade").parquet(report_path)
+        ranked.write.mode("errorifexists").partitionBy("run_id", "decade").parquet(report_path)
 
     steps = [(step, (lambda fn=fn, step=step: fn(f"{out}/{step}"))) for step, fn in remaining]
     run_logged_steps(spark, tables_dir, run_ids, f"{out}/step_log", [*steps, ("score", write_report)])

@@ -25,5 +25,5 @@ def read_sequence_corpus(spark: SparkSession, paths: Sequence[str]) -> DataFrame
 
 def convert_sequence_corpus(spark: SparkSession, paths: Sequence[str], out_path: str) -> DataFrame:
     """Convert SequenceFiles once to a Parquet table and return the Parquet copy."""
-    read_sequence_corpus(spark, paths).write.mode("overwrite").parquet(out_path)
+    read_sequence_corpus(spark, paths).write.mode("errorifexists").parquet(out_path)
     return spark.read.schema(SCHEMA).parquet(out_path)

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet, optionally one folder per value of ``partition_by``."""
+def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet, optionally one folder per value of ``partition_by``.
+
+    An existing folder is an error by default: the library never deletes data it did not write.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -115,7 +115,7 @@ def write_report_text(report: DataFrame, path: str, score: str = "g2") -> None:
         lines.repartition("decade")
         .sortWithinPartitions("decade", "rank")
         .select("decade", "value")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("decade")
         .text(path)
     )
@@ -135,7 +135,7 @@ def read_report_text(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write a ``value`` column (plus partition columns) as text folders."""
-    writer = lines.write.mode("overwrite")
+    writer = lines.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
