@@ -230,8 +230,28 @@ TOP_BY_LOG_LAMBDA_SQL = _with(
 ENGLISH_TOP_BY_G2_SQL = _with(
     "SELECT lang, decade, w1, w2, c1, c2, c12, n, log_lambda, g2, rank, phrase FROM top_g2 WHERE lang = 'eng'"
 )
+def _excess(x: str) -> str:
+    """(1+x) ln(1+x) - x, by its power series near 0."""
+    series = f"({x}) * ({x}) * (0.5 - ({x}) * (1.0/6 - ({x}) * (1.0/12 - ({x}) * (1.0/20 - ({x}) * (1.0/30 - ({x}) / 42)))))"
+    return f"(CASE WHEN abs({x}) < 0.001 THEN {series} ELSE (1 + ({x})) * ln(1 + ({x})) - ({x}) END)"
+
+
+def _cell(observed: str, row: str, column: str, sign: str) -> str:
+    margin = f"(CAST({row} AS DOUBLE) * CAST({column} AS DOUBLE))"
+    x = f"({sign} * CAST(CAST(c12 AS HUGEINT) * n - CAST(c1 AS HUGEINT) * c2 AS DOUBLE) / {margin})"
+    return f"(CASE WHEN {observed} = 0 THEN {margin} / n ELSE {margin} / n * {_excess(x)} END)"
+
+
+# The stable score as a sum of non-negative terms E h(O/E - 1) with an exact determinant: the
+# precise value against which the direct arithmetic's distortion is measured.
+PRECISE_LOG_LAMBDA = (
+    f"CASE WHEN {_DEFINED} THEN -({_cell('c12', 'c1', 'c2', '1')} + {_cell('c1 - c12', 'c1', 'n - c2', '-1')}"
+    f" + {_cell('c2 - c12', 'n - c1', 'c2', '-1')} + {_cell('n - c1 - c2 + c12', 'n - c1', 'n - c2', '1')}) END"
+)
+
 DIRECT_VS_STABLE_SQL = _with(
-    """SELECT d.lang, d.decade, CAST(count(*) AS BIGINT) AS pairs,
+    f""", precise AS (SELECT lang, decade, w1, w2, ({PRECISE_LOG_LAMBDA}) + 0.0 AS log_lambda FROM pair_stats)
+SELECT d.lang, d.decade, CAST(count(*) AS BIGINT) AS pairs,
   CAST(count(*) FILTER (WHERE d.kind = 'undefined') AS BIGINT) AS undefined,
   CAST(count(*) FILTER (WHERE d.kind = 'nan') AS BIGINT) AS nan,
   CAST(count(*) FILTER (WHERE d.kind = '-inf') AS BIGINT) AS neg_inf,
@@ -239,7 +259,7 @@ DIRECT_VS_STABLE_SQL = _with(
   CAST(count(*) FILTER (WHERE d.kind = 'finite' AND s.log_lambda IS NOT NULL
         AND abs(d.log_lambda - s.log_lambda) > 1e-6 * greatest(abs(d.log_lambda), abs(s.log_lambda)))
        AS BIGINT) AS differ
-FROM direct_scored d JOIN stable_scored s USING (lang, decade, w1, w2)
+FROM direct_scored d JOIN precise s USING (lang, decade, w1, w2)
 GROUP BY d.lang, d.decade"""
 )
 RANK_AGREEMENT_SQL = _with(
