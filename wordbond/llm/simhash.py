@@ -5,7 +5,7 @@ Texts whose fingerprints differ in at most two bits are linked; groups are whate
 
 Finding the links compares no two texts directly:
 
-1. *Embedding.* A fingerprint is cut into 16 segments of 4 bits, and the numbers of bits set in the segments
+1. *Embedding.* A fingerprint is cut into 24 segments of 2 or 3 bits, and the numbers of bits set in the segments
    are its coordinates.  One differing bit moves one coordinate by one, so the Manhattan distance of two
    points is never more than the number of differing bits.
 2. *Grid join.* Two points at distance two or less have a grid cell in common that is at most one
@@ -32,8 +32,7 @@ from wordbond.llm.components import connected_components
 from wordbond.session import work_dir
 from wordbond.sources.tables import save_and_reload
 
-SEGMENT_BITS = 4
-SEGMENTS = 64 // SEGMENT_BITS
+SEGMENT_BITS = [3] * 16 + [2] * 8
 HASH_SEED = 42
 
 
@@ -69,13 +68,15 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
 
 def _grid_cells(value: Column) -> Column:
     """The point's own cell and the cells one step away along one coordinate, packed into longs."""
-    # Coordinates run from 0 to 4; shifted by one, they and their neighbours fit a digit of base 8.
+    # Coordinates run from 0 to 3; shifted by one, they and their neighbours fit a digit of base 6.
+    weights = [6**i for i in range(len(SEGMENT_BITS))]
+    offsets = [sum(SEGMENT_BITS[:i]) for i in range(len(SEGMENT_BITS))]
     digits = (
-        (F.bit_count(F.shiftrightunsigned(value, SEGMENT_BITS * i).bitwiseAND(F.lit(2**SEGMENT_BITS - 1))) + 1, 8**i)
-        for i in range(SEGMENTS)
+        F.bit_count(F.shiftrightunsigned(value, offset).bitwiseAND(F.lit(2**size - 1))) + 1
+        for offset, size in zip(offsets, SEGMENT_BITS)
     )
-    point = reduce(add, (digit.cast("long") * F.lit(weight) for digit, weight in digits))
-    steps = [0, *(8**i for i in range(SEGMENTS)), *(-(8**i) for i in range(SEGMENTS))]
+    point = reduce(add, (digit.cast("long") * F.lit(weight) for digit, weight in zip(digits, weights)))
+    steps = [0, *weights, *(-weight for weight in weights)]
     return F.transform(F.array(*(F.lit(step).cast("long") for step in steps)), lambda step: point + step)
 
 
@@ -87,9 +88,11 @@ def _one_bit_away(value: Column) -> Column:
 
 def linked_fingerprints(prints: DataFrame) -> DataFrame:
     """Links (a, b) that connect all ``fingerprint`` values at most two bits apart, each value given once."""
-    cells = prints.select("fingerprint", F.explode(_grid_cells(F.col("fingerprint"))).alias("cell"))
-    shared = cells.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-    met = cells.join(shared.where("low < high"), "cell", "left_semi").select("fingerprint").distinct()
+    # A fingerprint visits 49 cells: spread the few bytes they start from over all cores first.
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    cells = spread.select("fingerprint", F.explode(_grid_cells(F.col("fingerprint"))).alias("cell"))
+    shared = cells.groupBy("cell").count().where("count > 1")
+    met = cells.join(shared, "cell", "left_semi").select("fingerprint").distinct()
     close = met.select("fingerprint", F.explode(_one_bit_away(F.col("fingerprint"))).alias("between"))
     groups = close.groupBy("between").agg(F.array_sort(F.collect_set("fingerprint")).alias("members")).where("size(members) > 1")
     return groups.select(F.col("members")[0].alias("a"), F.explode("members").alias("b")).where("a <> b").distinct()
