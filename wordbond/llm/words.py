@@ -23,9 +23,12 @@ def _class_table(separators: list[int]) -> np.ndarray:
 
 
 # Bytes that belong to words: everything but ASCII white space, or only letters, digits and non-ASCII.
+# With LINES the words are whole lines.
 BLANK_SEPARATED = _class_table([0x20, *range(0x09, 0x0E)])
 ALPHANUMERIC = _class_table([b for b in range(0x80) if not chr(b).isalnum()])
 
+LINES = _class_table([0x0A])
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -117,8 +120,8 @@ def slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSli
         row = stop
 
 
-def split_words(texts: TextSlice, word_bytes: np.ndarray) -> Words:
-    """Words of every row: runs of bytes marked in ``word_bytes``, hashed without regard to A-Z case."""
+def split_words(texts: TextSlice, word_bytes: np.ndarray, ignore_case: bool = True) -> Words:
+    """Words of every row: runs of bytes marked in ``word_bytes``; hashes may treat A-Z as a-z."""
     inside = word_bytes[texts.data]
     size = len(inside)
     before, after = np.zeros(size + 1, bool), np.zeros(size + 1, bool)
@@ -127,5 +130,5 @@ def split_words(texts: TextSlice, word_bytes: np.ndarray) -> Words:
     after[texts.offsets[1:] - 1] = False
     start = np.flatnonzero(inside & ~before[:size])
     end = np.flatnonzero(inside & ~after[:size]) + 1
-    hashes = span_hashes(BYTE_VALUES[LOWER[texts.data]], start, end)
+    hashes = span_hashes(BYTE_VALUES[LOWER[texts.data] if ignore_case else texts.data], start, end)
     return Words(start, end, hashes, np.searchsorted(start, texts.offsets))
