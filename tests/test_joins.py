@@ -1,10 +1,11 @@
-"""Lookup joins: the broadcast path and the skew-split shuffled path give the same rows."""
+"""Lookup joins: broadcast and shuffled give the same rows, a frequent word included."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from wordbond.operators.joins import lookup_join
+from wordbond.sources.tables import save_and_reload
 
 
 def _pairs(spark):
@@ -32,19 +33,19 @@ def _rows(df):
     return sorted(tuple(r) for r in df.select("lang", "decade", "w1", "w2", "c12", "c1").collect())
 
 
-def test_skew_split_matches_broadcast(spark):
-    pairs, words = _pairs(spark), _words(spark)
+def test_shuffled_join_matches_broadcast_and_reads_once(spark, scratch_dir):
+    pairs = save_and_reload(_pairs(spark), f"{scratch_dir}/pairs")
+    words = save_and_reload(_words(spark), f"{scratch_dir}/words")
     keys = ["lang", "decade", "w1"]
     broadcast = _rows(lookup_join(pairs, words, keys))
-    split = _rows(lookup_join(pairs, words, keys, broadcast_rows=-1, hot_rows=100, max_hot_keys=3))
-    plain = _rows(pairs.join(words, keys, "inner"))
-    assert broadcast == plain
-    assert split == plain
-    assert sum(1 for r in split if r[2] == "The") == 5000
-
-
-def test_hot_key_limit_keeps_every_row(spark):
-    pairs, words = _pairs(spark), _words(spark)
-    keys = ["lang", "decade", "w1"]
-    split = _rows(lookup_join(pairs, words, keys, broadcast_rows=-1, hot_rows=1, max_hot_keys=2))
-    assert split == _rows(pairs.join(words, keys, "inner"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = lookup_join(pairs, words, keys)
+        shuffled = _rows(joined)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert shuffled == broadcast
+    assert sum(1 for r in shuffled if r[2] == "The") == 5000
+    assert plan.count("FileScan") == 2 and "Broadcast" not in plan

@@ -36,7 +36,7 @@ NEG_INF = float("-inf")
 def consistent_counts(c1: Column, c2: Column, c12: Column, n: Column) -> Column:
     """True when the four counts can describe one corpus (the score is defined)."""
     return F.coalesce(
-        (c12 >= 0) & (c12 <= F.least(c1, c2)) & (c1 > 0) & (c1 < n) & (c1 + c2 - c12 <= n),
+        (c12 >= 0) & (c12 <= F.least(c1, c2)) & (c1 > 0) & (c1 < n) & (c2 - c12 <= n - c1),
         F.lit(False),
     )
 

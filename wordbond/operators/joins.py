@@ -1,16 +1,9 @@
 """Many-to-one lookups that attach word counts and decade totals to pairs.
 
-Each lookup side has one row per key.  The pair side is skewed: a frequent first word (``The``)
-can own a large share of all pairs of a decade.  :func:`lookup_join` therefore
-
-1. counts the lookup side and broadcasts it when it has at most ``broadcast_rows`` rows, so the
-   pairs are never shuffled; otherwise
-2. finds the hot keys of the pair side (at least ``hot_rows`` pairs), joins those pairs against a
-   broadcast of just their lookup rows, and sends only the remaining pairs through a shuffled
-   sort-merge join.  The hot-key set is bounded by ``max_hot_keys``; keys beyond it still take the
-   exact shuffled path, so no row is lost.
-
-All joins are inner: a pair whose word has no count is dropped, and no join adds rows.
+Each lookup side has one row per key, while a frequent first word (``The``) can own a large share of
+a decade's pairs.  All lookups are plain inner joins, each reading both sides once: Spark broadcasts a lookup
+side whose size allows it, and adaptive execution splits the partition of a frequent word otherwise.  A pair whose
+word has no count is dropped, and no join adds rows.
 """
 
 from __future__ import annotations
@@ -20,72 +13,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup sides up to this many rows are broadcast (a word-count row is about 40 bytes).
-BROADCAST_ROWS = 2_000_000
-# A key with at least this many pair rows takes the broadcast path when the lookup is large.
-HOT_ROWS = 100_000
-# At most this many hot keys are split off; the broadcast of their lookup rows stays small.
-MAX_HOT_KEYS = 10_000
-
 
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    broadcast_rows: int = BROADCAST_ROWS,
-    hot_rows: int = HOT_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    lookup_rows: int | None = None,
-) -> DataFrame:
-    """Inner-join ``facts`` to a lookup relation that has one row per ``keys``.
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join ``facts`` to a lookup relation that has one row per ``keys``."""
+    return facts.join(lookup, list(keys), "inner")
 
-    The lookup side is counted (an action; pass ``lookup_rows`` when it is already known) to
-    decide between a broadcast and a skew-split shuffled join; ``broadcast_rows=-1`` never
-    broadcasts.
-    """
-    keys = list(keys)
-    if lookup_rows is None and broadcast_rows >= 0:
-        lookup_rows = lookup.count()
-    if broadcast_rows >= 0 and lookup_rows <= broadcast_rows:
-        return facts.join(F.broadcast(lookup), keys, "inner")
-    hot = (
-        facts.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= hot_rows)
-        .orderBy(F.col("_rows").desc())
-        .limit(max_hot_keys)
-        .select(*keys)
-    )
-    hot_lookup = lookup.join(F.broadcast(hot), keys, "left_semi")
-    hot_part = facts.join(F.broadcast(hot_lookup), keys, "inner")
-    cold_part = facts.join(F.broadcast(hot), keys, "left_anti").join(lookup, keys, "inner")
-    return hot_part.unionByName(cold_part)
 
-
-def attach_first_count(bigrams: DataFrame, unigrams: DataFrame, **tuning: int) -> DataFrame:
+def attach_first_count(bigrams: DataFrame, unigrams: DataFrame) -> DataFrame:
     """Add ``c1``, the count of ``w1`` in the same language and decade."""
     first = unigrams.select("lang", "decade", F.col("word").alias("w1"), F.col("cnt").alias("c1"))
-    return lookup_join(bigrams, first, ["lang", "decade", "w1"], **tuning)
+    return lookup_join(bigrams, first, ["lang", "decade", "w1"])
 
 
-def attach_second_count(pairs: DataFrame, unigrams: DataFrame, **tuning: int) -> DataFrame:
+def attach_second_count(pairs: DataFrame, unigrams: DataFrame) -> DataFrame:
     """Add ``c2``, the count of ``w2`` in the same language and decade."""
     second = unigrams.select("lang", "decade", F.col("word").alias("w2"), F.col("cnt").alias("c2"))
-    return lookup_join(pairs, second, ["lang", "decade", "w2"], **tuning)
+    return lookup_join(pairs, second, ["lang", "decade", "w2"])
 
 
-def attach_total(pairs: DataFrame, totals: DataFrame, **tuning: int) -> DataFrame:
+def attach_total(pairs: DataFrame, totals: DataFrame) -> DataFrame:
     """Add ``n``, the corpus size of the pair's language and decade."""
-    return lookup_join(pairs, totals.select("lang", "decade", "n"), ["lang", "decade"], **tuning)
-
+    return lookup_join(pairs, totals.select("lang", "decade", "n"), ["lang", "decade"])
 
-def assemble_pair_stats(bigrams: DataFrame, unigrams: DataFrame, totals: DataFrame, **tuning: int) -> DataFrame:
-    """The four counts the score needs, per pair and decade: ``c1, c2, c12, n``.
 
-    The word table is counted once for both word lookups.
-    """
-    words = unigrams.count()
-    with_c1 = attach_first_count(bigrams, unigrams, lookup_rows=words, **tuning)
-    with_c2 = attach_second_count(with_c1, unigrams, lookup_rows=words, **tuning)
-    stats = attach_total(with_c2, totals, **tuning)
+def assemble_pair_stats(bigrams: DataFrame, unigrams: DataFrame, totals: DataFrame) -> DataFrame:
+    """The four counts the score needs, per pair and decade: ``c1, c2, c12, n``."""
+    with_c1 = attach_first_count(bigrams, unigrams)
+    with_c2 = attach_second_count(with_c1, unigrams)
+    stats = attach_total(with_c2, totals)
     return stats.select("lang", "decade", "w1", "w2", "c1", "c2", "c12", "n")

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordbond.operators.counts import decade_totals, unigram_counts
+from wordbond.session import work_dir
+from wordbond.sources.tables import save_and_reload
 
 STAR = "*"
 
@@ -41,6 +43,8 @@ def carry_forward(rows: DataFrame, group: Sequence[str], order: Sequence[str], i
     group, order = list(group), list(order)
     marked = rows.withColumns({"_is_marker": is_marker, "_marker_value": F.when(is_marker, value)})
     ranged = marked.repartitionByRange(*group, *order).withColumn("_part", F.spark_partition_id())
+    # Saved once: planned anew for each use, the ranges could be cut or numbered differently.
+    ranged = save_and_reload(ranged, f"{work_dir(rows.sparkSession, 'carry_forward')}/ranged")
     local_w = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.last("_marker_value", ignorenulls=True).over(local_w))
     ends = (

@@ -24,10 +24,6 @@ from pyspark.sql import functions as F
 
 from wordbond.sources.corpus import LANGUAGE_ALIASES, corpus_language
 
-# A stop list kept in a table is broadcast when it has at most this many distinct words;
-# a larger list is applied with shuffled anti-joins instead.
-MAX_BROADCAST_STOP_WORDS = 1_000_000
-
 
 @lru_cache(maxsize=None)
 def preset(lang: str) -> tuple[str, ...]:
@@ -68,14 +64,13 @@ def _anti(records: DataFrame, stops: DataFrame, keys: list[str], broadcast: bool
 def drop_stop_words(records: DataFrame, words: Collection[str] | DataFrame) -> DataFrame:
     """Drop records whose ``w1`` or ``w2`` is a stop word.
 
-    ``words`` is a collection of words or a DataFrame whose first column holds the words.  A
-    DataFrame list is counted first and broadcast when it has at most
-    :data:`MAX_BROADCAST_STOP_WORDS` distinct words.
+    ``words`` is a collection of words or a DataFrame whose first column holds the words, which
+    Spark broadcasts or shuffles depending on its size.
     """
     spark = records.sparkSession
     if isinstance(words, DataFrame):
         listed = words.select(F.col(words.columns[0]).alias("word")).where(F.col("word").isNotNull()).distinct()
-        return _anti(records, listed, ["word"], listed.count() <= MAX_BROADCAST_STOP_WORDS)
+        return _anti(records, listed, ["word"], False)
     if not words:
         return records
     return _anti(records, word_table(spark, words), ["word"], True)

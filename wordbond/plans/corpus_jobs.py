@@ -119,6 +119,8 @@ def late_records(spark: SparkSession, tables_dir: str, allowance_seconds: int =
     """
     one_each = lines(spark, tables_dir).select("line_id", "lang", "landed_at").distinct()
     ranged = one_each.repartitionByRange("line_id").withColumn("_part", F.spark_partition_id())
+    # Saved once: planned anew for each use, the ranges could be cut or numbered differently.
+    ranged = save_and_reload(ranged, f"{work_dir(spark, 'late_records')}/ranged")
     local = Window.partitionBy("_part").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.withColumn("_local_ahead", F.max("landed_at").over(local))
     part_max = ranged.groupBy("_part").agg(F.max("landed_at").alias("_pmax"))

@@ -25,6 +25,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wordbond import schemas
 from wordbond.operators.counts import KEY, count_ngrams, dedupe_records
@@ -33,6 +34,8 @@ from wordbond.sources import corpus, fs
 from wordbond.sources.tables import literal_rows
 
 PARTITION = ["lang", "decade"]
+# Fixed, so that a store whose merges so far counted nothing can be read too.
+STORED_COUNTS = StructType([*schemas.COUNTS.fields, StructField("version", IntegerType())])
 
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
@@ -55,7 +58,7 @@ def current_counts(spark: SparkSession, store: str) -> DataFrame:
         return literal_rows(spark, schemas.COUNTS, [])
     touched = _committed(spark.read.parquet(f"{store}/touched"), versions)
     owner = touched.groupBy(*PARTITION).agg(F.max("version").alias("version"))
-    counts = spark.read.parquet(f"{store}/counts").withColumn("decade", F.col("decade").cast("int"))
+    counts = spark.read.schema(STORED_COUNTS).parquet(f"{store}/counts")
     # One row per language and decade: small, and it prunes the scan to the owning folders.
     current = counts.join(F.broadcast(owner), ["version", *PARTITION], "left_semi")
     return current.select(*schemas.COUNTS.fieldNames())

@@ -52,8 +52,12 @@ def _fail_on_separator(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def first_count_lines(counts_rows: DataFrame) -> DataFrame:
-    """pairs_c1 lines ``(run_id, value)`` from saved counts; fails on '*' or ', ' inside a word."""
+    """pairs_c1 lines ``(run_id, value)`` from saved counts; fails on ', ' inside a word.
+
+    A saved row ``*`` is a total, so the word ``*`` never has a count and pairs with it are dropped.
+    """
     pairs, words, totals = first_count_rows(counts_rows)
+    pairs = pairs.where("w1 <> '*' and w2 <> '*'")
     pairs = _fail_on_separator(pairs, "w1", "w2")
     words = _fail_on_separator(words, "word")
     return pairs_c1_lines(pairs.select("run_id", "decade", "w1", "w2", "c1", "c12"), words, totals)

@@ -104,7 +104,7 @@ def restart_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         result.write.mode("errorifexists").partitionBy("run_id").parquet(f"{out}/report")
     except Exception as exc:
-        _log_remaining(spark, points, log_path, "failed", f"{type(exc).__name__}: {exc}"[:4000])
+        _log_remaining(spark, points, log_path, "failed", f"{type(exc).__name__}: {exc}")
         raise
     _log_remaining(spark, points, log_path, "succeeded")
     return spark.read.schema(result.schema).parquet(f"{out}/report").select(*resume.RESUME_COLUMNS)

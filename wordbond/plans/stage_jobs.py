@@ -61,7 +61,7 @@ def run_logged_steps(spark: SparkSession, tables_dir: str, run_ids: DataFrame, l
         try:
             action()
         except Exception as exc:
-            log_steps(runs, log_path, step, "failed", f"{type(exc).__name__}: {exc}"[:4000])
+            log_steps(runs, log_path, step, "failed", f"{type(exc).__name__}: {exc}")
             raise
         log_steps(runs, log_path, step, "succeeded")
 

@@ -97,7 +97,7 @@ class StepLogger:
         try:
             result = action()
         except Exception as exc:
-            self.log(step, "failed", f"{type(exc).__name__}: {exc}"[:4000])
+            self.log(step, "failed", f"{type(exc).__name__}: {exc}")
             raise
         self.log(step, "succeeded")
         return result

@@ -73,7 +73,7 @@ INCONSISTENCY_CHECKS = (
     ("c12>c2", "c12 > c2"),
     ("c1>=n", "c1 >= n"),
     ("c1=0", "c1 = 0"),
-    ("union>n", "c1 + c2 - c12 > n"),
+    ("union>n", "c2 - c12 > n - c1"),
 )
 
 

@@ -160,7 +160,7 @@ def served_collocations(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def _landing_rows(batch: DataFrame) -> DataFrame:
     # Truncating the wall-clock time to the hour is a tumbling one-hour window with no zone shift.
-    hour = F.date_trunc("hour", F.col("landed_at"))
+    hour = F.date_trunc("hour", F.col("landed_at")).cast("timestamp_ntz")
     bad = F.col("reason").isNotNull()
     return batch.groupBy("lang", hour.alias("window_start")).agg(
         F.count(F.lit(1)).alias("records"),
