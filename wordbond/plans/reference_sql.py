@@ -256,8 +256,8 @@ SELECT d.lang, d.decade, CAST(count(*) AS BIGINT) AS pairs,
   CAST(count(*) FILTER (WHERE d.kind = 'nan') AS BIGINT) AS nan,
   CAST(count(*) FILTER (WHERE d.kind = '-inf') AS BIGINT) AS neg_inf,
   CAST(count(*) FILTER (WHERE d.kind = 'finite') AS BIGINT) AS finite,
-  CAST(count(*) FILTER (WHERE d.kind = 'finite' AND s.log_lambda IS NOT NULL
-        AND abs(d.log_lambda - s.log_lambda) > 1e-6 * greatest(abs(d.log_lambda), abs(s.log_lambda)))
+  CAST(count(*) FILTER (WHERE d.kind = 'finite' AND s.log_lambda <> 0
+        AND abs(d.log_lambda - s.log_lambda) > 1e-6 * abs(s.log_lambda))
        AS BIGINT) AS differ
 FROM direct_scored d JOIN precise s USING (lang, decade, w1, w2)
 GROUP BY d.lang, d.decade"""

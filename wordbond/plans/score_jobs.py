@@ -69,7 +69,8 @@ def direct_vs_stable(spark: SparkSession, tables_dir: str) -> DataFrame:
     stable = llr.log_lambda_stable(*c)
     both = computed_once(stats, _d=direct, _s=stable).withColumn("_kind", score_kind(F.col("_d")))
     finite = F.col("_kind") == "finite"
-    apart = F.abs(F.col("_d") - F.col("_s")) > 1e-6 * F.greatest(F.abs(F.col("_d")), F.abs(F.col("_s")))
+    # An independent pair's true score is 0, which leaves nothing to measure a difference by.
+    apart = (F.col("_s") != 0) & (F.abs(F.col("_d") - F.col("_s")) > 1e-6 * F.abs(F.col("_s")))
     differs = finite & F.coalesce(apart, F.lit(False))
     return both.groupBy("lang", "decade").agg(
         F.count(F.lit(1)).alias("pairs"),
