@@ -31,7 +31,7 @@ from wordbond.sources.tables import save_and_reload
 
 CHUNK_CHARS = 1 << 16
 CACHED_SEGMENTS = 500_000
-BLANKS = "\t-\r \x85\xa0  -     　"  # characters with the White_Space property
+BLANKS = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # characters with the White_Space property
 SEGMENTS = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
 BOUNDARY = re.compile(f"(?<=[^{BLANKS}])(?=[{BLANKS}])")
 # How byte-level vocabularies split a text into pieces before merging.
