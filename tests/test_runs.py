@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from wordbond import schemas
 from wordbond.plans import collocations as coll
+from wordbond.plans import run_jobs
 from wordbond.plans.run_jobs import launch
+from wordbond.plans.stage_jobs import convert_lines
 from wordbond.sources.corpus import UnknownLanguageError
+from wordbond.sources.versions import current_folder
 
 
 def _log(spark, out):
@@ -40,3 +43,49 @@ def test_failed_step_stops_the_run(spark, scratch_dir):
 def test_unknown_language_fails_before_any_step(spark, scratch_dir):
     with pytest.raises(UnknownLanguageError):
         launch(corpus_lines(spark, F1_LINES), "fr", f"{scratch_dir}/run")
+
+
+def test_second_launch_continues_after_the_last_succeeded_step(spark, scratch_dir, monkeypatch):
+    out = f"{scratch_dir}/run"
+    attach_total = run_jobs.attach_total
+
+    def failing(pairs, totals):
+        # A made-up row that fails while the other tasks of the step write their part.
+        bad = spark.range(1).select(*(
+            (F.raise_error(F.lit("lost disk")) if c == "w1" else F.lit(None)).cast(t).alias(c)
+            for c, t in attach_total(pairs, totals).dtypes))
+        return attach_total(pairs, totals).unionByName(bad)
+
+    lines = corpus_lines(spark, F1_LINES)
+    monkeypatch.setattr(run_jobs, "attach_total", failing)
+    with pytest.raises(Exception, match="lost disk"):
+        launch(lines, "eng", out)
+    monkeypatch.setattr(run_jobs, "attach_total", attach_total)
+    more = lines.unionByName(corpus_lines(spark, ["red\t1990\t1000"], start_id=100))
+    report = launch(more, "eng", out)
+    expected = coll.run_collocations(lines, "eng", f"{scratch_dir}/whole").report
+    assert sorted(report.collect()) == sorted(expected.collect())
+    log = _log(spark, out)
+    assert log == [
+        ("count", "started"), ("count", "succeeded"), ("first_count", "started"), ("first_count", "succeeded"),
+        ("second_count", "started"), ("second_count", "failed"), ("second_count", "started"),
+        ("second_count", "succeeded"), ("score", "started"), ("score", "succeeded"),
+    ]
+    assert sorted(launch(more, "eng", out).collect()) == sorted(expected.collect())
+    assert _log(spark, out) == log
+    with pytest.raises(ValueError, match="holds a run"):
+        launch(more, "heb", out)
+
+
+def test_replaced_output_changes_only_when_complete(spark, scratch_dir):
+    path = f"{scratch_dir}/corpus"
+    first = convert_lines(corpus_lines(spark, ["red\t1990\t1", "red\t1990"]), path)
+    assert [r.occurrences for r in first.collect()] == [1]
+    broken = corpus_lines(spark, ["red\t1990\t5"]).withColumn("value", F.raise_error(F.lit("lost disk")).cast("string"))
+    with pytest.raises(Exception, match="lost disk"):
+        convert_lines(broken, path)
+    kept = spark.read.parquet(f"{current_folder(spark, path)}/records")
+    assert [r.occurrences for r in kept.collect()] == [1]
+    second = convert_lines(corpus_lines(spark, ["red\t1990\t7"]), path)
+    assert [r.occurrences for r in second.collect()] == [7]
+    assert spark.read.parquet(f"{current_folder(spark, path)}/records").first().occurrences == 7

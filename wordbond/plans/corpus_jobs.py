@@ -17,6 +17,7 @@ from wordbond.operators.stopwords import drop_preset_stop_words, drop_stop_words
 from wordbond.session import work_dir
 from wordbond.sources import corpus
 from wordbond.sources.tables import save_and_reload
+from wordbond.sources.versions import replace_table
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,36 +29,44 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus.load_ngram_records(lines(spark, tables_dir))
 
 
-def kept_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid records after their language's preset stop filter, one per ``line_id``."""
-    parsed = corpus.valid_records(corpus.parse_ngram_lines(lines(spark, tables_dir)))
+def kept_records(spark: SparkSession, tables_dir: str, lang: str | None = None) -> DataFrame:
+    """Valid records after their language's preset stop filter, one per ``line_id``; of one language if named."""
+    raw = lines(spark, tables_dir)
+    raw = raw if lang is None else corpus.select_corpus(raw, lang)
+    parsed = corpus.valid_records(corpus.parse_ngram_lines(raw))
     return C.dedupe_records(drop_preset_stop_words(parsed))
 
 
-def counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """N-gram counts of both languages (lazy)."""
-    return C.count_ngrams(kept_records(spark, tables_dir))
+def counts(spark: SparkSession, tables_dir: str, lang: str | None = None) -> DataFrame:
+    """N-gram counts of both languages or one (lazy)."""
+    return C.count_ngrams(kept_records(spark, tables_dir, lang))
 
 
-def saved_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def saved_counts(spark: SparkSession, tables_dir: str, lang: str | None = None) -> DataFrame:
     """N-gram counts saved once under the checkpoint folder and read back.
 
     The word counts, pair counts and decade totals all read this copy, so the corpus is scanned
     and shuffled once however many branches follow.
     """
-    return save_and_reload(counts(spark, tables_dir), f"{work_dir(spark, 'counts')}/counts")
+    return save_and_reload(counts(spark, tables_dir, lang), f"{work_dir(spark, 'counts')}/counts")
 
 
 # ---- loading and quarantine -------------------------------------------------------------------
 
 def load_ngram_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed n-gram records with year, decade and count; malformed lines left out."""
-    return records(spark, tables_dir)
+    """Typed n-gram records with year, decade and count; malformed lines left out.
+
+    Their number is reported with the query's observed metrics, as ``malformed`` of ``ngram_lines``.
+    """
+    parsed = corpus.parse_ngram_lines(lines(spark, tables_dir))
+    observed = parsed.observe("ngram_lines", F.count_if(F.col("reason").isNotNull()).alias("malformed"))
+    return corpus.valid_records(observed).select(*corpus.RECORD_COLUMNS).distinct()
 
 
 def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Corpus lines that are not valid records, each with the first failing check."""
-    return corpus.malformed_lines(lines(spark, tables_dir))
+    """Corpus lines that are not valid records, each with the first failing check, saved as a quarantine table."""
+    bad = corpus.malformed_lines(lines(spark, tables_dir))
+    return save_and_reload(bad, f"{work_dir(spark, 'malformed_lines')}/quarantine")
 
 
 def select_corpus(spark: SparkSession, tables_dir: str, lang: str = "heb") -> DataFrame:
@@ -73,7 +82,9 @@ def union_corpora(spark: SparkSession, tables_dir: str, lang: str = "eng") -> Da
 
 def decade_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records and occurrences per language, decade and year."""
-    return C.decade_buckets(records(spark, tables_dir)).select("lang", "decade", "year", "records", "occurrences")
+    parsed = corpus.valid_records(corpus.parse_ngram_lines(lines(spark, tables_dir)))
+    one_each = parsed.select("line_id", "lang", "decade", "year", "occurrences").distinct()
+    return C.decade_buckets(one_each).select("lang", "decade", "year", "records", "occurrences")
 
 
 def replayed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,8 +179,8 @@ def reserved_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- counts -----------------------------------------------------------------------------------
 
 def ngram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Occurrences of every kept n-gram per language and decade."""
-    return counts(spark, tables_dir)
+    """Occurrences of every kept n-gram per language and decade, saved once."""
+    return saved_counts(spark, tables_dir)
 
 
 def unigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,20 +218,24 @@ def pair_stats_from(saved: DataFrame) -> DataFrame:
     return assemble_pair_stats(C.bigram_counts(saved), unigrams, C.decade_totals(unigrams))
 
 
-def pair_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pair_stats(spark: SparkSession, tables_dir: str, lang: str | None = None) -> DataFrame:
     """Per pair and decade the four counts the score needs."""
-    return pair_stats_from(saved_counts(spark, tables_dir))
+    return pair_stats_from(saved_counts(spark, tables_dir, lang))
+
+
+def count_stage_rows(spark: SparkSession, tables_dir: str, lang: str) -> DataFrame:
+    """N-gram rows of one language and one total row per decade."""
+    saved = saved_counts(spark, tables_dir, lang)
+    return C.count_stage_rows(saved, C.decade_totals(C.unigram_counts(saved)))
 
 
-def count_stage(spark: SparkSession, tables_dir: str, lang: str = "eng") -> DataFrame:
-    """The counting stage of one language: n-gram rows and one total row per decade.
+def count_stage(spark: SparkSession, tables_dir: str, lang: str = "eng", out_path: str | None = None) -> DataFrame:
+    """The counting stage of one language, saved as a decade-partitioned table and read back.
 
-    Saved as a decade-partitioned table under the checkpoint folder, then read back.
+    Counting again into the same ``out_path`` replaces the earlier result once the new one is complete.
     """
-    folder = corpus.corpus_language(lang)
-    saved = saved_counts(spark, tables_dir).where(F.col("lang") == folder)
-    rows = C.count_stage_rows(saved, C.decade_totals(C.unigram_counts(saved)))
-    return save_and_reload(rows, f"{work_dir(spark, 'count_stage')}/counts", partition_by=["decade"])
+    path = out_path or f"{work_dir(spark, 'count_stage')}/counts"
+    return replace_table(count_stage_rows(spark, tables_dir, lang), path, ["decade"])
 
 
 def decade_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,10 +255,10 @@ def top_words_per_decade(spark: SparkSession, tables_dir: str, k: int = 20) -> D
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct kept words and pairs per language and decade.
 
-    Built from the deduplicated kept records, without first materialising the exact counts: the
-    sketches merge map-side, so each task ships one small sketch per (lang, decade).
+    The sketches merge map-side, so each task ships one small sketch per (lang, decade).
     """
-    kept = kept_records(spark, tables_dir)
+    # Copies of a line cannot change a distinct count, so they need no merging here.
+    kept = drop_preset_stop_words(corpus.valid_records(corpus.parse_ngram_lines(lines(spark, tables_dir))))
     pair_key = F.when(F.col("w2").isNotNull(), F.concat_ws("\u0000", "w1", "w2"))
     word_key = F.when(F.col("w2").isNull(), F.col("w1"))
     return kept.groupBy("lang", "decade").agg(

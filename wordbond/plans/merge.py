@@ -1,7 +1,8 @@
 """Adding newly landed corpus lines to stored n-gram counts.
 
-A count store holds numbered versions in four tables under one folder:
+A count store holds numbered versions in five tables under one folder:
 
+* ``delta/version=N``: the counts that merge ``N`` added;
 * ``counts/version=N/lang=L/decade=D``: the full counts of every (lang, decade) partition that
   merge ``N`` touched;
 * ``touched/version=N``: those (lang, decade) pairs;
@@ -30,23 +31,15 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from wordbond import schemas
 from wordbond.operators.counts import KEY, count_ngrams, dedupe_records
 from wordbond.operators.stopwords import drop_preset_stop_words, drop_stop_words
-from wordbond.sources import corpus, fs
-from wordbond.sources.tables import literal_rows
+from wordbond.sources import corpus
+from wordbond.sources.tables import literal_rows, save_and_reload
+from wordbond.sources.versions import commit_version, committed_versions, version_numbers
 
 PARTITION = ["lang", "decade"]
 # Fixed, so that a store whose merges so far counted nothing can be read too.
 STORED_COUNTS = StructType([*schemas.COUNTS.fields, StructField("version", IntegerType())])
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    names = fs.child_names(spark, folder)
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and n.split("=", 1)[1].isdigit())
-
-
-def committed_versions(spark: SparkSession, store: str) -> list[int]:
-    return _versions(spark, f"{store}/commits")
-
-
 def _committed(df: DataFrame, versions: list[int]) -> DataFrame:
     return df.where(F.col("version").isin(versions))
 
@@ -78,15 +71,16 @@ def merge_lines(store: str, batch_lines: DataFrame, stop_words: Collection[str]
     ``stop_words=None`` applies each record's language preset.
     """
     spark = batch_lines.sparkSession
-    used = set(_versions(spark, f"{store}/counts")) | set(_versions(spark, f"{store}/touched"))
-    version = max(used | set(committed_versions(spark, store)) | {0}) + 1
+    used = [n for table in ("delta", "counts", "touched", "commits") for n in version_numbers(spark, f"{store}/{table}")]
+    version = max([0, *used]) + 1
     applied = applied_ids(spark, store)
     parsed = corpus.valid_records(corpus.parse_ngram_lines(batch_lines))
     kept = drop_preset_stop_words(parsed) if stop_words is None else drop_stop_words(parsed, stop_words)
     fresh = dedupe_records(kept).join(applied, "line_id", "left_anti")
     # Malformed and stop-listed lines are applied too, so a redelivery never reprocesses them.
     batch_ids = batch_lines.select("line_id").distinct().join(applied, "line_id", "left_anti")
-    delta = count_ngrams(fresh)
+    # Saved once: the touched decades and the merged counts both read it.
+    delta = save_and_reload(count_ngrams(fresh), f"{store}/delta/version={version}")
     touched = delta.select(*PARTITION).distinct()
     stored = current_counts(spark, store).join(F.broadcast(touched), PARTITION, "left_semi")
     # A union and a grouped sum, not a join: one-word keys have a NULL w2, which an equi-join
@@ -103,7 +97,5 @@ def merge_lines(store: str, batch_lines: DataFrame, stop_words: Collection[str]
     )
     touched.write.mode("errorifexists").parquet(f"{store}/touched/version={version}")
     batch_ids.write.mode("errorifexists").parquet(f"{store}/applied/version={version}")
-    spark.range(1).select(F.lit(version).alias("version")).write.mode("errorifexists").parquet(
-        f"{store}/commits/version={version}"
-    )
+    commit_version(spark, store, version)
     return current_counts(spark, store)

@@ -7,15 +7,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordbond import schemas
 from wordbond.operators.counts import bigram_counts, decade_totals, unigram_counts
 from wordbond.operators.joins import attach_first_count, attach_second_count, attach_total
+from wordbond.operators.ranking import order_report
 from wordbond.plans import collocations as coll
 from wordbond.plans import resume, steps
 from wordbond.plans.corpus_jobs import lines
 from wordbond.plans.stage_jobs import saved_stages
 from wordbond.session import work_dir
-from wordbond.sources import corpus, stages
+from wordbond.sources import corpus, fs, stages
 from wordbond.sources.tables import save_and_reload
+from wordbond.sources.versions import current_folder, replace_table
 
 
 def step_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,45 +113,65 @@ def restart_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(result.schema).parquet(f"{out}/report").select(*resume.RESUME_COLUMNS)
 
 
+# What each step of a launched run saves.
+RUN_SCHEMAS = {
+    "counts": schemas.COUNTS,
+    "totals": "lang string, decade int, n bigint",
+    "pairs_c1": "lang string, decade int, w1 string, w2 string, c12 bigint, c1 bigint",
+    "pair_stats": schemas.PAIR_STATS,
+    "report": "decade int, rank int, w1 string, w2 string, phrase string, c1 bigint, c2 bigint, c12 bigint,"
+              " n bigint, log_lambda double, g2 double",
+}
+
+
 def launch(lines_df: DataFrame, lang: str, out_dir: str, settings: coll.Settings = coll.Settings(),
            run_id: int | None = None) -> DataFrame:
     """Run counting, both count attachments and scoring in order, logging every step.
 
-    Each step writes its output folder under ``out_dir`` (``counts``, ``pairs_c1``, ``pair_stats``,
+    Each step writes its output under ``out_dir`` (``counts`` and ``totals``, ``pairs_c1``, ``pair_stats``,
     ``report``) and logs ``started`` then ``succeeded`` or ``failed`` to ``out_dir/step_log``.
     The first failure stops the run and is raised.  An unknown language fails before any step.
+
+    Launching again into the same ``out_dir`` continues after the last succeeded step: the steps before it are neither
+    repeated nor logged again, and whatever a failed attempt left behind is ignored.
     """
     folder = corpus.corpus_language(lang)
     spark = lines_df.sparkSession
+    log_path = f"{out_dir}/step_log"
+    todo = list(steps.STEPS)
+    if fs.exists(spark, log_path):
+        point = steps.restart_point(spark.read.schema(schemas.STEP_LOG).parquet(log_path)).first()
+        if point.lang != folder:
+            raise ValueError(f"{out_dir} holds a run for {point.lang!r}, not {folder!r}")
+        run_id = point.run_id
+        todo = REMAINING.get(point.last_done, [])
     run_id = run_id if run_id is not None else uuid.uuid4().int >> 65
-    log = steps.StepLogger(spark, f"{out_dir}/step_log", run_id, folder)
-    state: dict[str, DataFrame] = {}
+    log = steps.StepLogger(spark, log_path, run_id, folder)
+
+    def saved(name: str) -> DataFrame:
+        return spark.read.schema(RUN_SCHEMAS[name]).parquet(current_folder(spark, f"{out_dir}/{name}"))
 
     def count() -> None:
         counts = coll.counts_of(coll.kept_records(lines_df, folder, on_malformed=settings.on_malformed))
-        state["counts"] = save_and_reload(counts, f"{out_dir}/counts")
-        state["totals"] = save_and_reload(decade_totals(unigram_counts(state["counts"])), f"{out_dir}/totals")
+        counts = replace_table(counts, f"{out_dir}/counts")
+        replace_table(decade_totals(unigram_counts(counts)), f"{out_dir}/totals")
 
     def first_count() -> None:
-        unigrams = unigram_counts(state["counts"])
-        state["pairs_c1"] = save_and_reload(
-            attach_first_count(bigram_counts(state["counts"]), unigrams), f"{out_dir}/pairs_c1"
-        )
+        counts = saved("counts")
+        replace_table(attach_first_count(bigram_counts(counts), unigram_counts(counts)), f"{out_dir}/pairs_c1")
 
     def second_count() -> None:
-        unigrams = unigram_counts(state["counts"])
-        stats = attach_total(attach_second_count(state["pairs_c1"], unigrams), state["totals"])
-        stats = stats.select("lang", "decade", "w1", "w2", "c1", "c2", "c12", "n")
-        state["pair_stats"] = save_and_reload(stats, f"{out_dir}/pair_stats")
+        stats = attach_total(attach_second_count(saved("pairs_c1"), unigram_counts(saved("counts"))), saved("totals"))
+        replace_table(stats.select(*schemas.PAIR_STATS.fieldNames()), f"{out_dir}/pair_stats")
 
     def score() -> None:
-        ranked = coll.rank_pairs(state["pair_stats"], settings)
-        state["report"] = save_and_reload(coll.report_rows(ranked), f"{out_dir}/report", partition_by=["decade"])
+        ranked = coll.rank_pairs(saved("pair_stats"), settings)
+        replace_table(order_report(coll.report_rows(ranked)), f"{out_dir}/report", ["decade"])
 
-    for name, action in (("count", count), ("first_count", first_count),
-                         ("second_count", second_count), ("score", score)):
-        log.run(name, action)
-    return state["report"]
+    actions = {"count": count, "first_count": first_count, "second_count": second_count, "score": score}
+    for name in todo:
+        log.run(name, actions[name])
+    return saved("report").select(*schemas.REPORT_COLUMNS)
 
 
 def launch_run(spark: SparkSession, tables_dir: str, lang: str = "eng") -> DataFrame:

@@ -57,7 +57,7 @@ def top_by_log_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ordered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """English top pairs delivered decade by decade, in rank order within each decade."""
-    ranked = top_by_g2(spark, tables_dir).where(F.col("lang") == "eng")
+    ranked = coll.rank_pairs(pair_stats(spark, tables_dir, "eng")).select(*coll.RANKED_COLUMNS)
     return order_report(ranked, ["decade"])
 
 

@@ -11,13 +11,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordbond.operators import counts as C
 from wordbond.plans import resume
-from wordbond.plans.corpus_jobs import lines, saved_counts
+from wordbond.plans.corpus_jobs import count_stage_rows, lines
 from wordbond.session import work_dir
 from wordbond.sources import corpus, stages
-from wordbond.sources.tables import save_and_reload
+from wordbond.sources.tables import load_table, save_and_reload, save_table
 from wordbond.sources.text_layouts import counts_lines, pair_stats_lines, write_lines
+from wordbond.sources.versions import replace_table, write_version
 
 
 def saved_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,33 +178,37 @@ def resume_from_pair_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- stage writers --------------------------------------------------------------------------------
 
-def _count_stage_rows(spark: SparkSession, tables_dir: str, lang: str) -> DataFrame:
-    saved = saved_counts(spark, tables_dir).where(F.col("lang") == corpus.corpus_language(lang))
-    return C.count_stage_rows(saved, C.decade_totals(C.unigram_counts(saved)))
-
-
 def write_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hebrew counts and totals written in the counts text layout and read back as lines."""
     path = f"{work_dir(spark, 'write_stage')}/counts"
-    write_lines(counts_lines(_count_stage_rows(spark, tables_dir, "heb")), path)
+    write_lines(counts_lines(count_stage_rows(spark, tables_dir, "heb")), path)
     return spark.read.text(path).select("value")
 
 
-def write_stage_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_stage_parquet(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """English counting results saved as a decade-partitioned table and read back unchanged."""
-    rows = _count_stage_rows(spark, tables_dir, "eng")
-    return save_and_reload(rows, f"{work_dir(spark, 'write_stage_parquet')}/counts", partition_by=["decade"])
+    path = out_path or f"{work_dir(spark, 'write_stage_parquet')}/counts"
+    return replace_table(count_stage_rows(spark, tables_dir, "eng"), path, ["decade"])
 
 
-def convert_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Convert the raw corpus once to typed records partitioned by language and decade.
+def convert_lines(raw: DataFrame, out_path: str) -> DataFrame:
+    """Convert corpus lines to typed records partitioned by language and decade, malformed lines set aside.
 
-    Malformed lines go to a quarantine table beside it.  Both outputs are written with
-    ``overwrite``, so a rerun replaces them as a whole.
+    ``records`` and ``quarantine`` are two folders of one version of ``out_path``, so converting again replaces both
+    at once, and only when both are complete.
     """
-    out = work_dir(spark, "convert_corpus")
-    raw = lines(spark, tables_dir)
-    save_and_reload(corpus.malformed_lines(raw), f"{out}/quarantine", partition_by=["lang"])
-    records = corpus.load_ngram_records(raw)
-    return save_and_reload(records, f"{out}/records", partition_by=["lang", "decade"])
+    spark = raw.sparkSession
+    # Contiguous ranges give every language and decade few files, and split a large decade over several tasks.
+    records = corpus.load_ngram_records(raw).repartitionByRange("lang", "decade", "line_id")
+
+    def write(folder: str) -> None:
+        save_table(corpus.malformed_lines(raw), f"{folder}/quarantine", ["lang"])
+        save_table(records, f"{folder}/records", ["lang", "decade"])
+
+    return load_table(spark, f"{write_version(spark, out_path, write)}/records", records)
+
+
+def convert_corpus(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """The raw corpus as typed records partitioned by language and decade."""
+    return convert_lines(lines(spark, tables_dir), out_path or f"{work_dir(spark, 'convert_corpus')}/corpus")
 
