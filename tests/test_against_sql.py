@@ -11,6 +11,7 @@ from wordbond.plans import corpus_jobs as cj
 from wordbond.plans import reference_sql as R
 from wordbond.plans import run_jobs as rj
 from wordbond.plans import score_jobs as sj
+from wordbond.plans import stage_folders as sf
 from wordbond.plans import stage_jobs as st
 
 CASES = {
@@ -67,6 +68,7 @@ CASES = {
     "write_stage": (st.write_stage, R.WRITE_STAGE_HEBREW_SQL),
     "write_stage_parquet": (st.write_stage_parquet, R.ENGLISH_COUNT_STAGE_SQL),
     "convert_corpus": (st.convert_corpus, R.RECORDS_SQL),
+    "stage_folder_chain": (sf.stage_folder_chain, R.HEBREW_REPORT_LINES_SQL),
     "run_status": (rj.run_status, R.RUN_STATUS_SQL),
     "failed_steps": (rj.failed_steps, R.FAILED_STEPS_SQL),
     "restart_point": (rj.restart_point, R.RESTART_POINT_SQL),

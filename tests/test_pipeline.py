@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wordbond.operators.stopwords import drop_stop_words, preset
 from wordbond.plans import collocations as coll
 from wordbond.sources import corpus
+from wordbond.sources.text_layouts import write_report_text
 
 
 def ranked_rows(spark, values, settings=coll.Settings(), lang="eng", stop_words=None):
@@ -148,3 +149,12 @@ def test_preset_sizes():
     assert len(set(preset("eng"))) == 319
     assert len(set(preset("heb"))) == 150
     assert preset("en") == preset("eng")
+
+
+def test_report_lines_are_written_in_rank_order(spark, scratch_dir):
+    rows = [(decade, rank, f"w{rank} x", -float(rank)) for decade in (1990, 2000) for rank in (3, 1, 2)]
+    report = spark.createDataFrame(rows, "decade int, rank int, phrase string, g2 double").repartition(3)
+    write_report_text(report, f"{scratch_dir}/report")
+    for decade in (1990, 2000):
+        lines = [r.value for r in spark.read.text(f"{scratch_dir}/report/decade={decade}").collect()]
+        assert lines == [f"{decade}\tw1 x : -1.0", f"{decade}\tw2 x : -2.0", f"{decade}\tw3 x : -3.0"]

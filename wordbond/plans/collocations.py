@@ -15,10 +15,11 @@ exchange for the per-decade top-k after its partial limit.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wordbond.operators.counts import (
     bigram_counts,
@@ -31,9 +32,18 @@ from wordbond.operators.joins import assemble_pair_stats
 from wordbond.operators.ranking import order_report, top_by_score
 from wordbond.operators.scoring import drop_undefined_scores, label_pairs, score_pairs
 from wordbond.operators.stopwords import drop_stop_words, preset
-from wordbond.sources.corpus import corpus_language, parse_ngram_lines, select_corpus, valid_records
+from wordbond.sources.corpus import (
+    corpus_language,
+    malformed_lines,
+    parse_ngram_lines,
+    select_corpus,
+    valid_records,
+)
+from wordbond.sources.sequence import convert_language
 from wordbond.sources.tables import save_and_reload
 
+logger = logging.getLogger(__name__)
+
 REPORT_COLUMNS = ["decade", "rank", "w1", "w2", "phrase", "c1", "c2", "c12", "n", "log_lambda", "g2"]
 RANKED_COLUMNS = ["lang", "decade", "w1", "w2", "c1", "c2", "c12", "n", "log_lambda", "g2", "rank", "phrase"]
 
@@ -125,3 +135,12 @@ def run_collocations(lines: DataFrame, lang: str, out_dir: str, settings: Settin
     ranked = rank_pairs(pair_stats, settings)
     report = save_and_reload(order_report(report_rows(ranked)), f"{root}/report", partition_by=["decade"])
     return RunOutputs(root, counts, pair_stats, ranked, report)
+
+
+def collocations_from_sequences(spark: SparkSession, root: str, lang: str, out_dir: str,
+                                settings: Settings = Settings()) -> RunOutputs:
+    """Run the job on a language's sequence files: convert them, set malformed records aside, count and report."""
+    lines = convert_language(spark, root, lang, f"{out_dir}/lines")
+    malformed = save_and_reload(malformed_lines(lines), f"{out_dir}/quarantine")
+    logger.warning("%s: %d malformed records left out", lang, malformed.count())
+    return run_collocations(lines, lang, out_dir, settings)

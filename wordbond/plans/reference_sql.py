@@ -283,6 +283,7 @@ ENGLISH_COLLOCATIONS_SQL = _report("top_g2", "eng")
 ENGLISH_COLLOCATIONS_COMPAT_SQL = _report("top_ll", "eng")
 HEBREW_COLLOCATIONS_SQL = _report("top_g2", "heb")
 HEBREW_COLLOCATIONS_COMPAT_SQL = _report("top_ll", "heb")
+HEBREW_REPORT_LINES_SQL = f"SELECT decade, rank, phrase, log_lambda FROM ({HEBREW_COLLOCATIONS_COMPAT_SQL})"
 ENGLISH_1990_REPORT_SQL = _with(
     "SELECT decade, rank, w1, w2, phrase, c1, c2, c12, n, log_lambda, g2 FROM top_g2"
     " WHERE lang = 'eng' AND decade = 1990"

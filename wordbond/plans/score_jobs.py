@@ -157,7 +157,7 @@ def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, tables_dir, "eng", coll.Settings(), name="write_report")
     path = f"{out.out_dir}/report_text"
     write_report_text(out.report, path, "g2")
-    return read_report_text(spark, path)
+    return read_report_text(spark, path).select("decade", "rank", "value")
 
 
 def replace_decade_report(spark: SparkSession, tables_dir: str, decade: int = 1990,

@@ -16,7 +16,13 @@ from wordbond.plans.corpus_jobs import count_stage_rows, lines
 from wordbond.session import work_dir
 from wordbond.sources import corpus, stages
 from wordbond.sources.tables import load_table, save_and_reload, save_table
-from wordbond.sources.text_layouts import counts_lines, pair_stats_lines, write_lines
+from wordbond.sources.text_layouts import (
+    counts_lines,
+    pair_stats_lines,
+    read_report_text,
+    write_lines,
+    write_report_lines,
+)
 from wordbond.sources.versions import replace_table, write_version
 
 
@@ -27,7 +33,7 @@ def saved_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _read_text(spark: SparkSession, path: str, partitions: tuple[str, ...]) -> DataFrame:
     """Read text folders back; partition folder values keep BIGINT/INT types."""
     types = {"run_id": "bigint", "decade": "int"}
-    df = spark.read.text(path)
+    df = spark.read.option("lineSep", "\n").text(path)
     return df.select(*(F.col(p).cast(types.get(p, "string")).alias(p) for p in partitions), "value")
 
 
@@ -116,15 +122,8 @@ def score_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy scoring step on saved pair statistics: one report folder per run and decade."""
     ranked = resume.score_lines(read_pair_stats(spark, tables_dir).drop("line_id"))
     path = f"{work_dir(spark, 'score_stage')}/report"
-    (
-        ranked.repartition("run_id", "decade")
-        .sortWithinPartitions("run_id", "decade", "rank")
-        .write.mode("errorifexists")
-        .partitionBy("run_id", "decade")
-        .parquet(path)
-    )
-    back = spark.read.schema(ranked.schema).parquet(path)
-    return back.select("run_id", "decade", "rank", "phrase", "log_lambda", "value")
+    write_report_lines(ranked, path, ["run_id", "decade"])
+    return read_report_text(spark, path, ["run_id", "decade"])
 
 
 # ---- resuming stopped runs ----------------------------------------------------------------------
@@ -182,7 +181,7 @@ def write_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hebrew counts and totals written in the counts text layout and read back as lines."""
     path = f"{work_dir(spark, 'write_stage')}/counts"
     write_lines(counts_lines(count_stage_rows(spark, tables_dir, "heb")), path)
-    return spark.read.text(path).select("value")
+    return spark.read.option("lineSep", "\n").text(path).select("value")
 
 
 def write_stage_parquet(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

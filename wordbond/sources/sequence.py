@@ -11,11 +11,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wordbond import schemas
+from wordbond.sources.corpus import corpus_language
 
 KEY_CLASS = "org.apache.hadoop.io.LongWritable"
 VALUE_CLASS = "org.apache.hadoop.io.Text"
 SCHEMA = "line_id bigint, value string"
 
+# Folders of a language's corpus, by the number of words of its n-grams.
+GRAM_FOLDERS = {1: "1gram", 2: "2gram"}
+
 
 def read_sequence_corpus(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``(line_id, value)`` rows of SequenceFiles; every record is kept, copies included."""
@@ -27,3 +34,25 @@ def convert_sequence_corpus(spark: SparkSession, paths: Sequence[str], out_path:
     """Convert SequenceFiles once to a Parquet table and return the Parquet copy."""
     read_sequence_corpus(spark, paths).write.mode("errorifexists").parquet(out_path)
     return spark.read.schema(SCHEMA).parquet(out_path)
+
+
+def convert_language(spark: SparkSession, root: str, lang: str, out_path: str) -> DataFrame:
+    """Convert ``<root>/<lang>/1gram`` and ``2gram`` once to a table of corpus lines that a run can read.
+
+    Keys of sequence files repeat between folders, so every record gets a new ``line_id`` and counts once, repeated
+    texts too.  Saving the table fixes the ids.  The files do not say when a record landed: ``landed_at`` is NULL.
+    """
+    folder = corpus_language(lang)
+    parts = [
+        read_sequence_corpus(spark, [f"{root}/{folder}/{name}"]).select(F.lit(gram).alias("gram"), "value")
+        for gram, name in GRAM_FOLDERS.items()
+    ]
+    lines = parts[0].unionByName(parts[1]).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.lit(folder).alias("lang"),
+        "gram",
+        F.lit(None).cast("timestamp_ntz").alias("landed_at"),
+        "value",
+    )
+    lines.write.mode("errorifexists").parquet(out_path)
+    return spark.read.schema(schemas.NGRAM_LINES).parquet(out_path)

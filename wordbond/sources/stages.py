@@ -21,31 +21,42 @@ def stage_lines(saved: DataFrame, stage: str) -> DataFrame:
     return saved.where(F.col("stage") == stage).distinct()
 
 
-def parsed_counts(saved: DataFrame) -> DataFrame:
-    return parse_counts_lines(stage_lines(saved, "counts"))
-
-
-def read_counts(saved: DataFrame) -> DataFrame:
+def sum_counts(lines: DataFrame) -> DataFrame:
     """Counts per (run_id, kind, decade, w1, w2); partial counts of a key split over lines add up.
 
     ``kind`` is 'total' (``w1``/``w2`` NULL), 'word' (``w2`` NULL) or 'pair'.
     """
-    valid = parsed_counts(saved).where("valid")
+    valid = parse_counts_lines(lines).where("valid")
     return valid.groupBy("run_id", "kind", "decade", "w1", "w2").agg(F.sum("cnt").alias("cnt"))
 
 
-def read_pairs_c1(saved: DataFrame) -> DataFrame:
+def parse_pairs_c1(lines: DataFrame) -> DataFrame:
     """One row per valid pairs_c1 line: pair (``w1, w2, c1, c12``), word (``w2, cnt``) or total (``n``)."""
-    valid = parse_pairs_c1_lines(stage_lines(saved, "pairs_c1")).where("valid")
+    valid = parse_pairs_c1_lines(lines).where("valid")
     return valid.select("line_id", "run_id", "kind", "decade", "w1", "w2", "c1", "c12", "cnt", "n")
 
 
-def read_pair_stats(saved: DataFrame) -> DataFrame:
+def parse_pair_stats(lines: DataFrame) -> DataFrame:
     """One row per valid pair_stats line; inconsistent counts are kept as written."""
-    valid = parse_pair_stats_lines(stage_lines(saved, "pair_stats")).where("valid")
+    valid = parse_pair_stats_lines(lines).where("valid")
     return valid.select("line_id", "run_id", "decade", "w1", "w2", "c1", "c2", "c12", "n")
 
 
+def read_counts(saved: DataFrame) -> DataFrame:
+    """Counts of every run that saved its counting step."""
+    return sum_counts(stage_lines(saved, "counts"))
+
+
+def read_pairs_c1(saved: DataFrame) -> DataFrame:
+    """Pair, word and total lines of every run that saved its first-count step."""
+    return parse_pairs_c1(stage_lines(saved, "pairs_c1"))
+
+
+def read_pair_stats(saved: DataFrame) -> DataFrame:
+    """Pair statistics of every run that saved its second-count step."""
+    return parse_pair_stats(stage_lines(saved, "pair_stats"))
+
+
 def skipped_lines(saved: DataFrame) -> DataFrame:
     """Number of distinct lines per run and stage that do not parse in their layout."""
     return stage_quarantine(saved).groupBy("run_id", "stage").agg(F.count(F.lit(1)).alias("skipped"))

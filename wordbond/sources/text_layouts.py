@@ -17,13 +17,15 @@ Patterns are applied JVM-side with ``regexp_extract``; numbers are checked to fi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordbond.functions.columns import computed_once
 
 # Whole-line patterns of the three stage layouts (Java regex; \z is the very end of the value).
-COUNTS_PATTERN = r"^(.*), (-?\d+)\t(-?\d+)\z"
+COUNTS_PATTERN = r"^([^\n]*), (-?\d+)\t(-?\d+)\z"
 PAIRS_C1_PATTERN = r"^([^ ]+), ([^ ]+), (-?\d+)\t(-?\d+), (-?\d+), (-?\d+)\z"
 PAIR_STATS_PATTERN = r"^([^ ]+), ([^ ]+), (-?\d+)\t(-?\d+), (-?\d+), (-?\d+), (-?\d+)\z"
 
@@ -45,8 +47,9 @@ def _decade(written: Column) -> Column:
 def _fail_on_reserved(value: Column, *words: Column) -> Column:
     bad = F.lit(False)
     for w in words:
-        bad = bad | F.coalesce(w == RESERVED, F.lit(False))
-    return F.when(bad, F.raise_error(F.concat(F.lit("reserved token '*' cannot be written: "), value))).otherwise(value)
+        bad = bad | F.coalesce((w == RESERVED) | w.contains("\n"), F.lit(False))
+    message = F.lit("the reserved token '*' and line breaks cannot be written: ")
+    return F.when(bad, F.raise_error(F.concat(message, value))).otherwise(value)
 
 
 def _written_decade(decade: Column) -> Column:
@@ -105,32 +108,49 @@ def report_value(score: str) -> Column:
 
 
 def write_report_text(report: DataFrame, path: str, score: str = "g2") -> None:
-    """Write report lines, one folder per decade, lines of a decade in rank order.
+    """Write the report of one run as text, one folder per decade, lines of a decade in rank order."""
+    write_report_lines(report.select("decade", "rank", report_value(score).alias("value")), path, ["decade"])
+
+
+def write_report_lines(ranked: DataFrame, path: str, groups: Sequence[str]) -> None:
+    """Write ``value`` lines, one folder per group, lines of a group in the order of ``rank``.
 
-    Each decade is routed to one task and sorted there, so every decade folder holds one file in
-    rank order; the report has at most ``k`` rows per decade.
+    Each group is routed to one task and sorted there, so its folder holds one file in rank order; a report has at
+    most ``k`` rows per group.
     """
-    lines = report.select("decade", "rank", report_value(score).alias("value"))
     (
-        lines.repartition("decade")
-        .sortWithinPartitions("decade", "rank")
-        .select("decade", "value")
+        ranked.repartition(*groups)
+        .sortWithinPartitions(*groups, "rank")
+        .select(*groups, "value")
         .write.mode("errorifexists")
-        .partitionBy("decade")
+        .partitionBy(*groups)
         .text(path)
     )
 
 
-def read_report_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read report folders back as ``decade, rank, value``; rank is the line's position in its file."""
-    raw = spark.read.text(path).select(
-        F.col("decade").cast("int").alias("decade"),
+REPORT_PATTERN = r"^\d+\t([^\n]*) : (\S+)\z"
+
+
+def read_report_text(spark: SparkSession, path: str, groups: Sequence[str] = ("decade",)) -> DataFrame:
+    """Read report folders back as the groups, ``rank``, ``phrase``, ``log_lambda`` and ``value``.
+
+    ``rank`` is the line's position in its folder; ``log_lambda`` is the score as written.
+    """
+    keys = [F.col(g).cast("bigint" if g == "run_id" else "int").alias(g) for g in groups]
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        *keys,
         "value",
         F.input_file_name().alias("_file"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    rank = F.row_number().over(Window.partitionBy("decade").orderBy("_file", "_pos"))
-    return raw.select("decade", rank.cast("int").alias("rank"), "value")
+    rank = F.row_number().over(Window.partitionBy(*groups).orderBy("_file", "_pos"))
+    return raw.select(
+        *groups,
+        rank.cast("int").alias("rank"),
+        F.regexp_extract("value", REPORT_PATTERN, 1).alias("phrase"),
+        F.regexp_extract("value", REPORT_PATTERN, 2).try_cast("double").alias("log_lambda"),
+        "value",
+    )
 
 
 def write_lines(lines: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
