@@ -6,7 +6,7 @@ from builders import F1_LINES, corpus_lines
 from pyspark.sql import functions as F
 
 from wordbond.plans import collocations as coll
-from wordbond.plans.merge import current_counts, merge_lines
+from wordbond.plans.merge import current_counts, current_report, merge_lines, withdraw_lines
 
 
 def _as_dict(df):
@@ -39,3 +39,19 @@ def test_uncommitted_version_is_ignored(spark, scratch_dir):
     merged = _as_dict(merge_lines(store, corpus_lines(spark, ["wine\t1995\t5"], start_id=100)))
     assert merged[("eng", 1990, "wine", None)] == before[("eng", 1990, "wine", None)] + 5
     assert merged[("eng", 1990, "red", None)] == before[("eng", 1990, "red", None)]
+
+
+def test_withdrawn_lines_leave_counts_and_reports(spark, scratch_dir):
+    store = f"{scratch_dir}/store"
+    good = corpus_lines(spark, F1_LINES + ["zero\t1990\t0"])
+    # A made-up faulty delivery: one new key, one repeated text, one more record of the key with count 0.
+    bad = corpus_lines(spark, ["fig\t1990\t3", "red\t1990\t10\t7\t3", "zero\t1990\t8", "red fig\t1990\t2"], start_id=100)
+    both = good.unionByName(bad)
+    merge_lines(store, good, report=coll.Settings())
+    before, report = _as_dict(current_counts(spark, store)), sorted(current_report(spark, store).collect())
+    full = _as_dict(merge_lines(store, bad, report=coll.Settings()))
+    assert full != before and before[("eng", 1990, "zero", None)] == 0
+    for _ in range(2):  # the second withdrawal finds nothing left to take out
+        assert _as_dict(withdraw_lines(store, bad, both)) == before
+        assert sorted(current_report(spark, store).collect()) == report
+    assert _as_dict(merge_lines(store, bad, report=coll.Settings())) == full

@@ -287,6 +287,22 @@ def merge_new_lines(spark: SparkSession, tables_dir: str, cutoff: str = MERGE_CU
     return merge_lines(store, all_lines.where(F.col("landed_at") >= at))
 
 
+# The delivery that turned out to be faulty: first and last landing time, the last one excluded.
+FAULTY_DELIVERY = ("2026-02-02 00:10:00", "2026-02-02 00:20:00")
+
+
+def withdraw_delivery(spark: SparkSession, tables_dir: str, landed: tuple[str, str] = FAULTY_DELIVERY) -> DataFrame:
+    """Store the counts and reports of the whole corpus, then take one delivery back out; returns the counts left."""
+    from wordbond.plans.collocations import Settings
+    from wordbond.plans.merge import merge_lines, withdraw_lines
+
+    store = f"{work_dir(spark, 'withdraw_delivery')}/store"
+    all_lines = lines(spark, tables_dir)
+    first, end = (F.to_timestamp_ntz(F.lit(t)) for t in landed)
+    merge_lines(store, all_lines, report=Settings())
+    return withdraw_lines(store, all_lines.where((F.col("landed_at") >= first) & (F.col("landed_at") < end)), all_lines)
+
+
 def legacy_marker_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair counts as the legacy marker-row runs assigned them, flagged where they were borrowed."""
     from wordbond.operators.legacy import legacy_marker_counts as legacy

@@ -1,12 +1,14 @@
 """Adding newly landed corpus lines to stored n-gram counts.
 
-A count store holds numbered versions in five tables under one folder:
+A count store holds numbered versions in these tables under one folder:
 
 * ``delta/version=N``: the counts that merge ``N`` added;
 * ``counts/version=N/lang=L/decade=D``: the full counts of every (lang, decade) partition that
   merge ``N`` touched;
 * ``touched/version=N``: those (lang, decade) pairs;
 * ``applied/version=N``: the ``line_id`` values first applied by merge ``N``;
+* ``withdrawn/version=N``: the ``line_id`` values that version ``N`` took back out;
+* ``report/version=N``: the ranked pairs of all decades, where a version was asked to renew them;
 * ``commits/version=N``: a marker written last.
 
 A version counts only once its marker exists, so a merge that fails part-way changes nothing.  The
@@ -31,6 +33,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from wordbond import schemas
 from wordbond.operators.counts import KEY, count_ngrams, dedupe_records
 from wordbond.operators.stopwords import drop_preset_stop_words, drop_stop_words
+from wordbond.plans.collocations import Settings, pair_stats_of, rank_pairs
 from wordbond.sources import corpus
 from wordbond.sources.tables import literal_rows, save_and_reload
 from wordbond.sources.versions import commit_version, committed_versions, version_numbers
@@ -58,21 +61,62 @@ def current_counts(spark: SparkSession, store: str) -> DataFrame:
 
 
 def applied_ids(spark: SparkSession, store: str) -> DataFrame:
-    """Every ``line_id`` applied by a committed version."""
+    """Every ``line_id`` that counts now: applied by a committed version and not withdrawn since."""
     versions = committed_versions(spark, store)
     if not versions:
         return spark.range(0).select(F.col("id").alias("line_id"))
-    return _committed(spark.read.parquet(f"{store}/applied"), versions).select("line_id")
+    applied = _committed(spark.read.parquet(f"{store}/applied"), versions)
+    if not set(version_numbers(spark, f"{store}/withdrawn")) & set(versions):
+        return applied.select("line_id")
+    withdrawn = _committed(spark.read.parquet(f"{store}/withdrawn"), versions)
+    events = applied.select("line_id", "version", F.lit(True).alias("counts")).unionByName(
+        withdrawn.select("line_id", "version", F.lit(False).alias("counts")))
+    last = events.groupBy("line_id").agg(F.max_by("counts", "version").alias("counts"))
+    return last.where("counts").select("line_id")
 
 
-def merge_lines(store: str, batch_lines: DataFrame, stop_words: Collection[str] | None = None) -> DataFrame:
+def current_report(spark: SparkSession, store: str) -> DataFrame | None:
+    """Ranked pairs of every language and decade, as the latest committed version with a report left them."""
+    versions = sorted(set(version_numbers(spark, f"{store}/report")) & set(committed_versions(spark, store)))
+    return spark.read.parquet(f"{store}/report/version={versions[-1]}") if versions else None
+
+
+def _next_version(spark: SparkSession, store: str) -> int:
+    tables = ("delta", "counts", "touched", "commits")
+    return max([0, *(n for table in tables for n in version_numbers(spark, f"{store}/{table}"))]) + 1
+
+
+def _write_counts(store: str, version: int, counts: DataFrame, touched: DataFrame, settings: Settings | None) -> None:
+    """Write the full counts of the touched partitions and, with ``settings``, the report that follows from them."""
+    spark = counts.sparkSession
+    # Range-partitioning on (lang, decade, w1) gives each writer a contiguous slice, so a
+    # partition folder gets a few large files and a big decade is still split across tasks.
+    (
+        counts.repartitionByRange("lang", "decade", "w1")
+        .write.mode("errorifexists")
+        .partitionBy(*PARTITION)
+        .parquet(f"{store}/counts/version={version}")
+    )
+    touched.write.mode("errorifexists").parquet(f"{store}/touched/version={version}")
+    if settings is None:
+        return
+    written = spark.read.schema(schemas.COUNTS).parquet(f"{store}/counts/version={version}")
+    report = rank_pairs(pair_stats_of(written), settings)
+    before = current_report(spark, store)
+    if before is not None:
+        report = report.unionByName(before.join(touched, PARTITION, "left_anti"))
+    report.write.mode("errorifexists").parquet(f"{store}/report/version={version}")
+
+
+def merge_lines(store: str, batch_lines: DataFrame, stop_words: Collection[str] | None = None,
+                report: Settings | None = None) -> DataFrame:
     """Add the counts of ``batch_lines`` to the store and commit a new version; returns the counts.
 
-    ``stop_words=None`` applies each record's language preset.
+    ``stop_words=None`` applies each record's language preset.  With ``report``, the ranked pairs of the touched
+    decades are renewed in the same version.
     """
     spark = batch_lines.sparkSession
-    used = [n for table in ("delta", "counts", "touched", "commits") for n in version_numbers(spark, f"{store}/{table}")]
-    version = max([0, *used]) + 1
+    version = _next_version(spark, store)
     applied = applied_ids(spark, store)
     parsed = corpus.valid_records(corpus.parse_ngram_lines(batch_lines))
     kept = drop_preset_stop_words(parsed) if stop_words is None else drop_stop_words(parsed, stop_words)
@@ -87,15 +131,28 @@ def merge_lines(store: str, batch_lines: DataFrame, stop_words: Collection[str]
     # never matches but grouping keeps together; the sum is also partial per task, so a hot key
     # does not gather in one task.
     merged = stored.unionByName(delta).groupBy(*KEY).agg(F.sum("cnt").alias("cnt"))
-    # Range-partitioning on (lang, decade, w1) gives each writer a contiguous slice, so a
-    # partition folder gets a few large files and a big decade is still split across tasks.
-    (
-        merged.repartitionByRange("lang", "decade", "w1")
-        .write.mode("errorifexists")
-        .partitionBy(*PARTITION)
-        .parquet(f"{store}/counts/version={version}")
-    )
-    touched.write.mode("errorifexists").parquet(f"{store}/touched/version={version}")
+    _write_counts(store, version, merged, touched, report)
     batch_ids.write.mode("errorifexists").parquet(f"{store}/applied/version={version}")
     commit_version(spark, store, version)
     return current_counts(spark, store)
+
+
+def withdraw_lines(store: str, delivery: DataFrame, all_lines: DataFrame, report: Settings = Settings()) -> DataFrame:
+    """Take the lines of a faulty delivery back out of the store and commit a new version; returns the counts.
+
+    The decades that lose records are counted again from the lines in ``all_lines`` that still count, so a key goes
+    only with its last record.  The store must have been filled with the language presets.  Lines that are not in the
+    store are ignored, and a withdrawn line can be merged again later.
+    """
+    spark = delivery.sparkSession
+    version = _next_version(spark, store)
+    applied = applied_ids(spark, store)
+    gone = delivery.select("line_id").distinct().join(applied, "line_id", "left_semi")
+    gone = save_and_reload(gone, f"{store}/withdrawn/version={version}")
+    kept = dedupe_records(drop_preset_stop_words(corpus.valid_records(corpus.parse_ngram_lines(all_lines))))
+    touched = kept.join(gone, "line_id", "left_semi").select(*PARTITION).distinct()
+    touched = save_and_reload(touched, f"{store}/losing/version={version}")
+    left = kept.join(touched, PARTITION, "left_semi").join(applied, "line_id", "left_semi").join(gone, "line_id", "left_anti")
+    _write_counts(store, version, count_ngrams(left), touched, report)
+    commit_version(spark, store, version)
+    return current_counts(spark, store)

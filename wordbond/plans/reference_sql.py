@@ -175,6 +175,9 @@ REPLAYED_RECORDS_SQL = (
     " FROM ngram_lines GROUP BY line_id HAVING count(*) > 1"
 )
 NGRAM_COUNTS_SQL = _with("SELECT lang, decade, w1, w2, cnt FROM counts")
+WITHDRAWN_DELIVERY_COUNTS_SQL = NGRAM_COUNTS_SQL.replace("WITH", """WITH ngram_lines AS (
+  SELECT * FROM main.ngram_lines
+  WHERE landed_at < TIMESTAMP '2026-02-02 00:10:00' OR landed_at >= TIMESTAMP '2026-02-02 00:20:00'),""", 1)
 UNIGRAM_COUNTS_SQL = _with("SELECT lang, decade, word, cnt FROM unigrams")
 BIGRAM_COUNTS_SQL = _with("SELECT lang, decade, w1, w2, c12 FROM bigrams")
 DECADE_TOTALS_SQL = _with("SELECT lang, decade, n FROM totals")

@@ -119,8 +119,7 @@ RUN_SCHEMAS = {
     "totals": "lang string, decade int, n bigint",
     "pairs_c1": "lang string, decade int, w1 string, w2 string, c12 bigint, c1 bigint",
     "pair_stats": schemas.PAIR_STATS,
-    "report": "decade int, rank int, w1 string, w2 string, phrase string, c1 bigint, c2 bigint, c12 bigint,"
-              " n bigint, log_lambda double, g2 double",
+    "report": schemas.REPORT,
 }
 
 

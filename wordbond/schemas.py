@@ -6,6 +6,7 @@ Raw tables are always read with these schemas, never inferred.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -90,13 +91,27 @@ PAIR_STATS = _schema(
 )
 
 # Report rows of one language: the ranked pairs of every decade.
-REPORT_COLUMNS = ["decade", "rank", "w1", "w2", "phrase", "c1", "c2", "c12", "n", "log_lambda", "g2"]
+REPORT = _schema(
+    ("decade", IntegerType()),
+    ("rank", IntegerType()),
+    ("w1", StringType()),
+    ("w2", StringType()),
+    ("phrase", StringType()),
+    ("c1", LongType()),
+    ("c2", LongType()),
+    ("c12", LongType()),
+    ("n", LongType()),
+    ("log_lambda", DoubleType()),
+    ("g2", DoubleType()),
+)
+REPORT_COLUMNS = list(REPORT.fieldNames())
 
 __all__ = [
     "COUNTS",
     "NGRAM_LINES",
     "PAIR_STATS",
     "RECORDS",
+    "REPORT",
     "REPORT_COLUMNS",
     "SAVED_STAGES",
     "STEP_LOG",

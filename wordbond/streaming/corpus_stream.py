@@ -11,8 +11,8 @@ line is ever dropped as late).  Each micro-batch is then handled by ``foreachBat
 * ``quarantine/batch=N``: the batch's malformed lines with their reason;
 * ``landing_deltas/batch=N``: records, malformed records and occurrences per language and
   landing hour;
-* optionally ``served``: the English top pairs of every decade the batch touched, recomputed from
-  all count deltas and written with dynamic partition overwrite, so only those decades change.
+* optionally ``served``: the English top pairs of all decades, those of the batch's decades recomputed.  Every
+  batch writes a new version of this small table, so readers always see a complete ranking.
 
 Every output of batch ``N`` goes to its own folder and is overwritten when the batch is replayed
 after a restart; the state store is restored to the same version, so the replay writes the same
@@ -35,6 +35,7 @@ from wordbond.operators.stopwords import drop_preset_stop_words
 from wordbond.plans import collocations as coll
 from wordbond.sources import corpus, fs
 from wordbond.sources.tables import literal_rows
+from wordbond.sources.versions import committed_versions, current_folder, replace_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
@@ -73,6 +74,10 @@ class StreamPaths:
     def served(self) -> str:
         return f"{self.out_dir}/served"
 
+    @property
+    def touched_counts(self) -> str:
+        return f"{self.out_dir}/touched_counts"
+
 
 def arriving_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of corpus lines, oldest files first."""
@@ -154,8 +159,7 @@ def landing_volume(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def served_collocations(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The served English ranking: top pairs of every decade received so far."""
-    served = spark.read.parquet(paths.served).withColumn("decade", F.col("decade").cast("int"))
-    return served.select(*schemas.REPORT_COLUMNS)
+    return spark.read.schema(schemas.REPORT).parquet(current_folder(spark, paths.served))
 
 
 def _landing_rows(batch: DataFrame) -> DataFrame:
@@ -171,18 +175,15 @@ def _landing_rows(batch: DataFrame) -> DataFrame:
 
 def refresh_rankings(spark: SparkSession, paths: StreamPaths, decades: DataFrame, settings: coll.Settings) -> None:
     """Recompute the English ranking of the given decades from all count deltas and serve it."""
-    counts = stream_counts(spark, paths).where(F.col("lang") == "eng").join(decades, "decade", "left_semi")
+    english = read_count_deltas(spark, paths).where(F.col("lang") == "eng").join(decades, "decade", "left_semi")
+    # Saved once: word counts, pair counts and totals all read it.
+    counts = replace_table(english.groupBy(*KEY).agg(F.sum("cnt").alias("cnt")), paths.touched_counts)
     unigrams = unigram_counts(counts)
     stats = assemble_pair_stats(bigram_counts(counts), unigrams, decade_totals(unigrams))
     ranked = coll.report_rows(coll.rank_pairs(stats, settings))
-    (
-        ranked.repartition("decade")
-        .sortWithinPartitions("decade", "rank")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("decade")
-        .parquet(paths.served)
-    )
+    if committed_versions(spark, paths.served):
+        ranked = ranked.unionByName(served_collocations(spark, paths).join(decades, "decade", "left_anti"))
+    replace_table(ranked, paths.served)
 
 
 def batch_writer(paths: StreamPaths, rankings: bool, settings: coll.Settings = coll.Settings(),
