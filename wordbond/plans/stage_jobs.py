@@ -75,8 +75,14 @@ def run_logged_steps(spark: SparkSession, tables_dir: str, run_ids: DataFrame, l
 # ---- readers --------------------------------------------------------------------------------------
 
 def read_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Saved counting stages: counts per run, kind, decade and n-gram."""
-    return stages.read_counts(saved_stages(spark, tables_dir))
+    """Saved counting stages: counts per run, kind, decade and n-gram.
+
+    The number of lines skipped per run is saved beside them, as ``skipped``.
+    """
+    saved = saved_stages(spark, tables_dir)
+    skipped = stages.skipped_lines(saved.where(F.col("stage") == "counts"))
+    save_table(skipped, f"{work_dir(spark, 'read_counts')}/skipped")
+    return stages.read_counts(saved)
 
 
 def read_pairs_c1(spark: SparkSession, tables_dir: str) -> DataFrame:
