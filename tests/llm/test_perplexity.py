@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from wordbond.llm import perplexity
 from wordbond.llm.perplexity import FrequencyFilter, score_texts
 from wordbond.llm.words import mix
 
@@ -45,3 +46,13 @@ def test_scores(spark, data_root):
     assert held_out[1] > held_out[0]
     assert score_texts(docs.limit(0), training).count() == 0
     assert all(r.n_known == 0 and r.train_tokens == 0 for r in score_texts(docs, training.limit(0)).collect())
+
+
+def test_rare_words_and_pairs_are_learned(spark, monkeypatch):
+    lessons = ["w " * 400_000] * 8 + ["seldom", "seldom", "red fox", "blue sky"]
+    training = spark.createDataFrame([(t,) for t in lessons], "text string")
+    docs = spark.createDataFrame(list(enumerate(["seldom", "unseen", "red fox", "red sky"])), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_texts(docs, training).collect()}
+    assert score[0] > score[1] + 0.3 and score[2] > score[3] + 0.3
+    monkeypatch.setattr(perplexity, "GROUP_BYTES", 1)  # every filter is sent by itself
+    assert {r.doc_id: r.score for r in score_texts(docs, training).collect()} == score

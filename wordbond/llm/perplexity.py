@@ -1,16 +1,16 @@
-"""Log probabilities of texts from a bigram model kept in a Bloom filter.
+"""Log probabilities of texts from a bigram model kept in Bloom filters.
 
-The filter does not hold counts but steps of log frequency: an n-gram whose frequency reaches step 3 is entered
+The filters do not hold counts but steps of log frequency: an n-gram whose frequency reaches step 3 is entered
 as (n-gram, 1), (n-gram, 2) and (n-gram, 3).  Probing for ever higher steps, by halving, finds the quantised
 frequency again.  A word's probability mixes two probes: its frequency after the word before it, rounded
-down, and its frequency anywhere, weighted with what the known followers of that word leave over.
+down and discounted, and its frequency anywhere, weighted with what the known followers of that word leave over.
 
-Only words and pairs that make up a fixed share of the training tokens are entered.  At most 1 / share
-n-grams can do that, so the filter's size has a bound that no corpus exceeds, and it can always be sent to every
-worker.  All rarer words share what is left equally.
+Every word and pair of the training texts is entered.  Each filter holds one range of the n-grams' hashes, and their
+number grows with the training texts, not their size.  Workers get them in groups of bounded size and probe one
+group after another, so no worker ever holds the whole model.
 
 For comparison every text also gets the log probability of an add-half unigram model with exact counts.  Counts of frequent
-words, again bounded by their share, are sent to the workers; those of rare words are joined.
+words, bounded by their share, are sent to the workers; those of rare words are joined.
 """
 
 from __future__ import annotations
@@ -20,22 +20,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordbond.llm.words import BLANK_SEPARATED, TextSlice, mix, slices, split_words
 from wordbond.session import work_dir
 from wordbond.sources.tables import save_and_reload
 
-WORD_SHARE = 1e-6  # words entered in the filter: one million at most
-PAIR_SHARE = 5e-7  # pairs entered: two million at most
 COUNTED_SHARE = 2.5e-7  # words whose exact counts are sent to workers: four million at most
-FOLLOWER_SHARE = 0.95  # of a word's probability that its known followers may take
-REST_STEPS = 16
+DISCOUNT = 0.75  # taken off the count of every pair, for followers not seen yet
+TAKEN_STEPS = 16
 PROBES = 6
 BITS_PER_ENTRY = 10
+MIN_FILTERS = 64
+FILTER_ENTRIES = 8_000_000
+GROUP_BYTES = 64 << 20  # filters that a worker holds at a time
 END = np.uint64(0x5DEECE66D)  # the token after the last word of a text, and before the first
 TALLY_TOKENS = 4_000_000
+SCORED_TOKENS = 2_000_000  # looked up together, so that each group of filters is loaded once for them
 
 
 def tokens_of(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -56,12 +59,16 @@ def pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 class FrequencyFilter:
     """A Bloom filter of (key, step) entries for every step up to the key's own."""
 
-    def __init__(self, keys: np.ndarray, steps: np.ndarray):
-        self.steps = int(steps.max(initial=0))
-        self.bits = np.zeros(int(steps.sum()) * BITS_PER_ENTRY // 8 + 8, np.uint8)
-        for step in range(1, self.steps + 1):
-            for place in self._places(keys[steps >= step], step):
-                np.bitwise_or.at(self.bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
+    def __init__(self, keys: np.ndarray, steps: np.ndarray, entries: int | None = None):
+        self.steps = 0
+        self.bits = np.zeros((int(steps.sum()) if entries is None else entries) * BITS_PER_ENTRY // 8 + 8, np.uint8)
+        self.enter(keys, steps)
+
+    def enter(self, keys: np.ndarray, steps: np.ndarray) -> None:
+        self.steps = max(self.steps, int(steps.max(initial=0)))
+        step = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps) + 1
+        for place in self._places(np.repeat(keys, steps), step):
+            np.bitwise_or.at(self.bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
 
     def _places(self, keys: np.ndarray, step: np.ndarray | int) -> Iterator[np.ndarray]:
         one = mix(keys + np.asarray(step, np.uint64) * np.uint64(0xD1342543DE82EF95))
@@ -90,61 +97,109 @@ class FrequencyFilter:
         return low
 
 
-def _steps(shares: np.ndarray, least: float) -> np.ndarray:
-    """Number of the step for each share: 1 from ``least`` on, one more for every doubling."""
-    return np.floor(np.log2(np.maximum(shares / least, 1) * (1 + 1e-12))).astype(np.int64) + 1
+def _range_of(keys: np.ndarray, filters: int) -> np.ndarray:
+    """Which of ``filters`` equal ranges of hashes each key is in."""
+    return ((keys >> np.uint64(32)) * np.uint64(filters) >> np.uint64(32)).astype(np.int64)
+
+
+def _passing_value(shared: Broadcast) -> list[FrequencyFilter]:
+    """Value of a broadcast that the worker does not keep: asked again, it is read from the local disk again."""
+    value = shared.value
+    if getattr(shared, "_path", None):
+        vars(shared).pop("_value", None)
+    return value
 
 
 @dataclass
 class LanguageModel:
-    """The filters and constants that a token's probability is made from."""
+    """Groups of neighbouring filters, and the constants that a token's probability is made from.
 
-    words: FrequencyFilter
+    A word's own hash has the steps of its count, two for every doubling; the inverted hash has the share that known
+    followers take, in steps of 1 / TAKEN_STEPS; a pair's hash has the steps of its count, one for every doubling.
+    """
+
+    groups: list[Broadcast]
+    filters: int
     word_scale: float  # makes the quantised frequencies of known words add up to their true total
-    other_word: float  # probability of each word not in the filter
-    pairs: FrequencyFilter
-    rest: FrequencyFilter  # share of a word's followers that are not in `pairs`, in steps of 1 / REST_STEPS
-
-    @classmethod
-    def build(cls, words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray, total: int, distinct: int) -> LanguageModel:
-        """From frequent words and pairs (first, second) with their counts, and the corpus's totals."""
-        total = max(total, 1)
-        shares = counts / total
-        entered = shares >= WORD_SHARE
-        steps = _steps(shares[entered], WORD_SHARE)
-        known = shares[entered].sum()
-        scale = known / max((WORD_SHARE * 2.0 ** (steps - 1)).sum(), 1e-300)
-        other = (1 - known + 1 / total) / (distinct - entered.sum() + 1)
-
-        first = np.searchsorted(words, pairs[:, 0])
-        followers = _steps(pair_counts / counts[first], PAIR_SHARE) if len(pairs) else np.zeros(0, np.int64)
-        taken = np.bincount(first, FOLLOWER_SHARE * PAIR_SHARE * 2.0 ** (followers - 1), minlength=len(words))
-        rest = np.floor((1 - taken) * REST_STEPS).astype(np.int64)
-        leading = (taken > 0) & (rest > 0)
-        return cls(
-            FrequencyFilter(words[entered], steps),
-            float(scale),
-            float(min(other, 1.0)),
-            FrequencyFilter(pair_key(pairs[:, 0], pairs[:, 1]), followers),
-            FrequencyFilter(words[leading], rest[leading]),
-        )
+    mass: float
+
+    def _steps(self, keys: np.ndarray) -> np.ndarray:
+        steps = np.zeros(len(keys), np.int64)
+        order = np.argsort(keys)
+        bounds = np.searchsorted(_range_of(keys[order], self.filters), np.arange(self.filters + 1))
+        number = 0
+        for group in self.groups:
+            for part in group.value if len(self.groups) == 1 else _passing_value(group):
+                asked = order[bounds[number] : bounds[number + 1]]
+                steps[asked] = part.step(keys[asked])
+                number += 1
+        return steps
 
     def log_probability(self, tokens: np.ndarray) -> np.ndarray:
         """log10 of each token's probability after the token before it."""
         words, which = np.unique(tokens, return_inverse=True)
-        step = self.words.step(words)
-        anywhere = np.where(step > 0, self.word_scale * WORD_SHARE * 2.0 ** (step - 1), self.other_word)
-        rest = self.rest.step(words)
-        left_over = np.where(rest > 0, rest / REST_STEPS, 1.0)
         first = np.concatenate([[np.searchsorted(words, END)], which[:-1]])
         pairs, place, pair_of = np.unique(pair_key(before(tokens), tokens), return_index=True, return_inverse=True)
-        step = self.pairs.step(pairs)
-        after = np.where(step > 0, FOLLOWER_SHARE * PAIR_SHARE * 2.0 ** (step - 1), 0.0)
-        # A word without entered followers leaves everything over; one whose followers take nearly all, a sliver.
-        chance = after + np.where((rest[first[place]] == 0) & (step > 0), 1 - FOLLOWER_SHARE, left_over[first[place]]) * anywhere[which[place]]
+        count, taken, both = np.split(self._steps(np.concatenate([words, ~words, pairs])), [len(words), 2 * len(words)])
+        anywhere = np.where(count > 0, self.word_scale * (2.0 ** ((count - 1) / 2) + 0.5), 0.5) / self.mass
+        first, second = first[place], which[place]
+        after = np.where((both > 0) & (count[first] > 0), _follower_count(both) / 2.0 ** (count[first] / 2), 0.0)
+        left_over = 1 - np.minimum(taken[first], TAKEN_STEPS - 1) / TAKEN_STEPS
+        chance = after * (1 - 1 / TAKEN_STEPS) + left_over * anywhere[second]
         return np.log10(np.minimum(chance, 1.0))[pair_of]
 
 
+def _follower_count(step: np.ndarray | Column) -> np.ndarray | Column:
+    """Count of a pair, rounded down to its step and discounted."""
+    return (F.pow(F.lit(2.0), step - 1) if isinstance(step, Column) else 2.0 ** (step - 1)) - DISCOUNT
+
+
+def _word_step(n: Column) -> Column:
+    return (F.floor(2 * F.log2(n * (1 + 1e-12))) + 1).cast("int")
+
+
+def _build_model(counts: DataFrame, pairs: DataFrame, total: int, distinct: int, folder: str) -> LanguageModel:
+    """From all words (token, n) and pairs (first, pair, n)."""
+    spark = counts.sparkSession
+    pair_step = F.length(F.bin("n"))
+    followers = pairs.groupBy("first").agg(F.sum(_follower_count(pair_step)).alias("followers"))
+    # Divided by the count rounded up, the shares of all followers stay below one.
+    taken = F.ceil((TAKEN_STEPS - 1) * F.col("followers") / F.pow(F.lit(2.0), F.col("step") / 2)).cast("int")
+    words = counts.select("token", _word_step(F.col("n")).alias("step")).join(followers.withColumnRenamed("first", "token"), "token", "left")
+    words = save_and_reload(words.select("token", "step", F.coalesce(taken, F.lit(0)).alias("taken")), f"{folder}/steps")
+    sums = words.agg(F.sum(F.col("step") + F.col("taken")), F.sum(F.pow(F.lit(2.0), (F.col("step") - 1) / 2) + 0.5)).first()
+    entries = int(sums[0] or 0) + int(pairs.agg(F.sum(pair_step)).first()[0] or 0)
+    filters = MIN_FILTERS + entries // FILTER_ENTRIES
+    room = int(1.02 * entries / filters) + 1000
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        built: dict[int, FrequencyFilter] = {}
+        for batch in batches:
+            keys, steps = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy().astype(np.int64)
+            numbers = _range_of(keys, filters)
+            for number in np.unique(numbers).tolist():
+                if number not in built:
+                    built[number] = FrequencyFilter(keys[:0], steps[:0], room)
+                built[number].enter(keys[numbers == number], steps[numbers == number])
+        for number, part in built.items():
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([part.steps]), pa.array([part.bits.tobytes()])], ["number", "steps", "bits"])
+
+    known = F.inline(F.array(F.struct(F.col("token").alias("key"), "step"), F.struct(F.bitwise_not("token").alias("key"), F.col("taken").alias("step"))))
+    every = words.select(known).unionByName(pairs.select(F.col("pair").alias("key"), pair_step.alias("step"))).where("step > 0")
+    number = F.shiftright(F.shiftrightunsigned("key", 32) * F.lit(filters).cast("long"), 32)
+    saved = save_and_reload(every.repartition(filters, number).mapInArrow(build, "number long, steps long, bits binary"), f"{folder}/filters")
+
+    groups, size = [], max(1, GROUP_BYTES * 8 // (room * BITS_PER_ENTRY))
+    for start in range(0, filters, size):
+        group = [FrequencyFilter(np.zeros(0, np.uint64), np.zeros(0, np.int64), 0) for _ in range(min(size, filters - start))]
+        for row in saved.where(F.col("number").between(start, start + len(group) - 1)).toArrow().to_pylist():
+            group[row["number"] - start].steps = row["steps"]
+            group[row["number"] - start].bits = np.frombuffer(row["bits"], np.uint8)
+        groups.append(spark.sparkContext.broadcast(group))
+    mass = total + 0.5 * (distinct + 1)
+    return LanguageModel(groups, filters, (total + 0.5 * distinct) / (sums[1] or 1.0), mass)
+
+
 def _tally(keys: list[np.ndarray]) -> list[np.ndarray]:
     """Distinct rows of parallel key columns, and how often each occurs."""
     joined = keys[0] if len(keys) == 1 else pair_key(*keys)
@@ -152,10 +207,8 @@ def _tally(keys: list[np.ndarray]) -> list[np.ndarray]:
     return [*(column[place] for column in keys), counts]
 
 
-def _count(texts: DataFrame, frequent: np.ndarray | None = None) -> DataFrame:
-    """Occurrences of every token of texts(text), or of every pair of neighbours that are both in ``frequent``."""
-    names = ["token"] if frequent is None else ["first", "second"]
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+def _count(texts: DataFrame, names: list[str]) -> DataFrame:
+    """Occurrences of every token of texts(text), or of every pair of neighbours if ``names`` are first and pair."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[list[np.ndarray]] = []
@@ -168,12 +221,7 @@ def _count(texts: DataFrame, frequent: np.ndarray | None = None) -> DataFrame:
         for batch in batches:
             for part in slices(batch.column(0)):
                 tokens, _ = tokens_of(part)
-                keys = [tokens]
-                if shared.value is not None:
-                    known = np.isin(tokens, shared.value)
-                    both = known & np.concatenate([[True], known[:-1]])
-                    keys = [before(tokens)[both], tokens[both]]
-                waiting.append(keys)
+                waiting.append([tokens] if len(names) == 1 else [before(tokens), pair_key(before(tokens), tokens)])
                 if sum(len(k[0]) for k in waiting) >= TALLY_TOKENS:
                     yield flush()
         if waiting:
@@ -191,44 +239,53 @@ def _to_numpy(rows: DataFrame) -> list[np.ndarray]:
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row (id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
 
-    Both scores are log10 probabilities of the whole text, by the exact unigram model and by the filter.  A text's
+    Both scores are log10 probabilities of the whole text, by the exact unigram model and by the filters.  A text's
     tokens are its words, A-Z in lower case, and one end; null and empty texts have just the end.  ``n_known`` counts
     tokens found in ``training(text)``, which has ``train_tokens``.  Repeated rows are kept.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "perplexity")
     corpus = training.select(F.col(text_col).cast("string").alias("text"))
-    counts = save_and_reload(_count(corpus), f"{folder}/words")
+    counts = save_and_reload(_count(corpus, ["token"]), f"{folder}/words")
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
     total, distinct = int(sums["total"]), int(sums["distinct"])
     words, word_counts = _to_numpy(counts.where(F.col("n") >= COUNTED_SHARE * total).select("token", "n"))
     order = np.argsort(words)
     words, word_counts = words[order], word_counts[order].astype(np.int64)
-    frequent = words[word_counts >= PAIR_SHARE * total]
-    pairs = _count(corpus, frequent).where(F.col("n") >= max(2, PAIR_SHARE * total))
-    first, second, pair_counts = _to_numpy(pairs)
-    model = LanguageModel.build(words, word_counts, np.stack([first, second], axis=1), pair_counts.astype(np.int64), total, distinct)
+    pairs = save_and_reload(_count(corpus, ["first", "pair"]), f"{folder}/pairs")
+    model = _build_model(counts, pairs, total, distinct, folder)
 
     all_mass = total + 0.5 * (distinct + 1)
-    shared = spark.sparkContext.broadcast((words, np.log10((word_counts + 0.5) / all_mass), model))
+    shared = spark.sparkContext.broadcast((words, np.log10((word_counts + 0.5) / all_mass)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words, logs, model = shared.value
-        for batch in batches:
-            for part in slices(batch.column(1)):
-                tokens, rows = tokens_of(part)
+        known_words, logs = shared.value
+        waiting: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            scores = model.log_probability(np.concatenate([tokens for _, tokens, _ in waiting]))
+            for ids, tokens, rows in waiting:
+                score, scores = scores[: len(tokens)], scores[len(tokens) :]
                 place = np.minimum(np.searchsorted(known_words, tokens), max(len(known_words) - 1, 0))
                 counted = known_words[place] == tokens if len(known_words) else np.zeros(len(tokens), bool)
                 base = np.zeros(len(tokens))
                 base[counted] = logs[place[counted]]
-                sums = [np.add.reduceat(v, rows[:-1]) for v in (counted.astype(np.int64), base, model.log_probability(tokens))]
-                row, token, times = _tally([np.repeat(np.arange(len(part)), np.diff(rows))[~counted].view(np.uint64), tokens[~counted]])
+                sums = [np.add.reduceat(v, rows[:-1]) for v in (counted.astype(np.int64), base, score)]
+                row, token, times = _tally([np.repeat(np.arange(len(ids)), np.diff(rows))[~counted].view(np.uint64), tokens[~counted]])
                 order = np.argsort(row, kind="stable")
                 rare = pa.StructArray.from_arrays([pa.array(token[order].view(np.int64)), pa.array(times[order])], ["token", "times"])
-                offsets = np.searchsorted(row[order], np.arange(len(part) + 1, dtype=np.uint64)).astype(np.int32)
+                offsets = np.searchsorted(row[order], np.arange(len(ids) + 1, dtype=np.uint64)).astype(np.int32)
                 columns = [pa.array(np.diff(rows)), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(offsets), rare)]
-                ids = batch.column(0).slice(part.first_row, len(part))
                 yield pa.RecordBatch.from_arrays([ids, *columns], ["id", "n_tokens", "counted", "base", "score", "rare"])
+            waiting.clear()
+
+        for batch in batches:
+            for part in slices(batch.column(1)):
+                waiting.append((batch.column(0).slice(part.first_row, len(part)), *tokens_of(part)))
+                if sum(len(tokens) for _, tokens, _ in waiting) >= SCORED_TOKENS:
+                    yield from flush()
+        if waiting:
+            yield from flush()
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
