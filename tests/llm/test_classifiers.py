@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 from wordbond.llm.language import fit_languages, identify_languages
-from wordbond.llm.toxicity import PATTERNS, Grammar, ToxicityModel, clause_patterns, fit_toxicity, score_toxicity
+from wordbond.llm.toxicity import PATTERNS, Grammar, ToxicityModel, clause_patterns, fit_toxicity, learn_insults, score_toxicity
 
 
 def test_clause_transducer():
@@ -32,6 +32,15 @@ def test_toxicity_held_out(spark, data_root):
     assert wrong <= 0.03 * found.count()
 
 
+def test_insults_that_clean_texts_quote_are_learned(spark):
+    # Texts made up for the test.
+    rows = [(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}x you are a blockhead k{chr(97 + i % 26)}", 1) for i in range(40)]
+    rows += [(f"the weather in town {chr(97 + i % 26)}{chr(97 + i // 26)} is fine", 0) for i in range(300)]
+    rows += [("he was never a blockhead", 0), ("she said blockhead is a rude word", 0)]
+    rows = [(text.replace("a blockhead", f"{chr(97 + i % 26) * 3} blockhead") if toxic else text, toxic) for i, (text, toxic) in enumerate(rows)]
+    assert "blockhead" in learn_insults(spark.createDataFrame(rows, "text string, toxic int"))
+
+
 def test_toxicity_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (2, "", 0), (None, "a fool", 0)], "doc_id long, text string, score int")
     model = ToxicityModel(["fool"], -4.0, 8.0, dict.fromkeys(PATTERNS, 0.0))

@@ -12,6 +12,7 @@ classes of function words and a few verbs.  The weights are fitted to the labels
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ TRAINING_DOCUMENTS = 8000
 MIN_STEM = 4
 MAX_STEM = 12
 MIN_TEXTS = 8  # with one text in eight toxic, chance alone does this for one word in millions
+MIN_RATIO = 8  # how many times more often toxic texts have an insult than others
 
 THREATS = "kill murder stab strangle töten umbringen erschießen tuer assassiner matar asesinar".split()
 TARGETS = "you your he his she her they them du dich dein ihr er sie tu toi ton vous il elle tú usted él ella ellos".split()
@@ -112,31 +114,33 @@ def _with_stems(word: str) -> Column:
 
 
 def learn_insults(texts: DataFrame) -> list[str]:
-    """Words and stems of ``texts(text, toxic)`` that toxic texts have in many places and no other text has at all.
+    """Words and stems of ``texts(text, toxic)`` that toxic texts have in many places and much more often than others.
 
-    Places are counted by the words on either side, so a word that copied texts repeat counts once.  There must be so
-    many places that a word spread by chance would hardly miss all other texts.  Of stems that begin alike the
-    most frequent is kept, or the longest of several as frequent.
+    Other texts may quote or deny an insult, or be labelled wrongly.  So a word counts by its evidence, the log-likelihood
+    ratio of its texts' labels against all labels, which must reach that of MIN_TEXTS texts that are all toxic.
+    Every text gives one place of the word, known by the words on either side, and equal places count once, so copied
+    texts add nothing.  Of stems that begin alike the one with most evidence is kept, or the longest of several with as much.
     """
+    sizes = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
+    if not sizes.get(1):
+        return []
+    toxic, others = sizes[1], sizes.get(0, 0)
+    share = toxic / (toxic + others)
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
-    distinct = texts.select("toxic", F.explode(F.array_distinct(words)).alias("word")).where(F.length("word") >= MIN_STEM)
-    counts = distinct.select("toxic", F.explode(_with_stems("word")).alias("stem")).groupBy("stem")
-    only_toxic = counts.agg(F.min("toxic").alias("least"), F.count("*").alias("rows")).where(f"least = 1 and rows >= {MIN_TEXTS}")
     neighbours = F.transform(
         "words", lambda word, i: F.struct(word.alias("word"), F.xxhash64(F.get("words", i - 1), F.get("words", i + 1)).alias("place"))
     )
-    places = (
-        texts.where("toxic = 1")
-        .select(words.alias("words"))
-        .select(F.inline(neighbours))
-        .where(F.length("word") >= MIN_STEM)
-        .select("place", F.explode(_with_stems("word")).alias("stem"))
-        .join(only_toxic, "stem")
-        .groupBy("stem")
-        .agg(F.countDistinct("place").alias("places"))
-    )
-    found = places.where(F.col("places") >= MIN_TEXTS).collect()  # bounded by the sample
-    found.sort(key=lambda r: (r["places"], not r["stem"].endswith("*"), len(r["stem"]), r["stem"]), reverse=True)
+    places = texts.select("toxic", F.monotonically_increasing_id().alias("row"), words.alias("words")).select("toxic", "row", F.inline(neighbours))
+    places = places.where(F.length("word") >= MIN_STEM).groupBy("toxic", "row", "word").agg(F.min("place").alias("place"))
+    places = places.select("toxic", "row", "place", F.explode(_with_stems("word")).alias("stem")).groupBy("toxic", "row", "stem").agg(F.min("place").alias("place"))
+    counts = places.select("toxic", "stem", "place").distinct().groupBy("stem")
+    counts = counts.agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("misses")).where(f"hits >= {MIN_TEXTS}")
+    hits, misses, rows = F.col("hits"), F.col("misses"), F.col("hits") + F.col("misses")
+    evidence = hits * F.log(hits / rows / share) + F.when(misses > 0, misses * F.log(misses / rows / max(1 - share, 1e-9))).otherwise(0.0)
+    counts = counts.withColumn("evidence", F.round(evidence, 6))
+    enough = F.col("evidence") >= MIN_TEXTS * math.log(1 / share) - 1e-5
+    found = counts.where(enough & (hits * others >= MIN_RATIO * misses * toxic)).collect()  # bounded by the sample
+    found.sort(key=lambda r: (r["evidence"], not r["stem"].endswith("*"), len(r["stem"]), r["stem"]), reverse=True)
     chosen: list[str] = []
     for row in found:
         letters = row["stem"].rstrip("*")
