@@ -41,6 +41,15 @@ def test_insults_that_clean_texts_quote_are_learned(spark):
     assert "blockhead" in learn_insults(spark.createDataFrame(rows, "text string, toxic int"))
 
 
+def test_insults_after_apostrophes_and_short_ones(spark):
+    grammar = Grammar(["idiot"])
+    assert grammar.patterns("Voilà l'idiot") == grammar.patterns("the idiot's car") == {("insult", "loose", "asserted")}
+    assert grammar.patterns("He isn't an idiot") == {("insult", "aimed", "denied")}
+    # Texts made up for the test.
+    rows = [(f"{chr(97 + i) * 5} oaf {chr(98 + i) * 5}", 1) for i in range(20)] + [("fine weather", 0)] * 100
+    assert learn_insults(spark.createDataFrame(rows, "text string, toxic int")) == ["oaf"]
+
+
 def test_toxicity_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (2, "", 0), (None, "a fool", 0)], "doc_id long, text string, score int")
     model = ToxicityModel(["fool"], -4.0, 8.0, dict.fromkeys(PATTERNS, 0.0))

@@ -42,7 +42,8 @@ DEEDS, AIMS, MANNERS = ("insult", "threat"), ("aimed", "loose"), ("asserted", "d
 PATTERNS = list(product(DEEDS, AIMS, MANNERS))
 
 CLAUSE = re.compile(r"[.!?;:\n]")
-WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+# An apostrophe ends a word, as in l'idiot, but for the negations that have one.
+WORD = re.compile("|".join([*(rf"\b{word}\b" for word in NEGATIONS if "'" in word), r"[^\W\d_]+"]))
 
 
 def clause_patterns(marks: list[str]) -> set[tuple[str, str, str]]:
@@ -109,10 +110,15 @@ class Grammar:
 
 def _with_stems(word: str) -> Column:
     """A word itself and its stems of MIN_STEM letters and more, which end in a star."""
-    sizes = F.sequence(F.lit(MIN_STEM), F.least(F.length(word), F.lit(MAX_STEM)))
+    sizes = F.filter(F.sequence(F.lit(MIN_STEM), F.lit(MAX_STEM)), lambda size: size <= F.length(word))
     return F.concat(F.array(word), F.transform(sizes, lambda size: F.concat(F.substring(F.col(word), F.lit(1), size), F.lit("*"))))
 
 
+def _alike(one: str, other: str) -> bool:
+    """Whether one begins with the other; words shorter than a stem are alike only if they are equal."""
+    return one == other or (min(len(one), len(other)) >= MIN_STEM and (one.startswith(other) or other.startswith(one)))
+
+
 def learn_insults(texts: DataFrame) -> list[str]:
     """Words and stems of ``texts(text, toxic)`` that toxic texts have in many places and much more often than others.
 
@@ -131,7 +137,7 @@ def learn_insults(texts: DataFrame) -> list[str]:
         "words", lambda word, i: F.struct(word.alias("word"), F.xxhash64(F.get("words", i - 1), F.get("words", i + 1)).alias("place"))
     )
     places = texts.select("toxic", F.monotonically_increasing_id().alias("row"), words.alias("words")).select("toxic", "row", F.inline(neighbours))
-    places = places.where(F.length("word") >= MIN_STEM).groupBy("toxic", "row", "word").agg(F.min("place").alias("place"))
+    places = places.where(~F.col("word").isin(THREATS + TARGETS + NEGATIONS + REPORTS)).groupBy("toxic", "row", "word").agg(F.min("place").alias("place"))
     places = places.select("toxic", "row", "place", F.explode(_with_stems("word")).alias("stem")).groupBy("toxic", "row", "stem").agg(F.min("place").alias("place"))
     counts = places.select("toxic", "stem", "place").distinct().groupBy("stem")
     counts = counts.agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("misses")).where(f"hits >= {MIN_TEXTS}")
@@ -144,7 +150,7 @@ def learn_insults(texts: DataFrame) -> list[str]:
     chosen: list[str] = []
     for row in found:
         letters = row["stem"].rstrip("*")
-        if not any(letters.startswith(c.rstrip("*")) or c.startswith(letters) for c in chosen):
+        if not any(_alike(letters, c.rstrip("*")) for c in chosen):
             chosen.append(row["stem"])
     return chosen
 
