@@ -23,3 +23,13 @@ def test_templates(spark):
     expected += [(23, "http://c.example", "\n".join(["word é"] * 20_000)), (24, "http://a.example/x", "unlike the others")]
     assert got == expected
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_article_elements_are_taken_whole(spark):
+    page = (
+        "<body><div>Welcome</div><article><h1>T{n}</h1><div class=content><p>{text}</p><ul><li>Same list</ul></div></article></body>"
+    )
+    rows = [(n, "http://a.example/", page.format(n=n, text=f"word{n} " * 200)) for n in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    assert got == {n: f"T{n}\n{' '.join([f'word{n}'] * 200)}\nSame list" for n in range(8)}

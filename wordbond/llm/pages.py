@@ -6,8 +6,8 @@ each page) is condensed to a hash; elements with equal vectors form an equivalen
 elements occur once a page nest into the template, and what the pages put between them are its slots.
 
 Slots that menus, footers, adverts and the like use are known by their names, and slots that say the same on every page are
-part of the template.  Of the rest, the innermost element that holds nearly all of the host's text is
-the article, and a page's text is what that element holds there.
+part of the template.  The article is the outermost article element that the template has, with all it holds; in a
+template without one, it is the innermost element that holds nearly all of the host's text.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from wordbond.llm.words import slices
 from wordbond.session import work_dir
 from wordbond.sources.tables import save_and_reload
 
-ARTICLE_SHARE = 0.98  # of a host's text that the article element must hold
+ARTICLE_SHARE = 0.98  # of a host's text that the article must hold if it is no article element
+OUTERMOST_ARTICLE = r"^(?:/(?!article\b)[^/]*)*/article(?:\.[^/]*)?$"
 MIN_SAME_PAGES = 5  # pages that must agree before a text counts as part of the template
 
 TOKENS = re.compile(
@@ -101,9 +102,14 @@ def _within(path: str, element: str) -> bool:
 
 
 def text_of(runs: list[Run], article: str | None, template: list[str]) -> str:
-    """Blocks of the article element, one a line; of the whole page if it lacks that element."""
+    """Blocks of the article, one a line; of the whole page if it lacks that element.
+
+    Elements of ``template`` are left out, except in an article element, which is taken whole.
+    """
     if article is None or not any(_within(run.path, article) for run in runs):
         article = ""
+    elif re.match(OUTERMOST_ARTICLE, article):
+        template = []
     blocks: list[list[str]] = [[]]
     pending = False
     for run in runs:
@@ -163,11 +169,13 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     )
     holds_article = F.filter("slots", lambda slot: slot["chars"] >= ARTICLE_SHARE * F.col("most"))
     deepest = F.array_max(F.transform(holds_article, lambda slot: F.struct(F.size(F.split(slot["path"], "/")), slot["path"])))
+    articles = F.filter("slots", lambda slot: slot["path"].rlike(OUTERMOST_ARTICLE))
+    largest = F.array_max(F.transform(articles, lambda slot: F.struct(slot["chars"], slot["path"])))
     fixed = F.filter(
         "slots",
         lambda slot: slot["same"] & (slot["pages"] >= MIN_SAME_PAGES) & (2 * slot["chars"] < F.col("most")),
     )
-    return slots.select("host", deepest["path"].alias("article"), fixed["path"].alias("template"))
+    return slots.select("host", F.coalesce(largest["path"], deepest["path"]).alias("article"), fixed["path"].alias("template"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
