@@ -33,3 +33,14 @@ def test_article_elements_are_taken_whole(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
     assert got == {n: f"T{n}\n{' '.join([f'word{n}'] * 200)}\nSame list" for n in range(8)}
+
+
+def test_names_do_not_discard_the_article(spark):
+    pages = [
+        "<body class='has-sidebar'><div class='layout no-comments'><p>One</p></div><div class=sidebar>x</div></body>",
+        "<div class=widget><article class=comment><div class='article-header'><h1>Two</h1></div></article></div>",
+        "<article>Three</article><div class=related><article>Teaser</article></div><div class='cookie-notice'>x</div>",
+    ]
+    rows = [(n, f"http://{n}.example/", page) for n, page in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {0: "One", 1: "Two", 2: "Three"}

@@ -44,7 +44,8 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 CONTAINERS = set("html head body main article section div nav aside header footer form ul ol dl table figure dialog menu".split())
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption blockquote pre address hr details summary".split())
 NOT_TEXT = set("head nav aside footer form dialog menu".split())
-# Words in class, id or role that mark menus, notices, adverts, reader comments and other page furniture.
+NEVER_FURNITURE = set("html body main article".split())
+# Names made up of these words only, as class, id or role, mark menus, notices, adverts, reader comments and other page furniture.
 FURNITURE = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices "
     "alert popup modal overlay newsletter subscribe subscription signup login search sidebar menu nav navbar navigation breadcrumb "
@@ -62,11 +63,19 @@ class Run:
     new_block: bool
 
 
-def read_page(page: str) -> tuple[list[Run], list[str]]:
-    """Text of a page outside page furniture, and the paths of all container elements outside it."""
+def read_page(page: str, holders: frozenset[int] = frozenset()) -> tuple[list[Run], list[str]]:
+    """Text of a page outside page furniture, and the paths of all container elements outside it.
+
+    Names never make furniture of html, body, main and article elements, nor of elements that hold the page's article:
+    if all main and article elements are within furniture by name, the page is read again with the places of
+    the elements around them as ``holders``.
+    """
     runs: list[Run] = []
     paths: list[str] = []
     stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, within page furniture
+    named: list[tuple[int, int]] = []  # depth and place of open elements that are furniture by name
+    around: set[int] = set()
+    has_article = False
     new_block = True
     for token in TOKENS.finditer(page):
         _, closing, tag, attributes, text = token.groups()
@@ -85,15 +94,26 @@ def read_page(page: str) -> tuple[list[Run], list[str]]:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
                 if depth:
                     del stack[depth:]
+                    named = [element for element in named if element[0] < depth]
                 continue
             names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
             words = {word for word in re.split(r"[^a-z]+", names) if word}
-            outside = stack[-1][2] or tag in NOT_TEXT or bool(words & FURNITURE)
+            outside = stack[-1][2] or tag in NOT_TEXT
             outside = outside or (tag == "header" and not any(open_tag == "article" for open_tag, *_ in stack))
+            if tag in NEVER_FURNITURE:
+                if tag in ("main", "article"):
+                    has_article = has_article or not outside
+                    if not any(open_tag in NOT_TEXT for open_tag, *_ in stack):
+                        around.update(place for _, place in named)
+            elif token.start() not in holders and any(set(re.findall("[a-z]+", name)) <= FURNITURE for name in names.split() if re.search("[a-z]", name)):
+                outside = True
+                named.append((len(stack), token.start()))
             path = f"{stack[-1][1]}/{'.'.join([tag, *sorted(words)])}"
             stack.append((tag, path, outside))
             if not outside:
                 paths.append(path)
+    if around and not has_article and not holders:
+        return read_page(page, frozenset(around))
     return runs, paths
 
 
