@@ -27,10 +27,17 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*docs.columns).alias("doc"), "text")
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``rejected(doc_id)``, which is saved first so that its size is known to the join."""
-    ids = save_and_reload(rejected, f"{work_dir(docs.sparkSession, 'pipeline')}/rejected")
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+def _keyed_rows(docs: DataFrame) -> DataFrame:
+    """Rows (doc, text, key), saved so that keys stay: ids may be null or repeated, keys are not."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("key"))
+    rows = save_and_reload(rows, f"{work_dir(docs.sparkSession, 'pipeline')}/keyed")
+    return rows.select("doc", F.col("doc.text").alias("text"), "key")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Documents whose key is not in ``rejected(key)``, which is saved first so that its size is known to the join."""
+    keys = save_and_reload(rejected, f"{work_dir(rows.sparkSession, 'pipeline')}/rejected")
+    return rows.join(keys, "key", "left_anti").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -46,14 +53,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    return _without(docs, near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id"))
+    """Keep one document of every group of near copies: one with the smallest id, or with none if no id is known."""
+    rows = _keyed_rows(docs)
+    ranked = rows.select("text", F.struct(F.col("doc.doc_id").isNull().alias("unknown"), "doc.doc_id", "key").alias("rank"))
+    groups = near_duplicate_groups(ranked, id_col="rank")
+    return _without(rows, groups.where("rank.key <> component_id.key").select("rank.key"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep documents of which less than a twentieth is benchmark text."""
-    found = find_contamination(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return _without(docs, found.where("contaminated").select("doc_id"))
+    rows = _keyed_rows(docs)
+    found = find_contamination(rows, spark.read.parquet(f"{tables}/benchmark.parquet"), id_col="key")
+    return _without(rows, found.where("contaminated").select("key"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
