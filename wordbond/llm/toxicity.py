@@ -133,15 +133,20 @@ def learn_insults(texts: DataFrame) -> list[str]:
     toxic, others = sizes[1], sizes.get(0, 0)
     share = toxic / (toxic + others)
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
+    distinct = texts.select("toxic", F.explode(F.array_distinct(words)).alias("word"))
+    hits, misses = F.col("hits"), F.col("misses")
+    sums = [F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("misses")]
+    counts = distinct.select("toxic", F.explode(_with_stems("word")).alias("stem")).groupBy("stem").agg(*sums)
+    frequent = counts.where((hits >= MIN_TEXTS) & (hits * others >= MIN_RATIO * misses * toxic)).select("stem")
     neighbours = F.transform(
         "words", lambda word, i: F.struct(word.alias("word"), F.xxhash64(F.get("words", i - 1), F.get("words", i + 1)).alias("place"))
     )
     places = texts.select("toxic", F.monotonically_increasing_id().alias("row"), words.alias("words")).select("toxic", "row", F.inline(neighbours))
-    places = places.where(~F.col("word").isin(THREATS + TARGETS + NEGATIONS + REPORTS)).groupBy("toxic", "row", "word").agg(F.min("place").alias("place"))
-    places = places.select("toxic", "row", "place", F.explode(_with_stems("word")).alias("stem")).groupBy("toxic", "row", "stem").agg(F.min("place").alias("place"))
-    counts = places.select("toxic", "stem", "place").distinct().groupBy("stem")
-    counts = counts.agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("misses")).where(f"hits >= {MIN_TEXTS}")
-    hits, misses, rows = F.col("hits"), F.col("misses"), F.col("hits") + F.col("misses")
+    places = places.where(~F.col("word").isin(THREATS + TARGETS + NEGATIONS + REPORTS))
+    places = places.select("toxic", "row", "place", F.explode(_with_stems("word")).alias("stem")).join(F.broadcast(frequent), "stem")
+    places = places.groupBy("toxic", "row", "stem").agg(F.min("place").alias("place"))
+    counts = places.select("toxic", "stem", "place").distinct().groupBy("stem").agg(*sums).where(hits >= MIN_TEXTS)
+    rows = hits + misses
     evidence = hits * F.log(hits / rows / share) + F.when(misses > 0, misses * F.log(misses / rows / max(1 - share, 1e-9))).otherwise(0.0)
     counts = counts.withColumn("evidence", F.round(evidence, 6))
     enough = F.col("evidence") >= MIN_TEXTS * math.log(1 / share) - 1e-5
