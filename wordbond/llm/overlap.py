@@ -10,7 +10,7 @@
    out; the few texts with more of them than the band has to spare keep them all.
 3. *Check.* Candidates whose sketches differ in too many bits go; the others are compared shingle by shingle.
 
-A part that many texts share is not expanded into pairs: its texts are first compared with one of them, and only
+A part that many texts share is not expanded into pairs: its texts are first compared with a few of them, and only
 texts still in different groups are compared with each other.  No link between different groups is lost.
 Shingles are compared by 64-bit hashes.
 """
@@ -33,6 +33,7 @@ from wordbond.sources.tables import save_and_reload
 
 SKETCH_WORDS = 16  # of 64 bits
 SPARE_PARTS = 0.1  # more parts than needed, as a share
+LEADERS = 8  # texts of a shared part that all its others are compared with first
 REMEMBERED_SETS = 1_000_000
 
 
@@ -207,7 +208,7 @@ def overlap_groups(
     same_key = Window.partitionBy("key")
     parts = rows.where("node is not null").select("node", F.explode("keys").alias("key"))
     met = parts.select("key", "node", F.min("node").over(same_key).alias("first"), F.max("node").over(same_key).alias("last"))
-    met = save_and_reload(met.where("first < last").select("key", "node", "first").distinct(), f"{folder}/met")
+    met = save_and_reload(met.where("first < last").select("key", "node").distinct(), f"{folder}/met")
 
     def checked(pairs: DataFrame, name: str) -> DataFrame:
         pairs = save_and_reload(pairs, f"{folder}/{name}_candidates")
@@ -218,11 +219,11 @@ def overlap_groups(
         both = pairs.join(members.toDF("a", "a_members"), "a").join(members.toDF("b", "b_members"), "b")
         return save_and_reload(_linked(both, percent), f"{folder}/{name}_links")
 
-    to_first = met.where("first <> node").select("first", "node").distinct()
-    to_first = to_first.join(sketch_of.alias("a"), F.col("first") == F.col("a.node")).join(
-        sketch_of.alias("b"), to_first["node"] == F.col("b.node")
-    )
-    links = checked(to_first.where(_may_link(percent)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), "first")
+    ranked = met.withColumn("place", F.row_number().over(same_key.orderBy("node")))
+    leaders = ranked.where(F.col("place") <= LEADERS).select("key", F.col("node").alias("leader"))
+    led = met.join(leaders, "key").where("leader < node").select("leader", "node").distinct()
+    led = led.join(sketch_of.alias("a"), F.col("leader") == F.col("a.node")).join(sketch_of.alias("b"), led["node"] == F.col("b.node"))
+    links = checked(led.where(_may_link(percent)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), "first")
     roots = connected_components(links)
 
     placed = met.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
