@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from builders import F1_LINES, corpus_lines
 from pyspark.sql import functions as F
 
 from wordbond.plans import collocations as coll
+from wordbond.plans import merge
 from wordbond.plans.merge import current_counts, current_report, merge_lines, withdraw_lines
 
 
@@ -55,3 +57,41 @@ def test_withdrawn_lines_leave_counts_and_reports(spark, scratch_dir):
         assert _as_dict(withdraw_lines(store, bad, both)) == before
         assert sorted(current_report(spark, store).collect()) == report
     assert _as_dict(merge_lines(store, bad, report=coll.Settings())) == full
+
+
+def test_failed_withdrawal_changes_nothing_later_either(spark, scratch_dir, monkeypatch):
+    store = f"{scratch_dir}/store"
+    good, bad, new = (
+        corpus_lines(spark, values, start_id=start)
+        for values, start in ((F1_LINES, 0), (["fig\t1990\t3", "red\t1990\t10"], 100), (["wine\t1995\t5"], 200))
+    )
+    merge_lines(store, good)
+    before = _as_dict(current_counts(spark, store))
+    full = _as_dict(merge_lines(store, bad))
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(merge, "_write_counts", fail)
+        with pytest.raises(OSError):
+            withdraw_lines(store, bad, good.unionByName(bad))
+    assert _as_dict(current_counts(spark, store)) == full
+    assert _as_dict(merge_lines(store, bad)) == full  # still applied, so not counted again
+    wine = ("eng", 1990, "wine", None)
+    assert _as_dict(merge_lines(store, new)) == full | {wine: full[wine] + 5}
+    assert _as_dict(withdraw_lines(store, bad, good.unionByName(bad).unionByName(new))) == before | {wine: before[wine] + 5}
+    assert _as_dict(merge_lines(store, bad)) == full | {wine: full[wine] + 5}
+
+
+def test_report_covers_merges_that_did_not_renew_it(spark, scratch_dir):
+    store, once = f"{scratch_dir}/store", f"{scratch_dir}/once"
+    first = corpus_lines(spark, F1_LINES)
+    second = corpus_lines(spark, ["strong\t1985\t10", "tea\t1985\t30", "ale\t1985\t9", "strong tea\t1985\t7"], start_id=100)
+    third = corpus_lines(spark, ["New York\t2001\t3"], start_id=200)
+    merge_lines(store, first, report=coll.Settings())
+    merge_lines(store, second)
+    assert current_report(spark, store) is None
+    merge_lines(store, third, report=coll.Settings())
+    merge_lines(once, first.unionByName(second).unionByName(third), report=coll.Settings())
+    assert sorted(current_report(spark, store).collect()) == sorted(current_report(spark, once).collect())

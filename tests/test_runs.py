@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from builders import F1_LINES, corpus_lines
 from pyspark.sql import functions as F
@@ -89,3 +91,38 @@ def test_replaced_output_changes_only_when_complete(spark, scratch_dir):
     second = convert_lines(corpus_lines(spark, ["red\t1990\t7"]), path)
     assert [r.occurrences for r in second.collect()] == [7]
     assert spark.read.parquet(f"{current_folder(spark, path)}/records").first().occurrences == 7
+
+
+def test_restart_logs_every_step_when_it_happens(spark, scratch_dir, monkeypatch):
+    def event(number, run, step, status):
+        return (number, run, "eng", step, status, dt.datetime(2026, 1, 1, 0, number), None)
+
+    log = spark.createDataFrame(
+        [event(1, 1, "count", "failed"), event(2, 2, "count", "succeeded"), event(3, 3, "second_count", "succeeded"), event(4, 4, "score", "succeeded")],
+        schemas.STEP_LOG,
+    )
+    saved = spark.createDataFrame(
+        [(1, 2, "counts", "red, 199\t30"), (2, 2, "counts", "tea, 199\t40"), (3, 2, "counts", "red tea, 199\t12"), (4, 2, "counts", "*, 199\t100"),
+         (5, 3, "pair_stats", "red, tea, 199\t30, 40, 12, 100")],
+        schemas.SAVED_STAGES,
+    )
+    lines = corpus_lines(spark, F1_LINES)
+    report = run_jobs.finish_stopped_runs(log, saved, lines, f"{scratch_dir}/good")
+    assert {(r.run_id, r.decade, r.phrase) for r in report.collect()} >= {(1, 1990, "red tea"), (2, 1990, "red tea"), (3, 1990, "red tea")}
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(run_jobs.resume, "second_count_rows", fail)
+    with pytest.raises(OSError):
+        run_jobs.finish_stopped_runs(log, saved, lines, f"{scratch_dir}/bad")
+
+    def events(folder):
+        rows = spark.read.parquet(f"{scratch_dir}/{folder}/step_log").collect()
+        return {(r.run_id, r.step, r.status) for r in rows}
+
+    todo = {(1, "count"), *((run, step) for run in (1, 2) for step in ("first_count", "second_count")), *((run, "score") for run in (1, 2, 3))}
+    assert events("good") == {(*step, status) for step in todo for status in ("started", "succeeded")}
+    done = {(1, "count"), (1, "first_count"), (2, "first_count")}
+    broken = {(1, "second_count"), (2, "second_count")}
+    assert events("bad") == {(*s, x) for s in done for x in ("started", "succeeded")} | {(*s, x) for s in broken for x in ("started", "failed")}

@@ -138,7 +138,7 @@ def late_records(spark: SparkSession, tables_dir: str, allowance_seconds: int =
     carry_w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = part_max.withColumn("_carry", F.max("_pmax").over(carry_w)).select("_part", "_carry")
     ahead = F.greatest(F.col("_local_ahead"), F.col("_carry"))
-    lag = F.unix_micros(F.to_timestamp(ahead)) - F.unix_micros(F.to_timestamp(F.col("landed_at")))
+    lag = F.timestamp_diff("MICROSECOND", F.col("landed_at"), ahead)
     return (
         with_local.join(F.broadcast(carried), "_part", "left")
         .withColumn("_lag_us", lag)

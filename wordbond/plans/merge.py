@@ -35,6 +35,7 @@ from wordbond.operators.counts import KEY, count_ngrams, dedupe_records
 from wordbond.operators.stopwords import drop_preset_stop_words, drop_stop_words
 from wordbond.plans.collocations import Settings, pair_stats_of, rank_pairs
 from wordbond.sources import corpus
+from wordbond.sources.fs import child_names
 from wordbond.sources.tables import literal_rows, save_and_reload
 from wordbond.sources.versions import commit_version, committed_versions, version_numbers
 
@@ -76,14 +77,19 @@ def applied_ids(spark: SparkSession, store: str) -> DataFrame:
 
 
 def current_report(spark: SparkSession, store: str) -> DataFrame | None:
-    """Ranked pairs of every language and decade, as the latest committed version with a report left them."""
-    versions = sorted(set(version_numbers(spark, f"{store}/report")) & set(committed_versions(spark, store)))
-    return spark.read.parquet(f"{store}/report/version={versions[-1]}") if versions else None
+    """Ranked pairs of every language and decade; None if the latest committed version was not asked for a report."""
+    version = max(committed_versions(spark, store), default=0)
+    return _report(spark, store, version) if version in version_numbers(spark, f"{store}/report") else None
+
+
+def _report(spark: SparkSession, store: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{store}/report/version={version}")
 
 
 def _next_version(spark: SparkSession, store: str) -> int:
-    tables = ("delta", "counts", "touched", "commits")
-    return max([0, *(n for table in tables for n in version_numbers(spark, f"{store}/{table}"))]) + 1
+    """A number that no table has yet: what a failed attempt left behind must never be committed by a later one."""
+    used = (number for table in child_names(spark, store) for number in version_numbers(spark, f"{store}/{table}"))
+    return max(used, default=0) + 1
 
 
 def _write_counts(store: str, version: int, counts: DataFrame, touched: DataFrame, settings: Settings | None) -> None:
@@ -100,11 +106,20 @@ def _write_counts(store: str, version: int, counts: DataFrame, touched: DataFram
     touched.write.mode("errorifexists").parquet(f"{store}/touched/version={version}")
     if settings is None:
         return
+    # Decades that changed since the last report are ranked again too.
+    versions = committed_versions(spark, store)
+    last = max(set(versions) & set(version_numbers(spark, f"{store}/report")), default=0)
+    since = [number for number in versions if number > last]
     written = spark.read.schema(schemas.COUNTS).parquet(f"{store}/counts/version={version}")
+    renewed = touched
+    if since:
+        missed = _committed(spark.read.parquet(f"{store}/touched"), since).select(*PARTITION).distinct()
+        missed = missed.join(touched, PARTITION, "left_anti")
+        written = written.unionByName(current_counts(spark, store).join(F.broadcast(missed), PARTITION, "left_semi"))
+        renewed = touched.unionByName(missed)
     report = rank_pairs(pair_stats_of(written), settings)
-    before = current_report(spark, store)
-    if before is not None:
-        report = report.unionByName(before.join(touched, PARTITION, "left_anti"))
+    if last:
+        report = report.unionByName(_report(spark, store, last).join(renewed, PARTITION, "left_anti"))
     report.write.mode("errorifexists").parquet(f"{store}/report/version={version}")
 
 
@@ -113,7 +128,7 @@ def merge_lines(store: str, batch_lines: DataFrame, stop_words: Collection[str]
     """Add the counts of ``batch_lines`` to the store and commit a new version; returns the counts.
 
     ``stop_words=None`` applies each record's language preset.  With ``report``, the ranked pairs of the touched
-    decades are renewed in the same version.
+    decades are renewed in the same version, as are those of decades that merges without a report changed before.
     """
     spark = batch_lines.sparkSession
     version = _next_version(spark, store)
@@ -140,8 +155,8 @@ def merge_lines(store: str, batch_lines: DataFrame, stop_words: Collection[str]
 def withdraw_lines(store: str, delivery: DataFrame, all_lines: DataFrame, report: Settings = Settings()) -> DataFrame:
     """Take the lines of a faulty delivery back out of the store and commit a new version; returns the counts.
 
-    The decades that lose records are counted again from the lines in ``all_lines`` that still count, so a key goes
-    only with its last record.  The store must have been filled with the language presets.  Lines that are not in the
+    The decades that lose records are found from the delivery itself and counted again from the lines in ``all_lines`` that
+    still count, so a key goes only with its last record.  The store must have been filled with the language presets.  Lines that are not in the
     store are ignored, and a withdrawn line can be merged again later.
     """
     spark = delivery.sparkSession
@@ -149,10 +164,14 @@ def withdraw_lines(store: str, delivery: DataFrame, all_lines: DataFrame, report
     applied = applied_ids(spark, store)
     gone = delivery.select("line_id").distinct().join(applied, "line_id", "left_semi")
     gone = save_and_reload(gone, f"{store}/withdrawn/version={version}")
-    kept = dedupe_records(drop_preset_stop_words(corpus.valid_records(corpus.parse_ngram_lines(all_lines))))
-    touched = kept.join(gone, "line_id", "left_semi").select(*PARTITION).distinct()
+
+    def kept(lines: DataFrame) -> DataFrame:
+        return drop_preset_stop_words(corpus.valid_records(corpus.parse_ngram_lines(lines)))
+
+    touched = kept(delivery).join(gone, "line_id", "left_semi").select(*PARTITION).distinct()
     touched = save_and_reload(touched, f"{store}/losing/version={version}")
-    left = kept.join(touched, PARTITION, "left_semi").join(applied, "line_id", "left_semi").join(gone, "line_id", "left_anti")
+    left = kept(all_lines).join(F.broadcast(touched), PARTITION, "left_semi")
+    left = dedupe_records(left).join(applied, "line_id", "left_semi").join(gone, "line_id", "left_anti")
     _write_counts(store, version, count_ngrams(left), touched, report)
     commit_version(spark, store, version)
     return current_counts(spark, store)

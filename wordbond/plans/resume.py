@@ -22,12 +22,14 @@ RUN_TIES = ("w1", "w2", "c1", "c2", "c12")
 
 def stats_from_counts(counts_rows: DataFrame) -> DataFrame:
     """Pair statistics of saved counts: both words need word rows and the decade a total."""
-    pairs = counts_rows.where(F.col("kind") == "pair").select("run_id", "decade", "w1", "w2", F.col("cnt").alias("c12"))
-    words = counts_rows.where(F.col("kind") == "word").select("run_id", "decade", F.col("w1").alias("word"), "cnt")
-    totals = counts_rows.where(F.col("kind") == "total").select("run_id", "decade", F.col("cnt").alias("n"))
-    first = words.select("run_id", "decade", F.col("word").alias("w1"), F.col("cnt").alias("c1"))
-    second = words.select("run_id", "decade", F.col("word").alias("w2"), F.col("cnt").alias("c2"))
-    with_c1 = lookup_join(pairs, first, ["run_id", "decade", "w1"])
+    return second_count_rows(first_count_rows(counts_rows)[0], counts_rows)
+
+
+def second_count_rows(with_c1: DataFrame, counts_rows: DataFrame) -> DataFrame:
+    """Pair statistics from pairs with ``c1`` and the saved counts they came from."""
+    words, totals = (counts_rows.where(F.col("kind") == kind) for kind in ("word", "total"))
+    second = words.select("run_id", "decade", F.col("w1").alias("w2"), F.col("cnt").alias("c2"))
+    totals = totals.select("run_id", "decade", F.col("cnt").alias("n"))
     with_c2 = lookup_join(with_c1, second, ["run_id", "decade", "w2"])
     stats = lookup_join(with_c2, totals, ["run_id", "decade"])
     return stats.select("run_id", "decade", "w1", "w2", "c1", "c2", "c12", "n")

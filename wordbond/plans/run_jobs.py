@@ -49,17 +49,14 @@ REMAINING = {
 }
 
 
-def _log_remaining(spark: SparkSession, points: DataFrame, path: str, status: str, message: str | None = None) -> None:
-    """One event per (run, remaining step) in a single write."""
-    todo = F.when(F.col("last_done").isNull(), F.array(*[F.lit(s) for s in REMAINING[None]]))
-    for done, rest in REMAINING.items():
-        if done is not None:
-            todo = todo.when(F.col("last_done") == done, F.array(*[F.lit(s) for s in rest]))
-    events = points.select("run_id", "lang", F.explode(todo).alias("step")).select(
-        F.xxhash64(F.lit(uuid.uuid4().hex), "run_id", "step").alias("event_id"),
+def _log_step(points: DataFrame, path: str, step: str, status: str, message: str | None = None) -> None:
+    """One event for every run that still had to do ``step`` when it was restarted, in a single write."""
+    after = [done for done, rest in REMAINING.items() if step in rest and done is not None]
+    events = points.where(F.col("last_done").isNull() | F.col("last_done").isin(after)).select(
+        F.xxhash64(F.lit(uuid.uuid4().hex), "run_id").alias("event_id"),
         "run_id",
         "lang",
-        "step",
+        F.lit(step).alias("step"),
         F.lit(status).alias("status"),
         F.current_timestamp().cast("timestamp_ntz").alias("logged_at"),
         F.lit(message).cast("string").alias("message"),
@@ -67,50 +64,71 @@ def _log_remaining(spark: SparkSession, points: DataFrame, path: str, status: st
     events.write.mode("append").parquet(path)
 
 
-def restart_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Restart every stopped run from its furthest saved stage and finish it.
+def finish_stopped_runs(log: DataFrame, saved_lines: DataFrame, corpus_lines: DataFrame, out: str) -> DataFrame:
+    """Restart every stopped run after its last succeeded step and finish it; returns the ranked pairs per run.
 
-    Runs after ``count``, ``first_count`` or ``second_count`` resume from their saved lines; runs
-    with no succeeded step rerun from the corpus (one collocation job per language, tagged with
-    each run's id); finished runs are left alone.  All resumed runs are ranked in one plan keyed by
-    ``run_id`` and written as one report folder per run.
+    All runs do a step together, each from what its own last step saved; runs without a succeeded step start from the
+    corpus, which is counted once per language.  ``out`` gets one report folder per run and a ``step_log``
+    that has every repeated step as started, then succeeded or failed.  The first failure stops all.
     """
-    out = work_dir(spark, "restart_runs")
-    points = steps.restart_point(step_log(spark, tables_dir)).where(
-        F.col("last_done").isNull() | (F.col("last_done") != "score")
-    )
+    points = steps.restart_point(log).where(F.col("last_done").isNull() | (F.col("last_done") != "score"))
     points = save_and_reload(points, f"{out}/restart_points")
-    saved = saved_stages(spark, tables_dir)
+    fresh = points.where(F.col("last_done").isNull())
+    languages = sorted({corpus.corpus_language(r["lang"]) for r in fresh.select("lang").distinct().collect() if r["lang"]})
+    saved: dict[str, DataFrame] = {}
 
-    def of_runs(done: str, reader, name: str) -> DataFrame:
-        runs = points.where(F.col("last_done") == done).select("run_id")
-        return save_and_reload(reader(saved.join(runs, "run_id", "left_semi")), f"{out}/{name}")
+    def save(name: str, rows: DataFrame) -> None:
+        saved[name] = save_and_reload(rows, f"{out}/{name}")
 
-    parts = [
-        resume.resume_from_counts(of_runs("count", stages.read_counts, "counts")),
-        resume.resume_from_pairs_c1(of_runs("first_count", stages.read_pairs_c1, "pairs_c1")),
-        resume.resume_from_pair_stats(of_runs("second_count", stages.read_pair_stats, "pair_stats")),
-    ]
-    fresh = points.where(F.col("last_done").isNull())
-    for lang in sorted({r["lang"] for r in fresh.select("lang").distinct().collect() if r["lang"]}):
-        folder = corpus.corpus_language(lang)
-        report = coll.run_collocations(lines(spark, tables_dir), folder, f"{out}/rerun_{folder}").report
-        runs = fresh.where(F.col("lang") == lang).select("run_id", F.lit(folder).alias("lang"))
-        tagged = report.withColumn("lang", F.lit(folder)).join(runs, "lang", "inner")
-        parts.append(tagged.select(*resume.RESUME_COLUMNS))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-
-    log_path = f"{out}/step_log"
-    _log_remaining(spark, points, log_path, "started")
-    try:
+    def lines_of(done: str) -> DataFrame:
+        return saved_lines.join(points.where(F.col("last_done") == done).select("run_id"), "run_id", "left_semi")
+
+    def count() -> None:
+        for lang in languages:
+            save(f"{lang}_counts", coll.counts_of(coll.kept_records(corpus_lines, lang)))
+
+    def first_count() -> None:
+        for lang in languages:
+            counts = saved[f"{lang}_counts"]
+            save(f"{lang}_pairs_c1", attach_first_count(bigram_counts(counts), unigram_counts(counts)))
+        save("counts", stages.read_counts(lines_of("count")))
+        save("pairs_c1", resume.first_count_rows(saved["counts"])[0])
+
+    def second_count() -> None:
+        for lang in languages:
+            unigrams = unigram_counts(saved[f"{lang}_counts"])
+            stats = attach_total(attach_second_count(saved[f"{lang}_pairs_c1"], unigrams), decade_totals(unigrams))
+            save(f"{lang}_pair_stats", stats.select(*schemas.PAIR_STATS.fieldNames()))
+        resumed = resume.stats_from_pairs_c1(stages.read_pairs_c1(lines_of("first_count"))).drop("line_id")
+        save("pair_stats", resume.second_count_rows(saved["pairs_c1"], saved["counts"]).unionByName(resumed))
+
+    def score() -> None:
+        resumed = stages.read_pair_stats(lines_of("second_count")).select(*saved["pair_stats"].columns)
+        result = resume.rank_run_pairs(saved["pair_stats"].unionByName(resumed))
+        names = F.create_map(*(F.lit(x) for name in corpus.LANGUAGE_ALIASES for x in (name, corpus.corpus_language(name))))
+        runs = fresh.select("run_id", names[F.col("lang")].alias("lang"))
+        for lang in languages:
+            ranked = coll.rank_pairs(saved[f"{lang}_pair_stats"]).join(runs, "lang")
+            result = result.unionByName(ranked.select(*resume.RESUME_COLUMNS))
         result.write.mode("errorifexists").partitionBy("run_id").parquet(f"{out}/report")
-    except Exception as exc:
-        _log_remaining(spark, points, log_path, "failed", f"{type(exc).__name__}: {exc}")
-        raise
-    _log_remaining(spark, points, log_path, "succeeded")
-    return spark.read.schema(result.schema).parquet(f"{out}/report").select(*resume.RESUME_COLUMNS)
+        saved["report"] = points.sparkSession.read.schema(result.schema).parquet(f"{out}/report")
+
+    for step, action in {"count": count, "first_count": first_count, "second_count": second_count, "score": score}.items():
+        _log_step(points, f"{out}/step_log", step, "started")
+        try:
+            action()
+        except Exception as exc:
+            _log_step(points, f"{out}/step_log", step, "failed", f"{type(exc).__name__}: {exc}")
+            raise
+        _log_step(points, f"{out}/step_log", step, "succeeded")
+    return saved["report"].select(*resume.RESUME_COLUMNS)
+
+
+def restart_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restart every stopped run from its furthest saved stage and finish it."""
+    return finish_stopped_runs(
+        step_log(spark, tables_dir), saved_stages(spark, tables_dir), lines(spark, tables_dir), work_dir(spark, "restart_runs")
+    )
 
 
 # What each step of a launched run saves.

@@ -160,29 +160,29 @@ def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_report_text(spark, path).select("decade", "rank", "value")
 
 
-def replace_decade_report(spark: SparkSession, tables_dir: str, decade: int = 1990,
-                          report_path: str | None = None) -> DataFrame:
-    """Recompute one English decade and overwrite only that decade's folder of a saved report.
+def replace_decade(run: coll.RunOutputs, all_lines: DataFrame, lang: str, decade: int) -> DataFrame:
+    """Recompute one decade of a run's saved report and overwrite only that decade's folder; returns its rows.
 
-    Only records of the decade are counted, so ``n``, ``c1``, ``c2`` and ``c12`` come from its ten
-    years.  The write uses dynamic partition overwrite: the folders of other decades under
-    ``report_path`` are left untouched.
+    Only records of the decade are counted.  Other decades' files are left untouched.
     """
-    all_lines = lines(spark, tables_dir)
-    out_dir = work_dir(spark, "replace_decade_report")
-    target = report_path or f"{out_dir}/served_report"
-    parsed = corpus.parse_ngram_lines(corpus.select_corpus(all_lines, "eng"))
-    decade_lines = parsed.where(F.col("decade") == decade).select(*all_lines.columns)
-    run = coll.run_collocations(decade_lines, "eng", out_dir, coll.Settings())
+    records = coll.kept_records(all_lines, lang).where(F.col("decade") == decade)
+    counts = save_and_reload(coll.counts_of(records), f"{work_dir(all_lines.sparkSession, 'replace_decade')}/counts")
+    renewed = coll.report_rows(coll.rank_pairs(coll.pair_stats_of(counts)))
     (
-        order_report(run.report, ["decade"])
+        order_report(renewed, ["decade"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("decade")
-        .parquet(target)
+        .parquet(f"{run.out_dir}/report")
     )
-    served = spark.read.schema(run.report.schema).parquet(target)
-    return served.where(F.col("decade") == decade).select(*run.report.columns)
+    served = all_lines.sparkSession.read.schema(renewed.schema).parquet(f"{run.out_dir}/report")
+    return served.where(F.col("decade") == decade).select(*renewed.columns)
+
+
+def replace_decade_report(spark: SparkSession, tables_dir: str, decade: int = 1990) -> DataFrame:
+    """Save the English report of all decades, then recompute one of them and replace only its part."""
+    run = _run(spark, tables_dir, "eng", coll.Settings(), name="replace_decade_report")
+    return replace_decade(run, lines(spark, tables_dir), "eng", decade)
 
 
 def new_top_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

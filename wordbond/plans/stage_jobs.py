@@ -19,6 +19,7 @@ from wordbond.sources.tables import load_table, save_and_reload, save_table
 from wordbond.sources.text_layouts import (
     counts_lines,
     pair_stats_lines,
+    read_lines,
     read_report_text,
     write_lines,
     write_report_lines,
@@ -30,13 +31,6 @@ def saved_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus.read_table(spark, tables_dir, "saved_stages")
 
 
-def _read_text(spark: SparkSession, path: str, partitions: tuple[str, ...]) -> DataFrame:
-    """Read text folders back; partition folder values keep BIGINT/INT types."""
-    types = {"run_id": "bigint", "decade": "int"}
-    df = spark.read.option("lineSep", "\n").text(path)
-    return df.select(*(F.col(p).cast(types.get(p, "string")).alias(p) for p in partitions), "value")
-
-
 def log_steps(runs: DataFrame, path: str, step: str, status: str, message: str | None = None) -> None:
     """Append one step event per run (``runs`` has ``run_id`` and ``lang``) in a single write."""
     now = F.current_timestamp().cast("timestamp_ntz")
@@ -113,7 +107,7 @@ def first_count_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'first_count_stage')}/pairs_c1"
     rows = _parsed(spark, read_counts(spark, tables_dir), "first_count_stage")
     write_lines(resume.first_count_lines(rows), path, ("run_id",))
-    return _read_text(spark, path, ("run_id",))
+    return read_lines(spark, path, ("run_id",))
 
 
 def second_count_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +115,7 @@ def second_count_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'second_count_stage')}/pair_stats"
     rows = _parsed(spark, read_pairs_c1(spark, tables_dir), "second_count_stage")
     write_lines(resume.second_count_lines(rows), path, ("run_id",))
-    return _read_text(spark, path, ("run_id",))
+    return read_lines(spark, path, ("run_id",))
 
 
 def score_stage(spark: SparkSession, tables_dir: str) -> DataFrame:

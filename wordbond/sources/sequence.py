@@ -1,9 +1,8 @@
 """Reading corpus records stored as Hadoop SequenceFiles of (LongWritable key, Text value).
 
-Spark has no DataFrame reader for SequenceFiles, so this is the one place where records pass
-through an RDD: ``SparkContext.sequenceFile`` reads the splits on the executors and the rows are
-turned into a DataFrame.  Because that path moves rows through Python workers, a large corpus
-should be converted once with :func:`convert_sequence_corpus` and read as Parquet afterwards.
+Spark has no DataFrame reader for SequenceFiles, so this is the one place where records pass through an RDD.  It is
+made and turned into a DataFrame on the JVM side; no record goes through a Python worker.  A corpus that is
+read more than once should be converted with :func:`convert_sequence_corpus` and read as Parquet.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from wordbond.sources.corpus import corpus_language
 
 KEY_CLASS = "org.apache.hadoop.io.LongWritable"
 VALUE_CLASS = "org.apache.hadoop.io.Text"
+INPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
 SCHEMA = "line_id bigint, value string"
 
 # Folders of a language's corpus, by the number of words of its n-grams.
@@ -26,8 +26,18 @@ GRAM_FOLDERS = {1: "1gram", 2: "2gram"}
 
 def read_sequence_corpus(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``(line_id, value)`` rows of SequenceFiles; every record is kept, copies included."""
-    records = spark.sparkContext.sequenceFile(",".join(paths), KEY_CLASS, VALUE_CLASS)
-    return spark.createDataFrame(records, SCHEMA)
+    jvm = spark.sparkContext._jvm
+    python, encoders = jvm.org.apache.spark.api.python, jvm.org.apache.spark.sql.Encoders
+    records = spark.sparkContext._jsc.newAPIHadoopFile(
+        ",".join(paths),
+        *(jvm.java.lang.Class.forName(name) for name in (INPUT_FORMAT, KEY_CLASS, VALUE_CLASS)),
+        spark.sparkContext._jsc.hadoopConfiguration(),
+    )
+    # The converter needs its settings only for types other than numbers and text.
+    plain = python.WritableToJavaConverter(None)
+    pairs = python.PythonHadoopUtil.convertRDD(records.rdd(), plain, plain)
+    rows = spark._jsparkSession.createDataset(pairs, encoders.tuple(encoders.LONG(), encoders.STRING()))
+    return DataFrame(rows.toDF(), spark).toDF("line_id", "value")
 
 
 def convert_sequence_corpus(spark: SparkSession, paths: Sequence[str], out_path: str) -> DataFrame:

@@ -21,8 +21,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordbond.functions.columns import computed_once
+from wordbond.sources.fs import child_names
+from wordbond.sources.tables import literal_rows
 
 # Whole-line patterns of the three stage layouts (Java regex; \z is the very end of the value).
 COUNTS_PATTERN = r"^([^\n]*), (-?\d+)\t(-?\d+)\z"
@@ -131,17 +134,27 @@ def write_report_lines(ranked: DataFrame, path: str, groups: Sequence[str]) -> N
 REPORT_PATTERN = r"^\d+\t([^\n]*) : (\S+)\z"
 
 
+def read_lines(spark: SparkSession, path: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Lines written with one folder per value of ``groups``: the groups, then ``value``.
+
+    Without lines there are no group folders to tell the columns from, so an empty output is recognised by that.
+    """
+    types = {"run_id": "bigint", "decade": "int"}
+    keys = {group: types.get(group, "string") for group in groups}
+    if groups and not any(name.startswith(f"{groups[0]}=") for name in child_names(spark, path)):
+        columns = ", ".join(f"{group} {kind}" for group, kind in {**keys, "value": "string"}.items())
+        return literal_rows(spark, StructType.fromDDL(columns), [])
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(*(F.col(group).cast(kind).alias(group) for group, kind in keys.items()), "value")
+
+
 def read_report_text(spark: SparkSession, path: str, groups: Sequence[str] = ("decade",)) -> DataFrame:
     """Read report folders back as the groups, ``rank``, ``phrase``, ``log_lambda`` and ``value``.
 
     ``rank`` is the line's position in its folder; ``log_lambda`` is the score as written.
     """
-    keys = [F.col(g).cast("bigint" if g == "run_id" else "int").alias(g) for g in groups]
-    raw = spark.read.option("lineSep", "\n").text(path).select(
-        *keys,
-        "value",
-        F.input_file_name().alias("_file"),
-        F.monotonically_increasing_id().alias("_pos"),
+    raw = read_lines(spark, path, groups).select(
+        *groups, "value", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_pos")
     )
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy("_file", "_pos"))
     return raw.select(

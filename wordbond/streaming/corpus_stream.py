@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wordbond import schemas
+from wordbond.functions.columns import start_of_hour
 from wordbond.operators.counts import KEY, bigram_counts, count_ngrams, decade_totals, unigram_counts
 from wordbond.operators.joins import assemble_pair_stats
 from wordbond.operators.stopwords import drop_preset_stop_words
@@ -163,8 +164,7 @@ def served_collocations(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def _landing_rows(batch: DataFrame) -> DataFrame:
-    # Truncating the wall-clock time to the hour is a tumbling one-hour window with no zone shift.
-    hour = F.date_trunc("hour", F.col("landed_at")).cast("timestamp_ntz")
+    hour = start_of_hour(F.col("landed_at"))
     bad = F.col("reason").isNotNull()
     return batch.groupBy("lang", hour.alias("window_start")).agg(
         F.count(F.lit(1)).alias("records"),
