@@ -2,12 +2,13 @@
 
 The filters do not hold counts but steps of log frequency: an n-gram whose frequency reaches step 3 is entered
 as (n-gram, 1), (n-gram, 2) and (n-gram, 3).  Probing for ever higher steps, by halving, finds the quantised
-frequency again.  A word's probability mixes two probes: its frequency after the word before it, rounded
-down and discounted, and its frequency anywhere, weighted with what the known followers of that word leave over.
+frequency again.  A word's probability mixes two of them: its frequency after the word before it, which counts the more the
+better that word is known, and its frequency anywhere.
 
 Every word and pair of the training texts is entered.  Each filter holds one range of the n-grams' hashes, and their
-number grows with the training texts, not their size.  Workers get them in groups of bounded size and probe one
-group after another, so no worker ever holds the whole model.
+number grows with the training texts, not their size.  All occurrences in a range meet in one task, which counts them and
+enters them at once.  Workers get the filters in groups of bounded size and probe one group after another, so
+no worker ever holds the whole model.
 
 For comparison every text also gets the log probability of an add-half unigram model with exact counts.  Counts of frequent
 words, bounded by their share, are sent to the workers; those of rare words are joined.
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordbond.llm.words import BLANK_SEPARATED, TextSlice, mix, slices, split_words
@@ -29,16 +30,17 @@ from wordbond.session import work_dir
 from wordbond.sources.tables import save_and_reload
 
 COUNTED_SHARE = 2.5e-7  # words whose exact counts are sent to workers: four million at most
-DISCOUNT = 0.75  # taken off the count of every pair, for followers not seen yet
-TAKEN_STEPS = 16
+# A word seen c times lends its followers the weight t / (t + TRUST_AT), where t is c to the power TRUST_GROWTH.
+TRUST_GROWTH, TRUST_AT = 0.3, 10.0
 PROBES = 6
 BITS_PER_ENTRY = 10
-MIN_FILTERS = 64
-FILTER_ENTRIES = 8_000_000
+MIN_FILTERS = 32
+FILTER_ENTRIES = 2_000_000
+ENTERED_AT_ONCE = 250_000
 GROUP_BYTES = 64 << 20  # filters that a worker holds at a time
 END = np.uint64(0x5DEECE66D)  # the token after the last word of a text, and before the first
-TALLY_TOKENS = 4_000_000
-SCORED_TOKENS = 2_000_000  # looked up together, so that each group of filters is loaded once for them
+TALLY_TOKENS = 500_000
+SCORED_TOKENS = 1_000_000  # looked up together, so that each group of filters is loaded once for them
 
 
 def tokens_of(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -59,16 +61,21 @@ def pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 class FrequencyFilter:
     """A Bloom filter of (key, step) entries for every step up to the key's own."""
 
-    def __init__(self, keys: np.ndarray, steps: np.ndarray, entries: int | None = None):
-        self.steps = 0
-        self.bits = np.zeros((int(steps.sum()) if entries is None else entries) * BITS_PER_ENTRY // 8 + 8, np.uint8)
-        self.enter(keys, steps)
-
-    def enter(self, keys: np.ndarray, steps: np.ndarray) -> None:
-        self.steps = max(self.steps, int(steps.max(initial=0)))
-        step = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps) + 1
-        for place in self._places(np.repeat(keys, steps), step):
-            np.bitwise_or.at(self.bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
+    def __init__(self, keys: np.ndarray, steps: np.ndarray):
+        self.steps = int(steps.max(initial=0))
+        self.bits = np.zeros(int(steps.sum()) * BITS_PER_ENTRY // 8 + 8, np.uint8)
+        for step in range(1, self.steps + 1):
+            keys = keys[steps >= step]
+            steps = steps[steps >= step]
+            for start in range(0, len(keys), ENTERED_AT_ONCE):
+                for place in self._places(keys[start : start + ENTERED_AT_ONCE], step):
+                    np.bitwise_or.at(self.bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
+
+    @classmethod
+    def stored(cls, steps: int, bits: bytes) -> FrequencyFilter:
+        loaded = cls.__new__(cls)
+        loaded.steps, loaded.bits = steps, np.frombuffer(bits, np.uint8)
+        return loaded
 
     def _places(self, keys: np.ndarray, step: np.ndarray | int) -> Iterator[np.ndarray]:
         one = mix(keys + np.asarray(step, np.uint64) * np.uint64(0xD1342543DE82EF95))
@@ -111,22 +118,18 @@ def _passing_value(shared: Broadcast) -> list[FrequencyFilter]:
 
 
 @dataclass
-class LanguageModel:
-    """Groups of neighbouring filters, and the constants that a token's probability is made from.
-
-    A word's own hash has the steps of its count, two for every doubling; the inverted hash has the share that known
-    followers take, in steps of 1 / TAKEN_STEPS; a pair's hash has the steps of its count, one for every doubling.
-    """
+class FrequencyTable:
+    """Filters of neighbouring ranges of keys, in groups."""
 
     groups: list[Broadcast]
     filters: int
-    word_scale: float  # makes the quantised frequencies of known words add up to their true total
-    mass: float
 
-    def _steps(self, keys: np.ndarray) -> np.ndarray:
-        steps = np.zeros(len(keys), np.int64)
-        order = np.argsort(keys)
-        bounds = np.searchsorted(_range_of(keys[order], self.filters), np.arange(self.filters + 1))
+    def steps(self, keys: np.ndarray) -> np.ndarray:
+        """The quantised frequency of every key, 0 for unknown ones."""
+        steps = np.zeros(len(keys), np.uint8)
+        numbers = _range_of(keys, self.filters)
+        order = np.argsort(numbers, kind="stable")
+        bounds = np.searchsorted(numbers[order], np.arange(self.filters + 1))
         number = 0
         for group in self.groups:
             for part in group.value if len(self.groups) == 1 else _passing_value(group):
@@ -135,100 +138,94 @@ class LanguageModel:
                 number += 1
         return steps
 
+
+@dataclass
+class LanguageModel:
+    """Frequencies of words, two steps for every doubling, and of pairs, one step for every doubling."""
+
+    words: FrequencyTable
+    pairs: FrequencyTable
+    word_scale: float  # makes the quantised frequencies of known words add up to their true total
+    mass: float
+
     def log_probability(self, tokens: np.ndarray) -> np.ndarray:
         """log10 of each token's probability after the token before it."""
-        words, which = np.unique(tokens, return_inverse=True)
-        first = np.concatenate([[np.searchsorted(words, END)], which[:-1]])
-        pairs, place, pair_of = np.unique(pair_key(before(tokens), tokens), return_index=True, return_inverse=True)
-        count, taken, both = np.split(self._steps(np.concatenate([words, ~words, pairs])), [len(words), 2 * len(words)])
-        anywhere = np.where(count > 0, self.word_scale * (2.0 ** ((count - 1) / 2) + 0.5), 0.5) / self.mass
-        first, second = first[place], which[place]
-        after = np.where((both > 0) & (count[first] > 0), _follower_count(both) / 2.0 ** (count[first] / 2), 0.0)
-        left_over = 1 - np.minimum(taken[first], TAKEN_STEPS - 1) / TAKEN_STEPS
-        chance = after * (1 - 1 / TAKEN_STEPS) + left_over * anywhere[second]
-        return np.log10(np.minimum(chance, 1.0))[pair_of]
-
-
-def _follower_count(step: np.ndarray | Column) -> np.ndarray | Column:
-    """Count of a pair, rounded down to its step and discounted."""
-    return (F.pow(F.lit(2.0), step - 1) if isinstance(step, Column) else 2.0 ** (step - 1)) - DISCOUNT
-
-
-def _word_step(n: Column) -> Column:
-    return (F.floor(2 * F.log2(n * (1 + 1e-12))) + 1).cast("int")
-
-
-def _build_model(counts: DataFrame, pairs: DataFrame, total: int, distinct: int, folder: str) -> LanguageModel:
-    """From all words (token, n) and pairs (first, pair, n)."""
-    spark = counts.sparkSession
-    pair_step = F.length(F.bin("n"))
-    followers = pairs.groupBy("first").agg(F.sum(_follower_count(pair_step)).alias("followers"))
-    # Divided by the count rounded up, the shares of all followers stay below one.
-    taken = F.ceil((TAKEN_STEPS - 1) * F.col("followers") / F.pow(F.lit(2.0), F.col("step") / 2)).cast("int")
-    words = counts.select("token", _word_step(F.col("n")).alias("step")).join(followers.withColumnRenamed("first", "token"), "token", "left")
-    words = save_and_reload(words.select("token", "step", F.coalesce(taken, F.lit(0)).alias("taken")), f"{folder}/steps")
-    sums = words.agg(F.sum(F.col("step") + F.col("taken")), F.sum(F.pow(F.lit(2.0), (F.col("step") - 1) / 2) + 0.5)).first()
-    entries = int(sums[0] or 0) + int(pairs.agg(F.sum(pair_step)).first()[0] or 0)
-    filters = MIN_FILTERS + entries // FILTER_ENTRIES
-    room = int(1.02 * entries / filters) + 1000
+        distinct, which = np.unique(np.append(tokens, END), return_inverse=True)
+        step = self.words.steps(distinct)[which].astype(float)
+        step, first = step[:-1], np.concatenate([step[-1:], step[:-2]])
+        both = self.pairs.steps(pair_key(before(tokens), tokens)).astype(float)
+        anywhere = np.where(step > 0, self.word_scale * (2.0 ** ((step - 1) / 2) + 0.5), 0.5) / self.mass
+        # The pair's count rounded down over the word's count rounded up: followers never add up to more than one.
+        after = np.where((both > 0) & (first > 0), 2.0 ** (both - 1 - first / 2), 0.0)
+        trust = np.where(first > 0, 2.0 ** ((first - 1) / 2 * TRUST_GROWTH), 0.0)
+        trust = trust / (trust + TRUST_AT)
+        return np.log10(np.minimum(trust * after + (1 - trust) * anywhere, 1.0))
+
+
+def _steps_of(counts: np.ndarray, per_doubling: int) -> np.ndarray:
+    """1 for a count of one, and ``per_doubling`` more for every doubling."""
+    return np.floor(per_doubling * np.log2(counts) + 1e-9).astype(np.int64) + 1
+
+
+def _build_table(counts: DataFrame, most_entries: int, per_doubling: int, folder: str) -> FrequencyTable:
+    """Filters of all keys in ``counts(key, n)``, which may list a key more than once."""
+    filters = MIN_FILTERS + most_entries // FILTER_ENTRIES
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        built: dict[int, FrequencyFilter] = {}
-        for batch in batches:
-            keys, steps = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy().astype(np.int64)
-            numbers = _range_of(keys, filters)
-            for number in np.unique(numbers).tolist():
-                if number not in built:
-                    built[number] = FrequencyFilter(keys[:0], steps[:0], room)
-                built[number].enter(keys[numbers == number], steps[numbers == number])
-        for number, part in built.items():
-            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([part.steps]), pa.array([part.bits.tobytes()])], ["number", "steps", "bits"])
-
-    known = F.inline(F.array(F.struct(F.col("token").alias("key"), "step"), F.struct(F.bitwise_not("token").alias("key"), F.col("taken").alias("step"))))
-    every = words.select(known).unionByName(pairs.select(F.col("pair").alias("key"), pair_step.alias("step"))).where("step > 0")
-    number = F.shiftright(F.shiftrightunsigned("key", 32) * F.lit(filters).cast("long"), 32)
-    saved = save_and_reload(every.repartition(filters, number).mapInArrow(build, "number long, steps long, bits binary"), f"{folder}/filters")
-
-    groups, size = [], max(1, GROUP_BYTES * 8 // (room * BITS_PER_ENTRY))
-    for start in range(0, filters, size):
-        group = [FrequencyFilter(np.zeros(0, np.uint64), np.zeros(0, np.int64), 0) for _ in range(min(size, filters - start))]
-        for row in saved.where(F.col("number").between(start, start + len(group) - 1)).toArrow().to_pylist():
-            group[row["number"] - start].steps = row["steps"]
-            group[row["number"] - start].bits = np.frombuffer(row["bits"], np.uint8)
-        groups.append(spark.sparkContext.broadcast(group))
-    mass = total + 0.5 * (distinct + 1)
-    return LanguageModel(groups, filters, (total + 0.5 * distinct) / (sums[1] or 1.0), mass)
-
-
-def _tally(keys: list[np.ndarray]) -> list[np.ndarray]:
-    """Distinct rows of parallel key columns, and how often each occurs."""
-    joined = keys[0] if len(keys) == 1 else pair_key(*keys)
-    _, place, counts = np.unique(joined, return_index=True, return_counts=True)
-    return [*(column[place] for column in keys), counts]
-
-
-def _count(texts: DataFrame, names: list[str]) -> DataFrame:
-    """Occurrences of every token of texts(text), or of every pair of neighbours if ``names`` are first and pair."""
+        parts = [(batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()) for batch in batches if batch.num_rows]
+        if not parts:
+            return
+        keys, times = (np.concatenate(column) for column in zip(*parts))
+        parts.clear()
+        order = np.argsort(keys)
+        keys, times = keys[order], times[order]
+        begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        keys, times = keys[begin], np.add.reduceat(times, begin)
+        built = FrequencyFilter(keys, _steps_of(times, per_doubling))
+        number = int(_range_of(keys[:1], filters)[0])
+        yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([built.steps]), pa.array([built.bits.tobytes()])], ["number", "steps", "bits"])
+
+    number = F.shiftright(F.shiftrightunsigned("key", 32) * F.lit(filters).cast("long"), 32).cast("int")
+    ranges = counts.select("key", "n").repartitionById(filters, number)
+    saved = save_and_reload(ranges.mapInArrow(build, "number long, steps long, bits binary"), folder)
+
+    sizes = {row["number"]: row["size"] for row in saved.select("number", F.length("bits").alias("size")).collect()}
+    nothing = FrequencyFilter(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    groups, start = [], 0
+    while start < filters:
+        end, size = start, 0
+        while end < filters and (end == start or size + sizes.get(end, 0) <= GROUP_BYTES):
+            size += sizes.get(end, 0)
+            end += 1
+        group = [nothing] * (end - start)
+        for row in saved.where(F.col("number").between(start, end - 1)).toArrow().to_pylist():
+            group[row["number"] - start] = FrequencyFilter.stored(row["steps"], row["bits"])
+        groups.append(saved.sparkSession.sparkContext.broadcast(group))
+        start = end
+    return FrequencyTable(groups, filters)
+
+
+def _count(texts: DataFrame, pairs: bool) -> DataFrame:
+    """(key, n) of the tokens of texts(text), or of neighbouring ones; a key comes once for every block of tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[list[np.ndarray]] = []
+        waiting: list[np.ndarray] = []
 
         def flush() -> pa.RecordBatch:
-            columns = _tally([np.concatenate(column) for column in zip(*waiting)])
+            keys, times = np.unique(np.concatenate(waiting), return_counts=True)
             waiting.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], [*names, "n"])
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], ["key", "n"])
 
         for batch in batches:
             for part in slices(batch.column(0)):
                 tokens, _ = tokens_of(part)
-                waiting.append([tokens] if len(names) == 1 else [before(tokens), pair_key(before(tokens), tokens)])
-                if sum(len(k[0]) for k in waiting) >= TALLY_TOKENS:
+                waiting.append(pair_key(before(tokens), tokens) if pairs else tokens)
+                if sum(map(len, waiting)) >= TALLY_TOKENS:
                     yield flush()
         if waiting:
             yield flush()
 
-    counted = texts.mapInArrow(run, ", ".join(f"{name} long" for name in [*names, "n"]))
-    return counted.groupBy(*names).agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "key long, n long")
 
 
 def _to_numpy(rows: DataFrame) -> list[np.ndarray]:
@@ -246,16 +243,26 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     spark = docs.sparkSession
     folder = work_dir(spark, "perplexity")
     corpus = training.select(F.col(text_col).cast("string").alias("text"))
-    counts = save_and_reload(_count(corpus, ["token"]), f"{folder}/words")
-    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
+    counts = save_and_reload(_count(corpus, pairs=False).groupBy("key").agg(F.sum("n").alias("n")), f"{folder}/words")
+    step = F.floor(2 * F.log2("n") + 1e-9) + 1
+    sums = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
+        F.count("*").alias("distinct"),
+        F.coalesce(F.sum(step), F.lit(0)).alias("entries"),
+        F.coalesce(F.sum(F.pow(F.lit(2.0), (step - 1) / 2) + 0.5), F.lit(1.0)).alias("quantised"),
+    ).first()
     total, distinct = int(sums["total"]), int(sums["distinct"])
-    words, word_counts = _to_numpy(counts.where(F.col("n") >= COUNTED_SHARE * total).select("token", "n"))
+    all_mass = total + 0.5 * (distinct + 1)
+    words, word_counts = _to_numpy(counts.where(F.col("n") >= COUNTED_SHARE * total).select("key", "n"))
     order = np.argsort(words)
     words, word_counts = words[order], word_counts[order].astype(np.int64)
-    pairs = save_and_reload(_count(corpus, ["first", "pair"]), f"{folder}/pairs")
-    model = _build_model(counts, pairs, total, distinct, folder)
-
-    all_mass = total + 0.5 * (distinct + 1)
+    model = LanguageModel(
+        _build_table(counts, int(sums["entries"]), 2, f"{folder}/word_filters"),
+        # A pair seen n times has at most n steps.
+        _build_table(_count(corpus, pairs=True), total, 1, f"{folder}/pair_filters"),
+        (total + 0.5 * distinct) / sums["quantised"],
+        all_mass,
+    )
     shared = spark.sparkContext.broadcast((words, np.log10((word_counts + 0.5) / all_mass)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,11 +278,10 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 base = np.zeros(len(tokens))
                 base[counted] = logs[place[counted]]
                 sums = [np.add.reduceat(v, rows[:-1]) for v in (counted.astype(np.int64), base, score)]
-                row, token, times = _tally([np.repeat(np.arange(len(ids)), np.diff(rows))[~counted].view(np.uint64), tokens[~counted]])
-                order = np.argsort(row, kind="stable")
-                rare = pa.StructArray.from_arrays([pa.array(token[order].view(np.int64)), pa.array(times[order])], ["token", "times"])
-                offsets = np.searchsorted(row[order], np.arange(len(ids) + 1, dtype=np.uint64)).astype(np.int32)
-                columns = [pa.array(np.diff(rows)), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(offsets), rare)]
+                row = np.repeat(np.arange(len(ids)), np.diff(rows))[~counted]
+                offsets = np.searchsorted(row, np.arange(len(ids) + 1)).astype(np.int32)
+                rare = pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[~counted].view(np.int64)))
+                columns = [pa.array(np.diff(rows)), *map(pa.array, sums), rare]
                 yield pa.RecordBatch.from_arrays([ids, *columns], ["id", "n_tokens", "counted", "base", "score", "rare"])
             waiting.clear()
 
@@ -289,18 +295,17 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    fields = f"id {kind}, n_tokens long, counted long, base double, score double, rare array<struct<token: long, times: long>>"
+    fields = f"id {kind}, n_tokens long, counted long, base double, score double, rare array<long>"
     scored = texts.mapInArrow(run, fields).withColumn("row", F.monotonically_increasing_id())
     scored = save_and_reload(scored, f"{folder}/texts")
 
     seen = F.coalesce("n", F.lit(0))
     rare = (
-        scored.select("row", F.inline("rare"))
-        .join(counts, "token", "left")
+        scored.select("row", F.explode("rare").alias("key"))
+        .join(counts, "key", "left")
         .groupBy("row")
         .agg(
-            F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-            F.sum(F.col("times") * F.log10((seen + 0.5) / all_mass)).alias("rare_base"),
+            F.count_if(seen > 0).alias("rare_known"), F.sum(F.log10((seen + 0.5) / all_mass)).alias("rare_base")
         )
     )
     return scored.join(rare, "row", "left").select(
