@@ -1,7 +1,7 @@
 """Encoding texts with a lower-case, word-end byte-pair vocabulary, and decoding them again.
 
 The tokenizer file says how texts are normalised (NFC, white space, lower case) and pre-split; no piece spans
-white space, so every blank-separated word is encoded once and looked up from then on.  Encoding a
+white space, so blank-separated words are encoded once and looked up from then on, as are the pieces they are made of.  Encoding a
 piece follows the merge automaton; decoding writes the labels of the arcs, separated by blanks as the
 file names no decoder.
 """
@@ -12,6 +12,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from wordbond.llm.merges import MergeAutomaton, Vocabulary, byte_symbols
 from wordbond.llm.words import slices
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 250_000
 # Python splits at these control characters too; for the tokenizer they are not white space.
 NOT_BLANK = re.compile("[\x1c-\x1f]")
 BYTES_TO_SYMBOLS = dict(enumerate(byte_symbols()))
@@ -42,6 +43,8 @@ class WordTokenizer(dict):
         vocabulary = Vocabulary.from_json(file_text)
         self.automaton = MergeAutomaton(vocabulary)
         self.special = vocabulary.special
+        self.older: dict[str, bytes] = {}
+        self.known_pieces: dict[str, bytes] = {}
         self.pieces = regex.compile(split["pattern"]["Regex"])
         self.special_strings = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")")
         labels = vocabulary.ids | vocabulary.special
@@ -50,18 +53,29 @@ class WordTokenizer(dict):
             self.labels[token] = label
 
     def __missing__(self, word: str) -> bytes:
-        tokens: list[int] = []
-        for part in self.special_strings.split(word):
-            if part in self.special:
-                tokens.append(self.special[part])
-                continue
-            # Letter by letter: the tokenizer knows no special form for a sigma at the end of a word.
-            lowered = "".join(map(str.lower, unicodedata.normalize("NFC", part)))
-            for piece in self.pieces.findall(lowered):
-                tokens += self.automaton.encode(piece.encode().decode("latin-1").translate(BYTES_TO_SYMBOLS))
+        encoded = self.older.get(word)
+        if encoded is None:
+            encoded = b"".join(self._encode_part(part) for part in self.special_strings.split(word))
         if len(self) >= CACHED_WORDS:
+            # Words used since the last time stay within reach.
+            self.older = dict(self)
             self.clear()
-        self[word] = encoded = np.array(tokens, np.int32).tobytes()
+        self[word] = encoded
+        return encoded
+
+    def _encode_part(self, part: str) -> bytes:
+        if part in self.special:
+            return np.int32(self.special[part]).tobytes()
+        # Letter by letter: the tokenizer knows no special form for a sigma at the end of a word.
+        lowered = part.lower() if part.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", part)))
+        found = [lowered] if lowered.isalpha() else self.pieces.findall(lowered)
+        return b"".join([self.known_pieces.get(piece) or self._encode_piece(piece) for piece in found])
+
+    def _encode_piece(self, piece: str) -> bytes:
+        tokens = self.automaton.encode(piece.encode().decode("latin-1").translate(BYTES_TO_SYMBOLS))
+        if len(self.known_pieces) >= CACHED_WORDS:
+            self.known_pieces.clear()
+        self.known_pieces[piece] = encoded = array("i", tokens).tobytes()
         return encoded
 
     def encode(self, text: str) -> bytes:

@@ -9,6 +9,11 @@ the word's encoding.
 A state is known by the last token read.  Copying the arcs of b's state for every merge would
 take billions of entries, so a copy is kept as a reference: the state after ab looks as the state after b did when
 the rule was applied.  `follows` looks an arc up through those references.
+
+Words are not given in tokens but in symbols.  To read those, the automaton is made deterministic over symbols: a
+state then stands for the last token of what was read, and for every arc that has been spelled in part.  Reading a word is one table
+look-up per symbol; going back from its end by the length of each state's last token gives the encoding.  The table
+is filled where words lead, as most of its states are never needed.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ import json
 from dataclasses import dataclass, field
 
 NEVER = 1 << 60
+NO_TOKEN = -1
+KEPT_STATES = 200_000
 END = "\0"  # byte-level symbols are all printable
 
 
@@ -55,7 +62,7 @@ class MergeAutomaton:
 
     vocabulary: Vocabulary
     tokens: dict[str, int] = field(default_factory=dict)  # spelling -> id, with END for the word-end mark
-    reach: dict[str, int] = field(default_factory=dict)  # first three symbols -> length of the longest such token
+    beginnings: set[str] = field(default_factory=set)  # what longer tokens begin with
     removed: dict[tuple[int, int], int] = field(default_factory=dict)  # arc (state, label) -> rule that removed it
     parts: dict[int, tuple[int, int, int]] = field(default_factory=dict)  # token -> (rule that made it, left, right)
     _known: dict[tuple[int, int], bool] = field(default_factory=dict)
@@ -64,11 +71,16 @@ class MergeAutomaton:
         ids = self.vocabulary.ids
         mark = self.vocabulary.word_end
         self.tokens = {t.removesuffix(mark) + END if mark and t.endswith(mark) else t: i for t, i in ids.items()}
-        for token in self.tokens:
-            for size in (1, 2, 3):
-                self.reach[token[:size]] = max(len(token), self.reach.get(token[:size], 0))
+        self.beginnings = {token[:size] for token in self.tokens for size in range(1, len(token))}
         for rule, (left, right) in enumerate(self.vocabulary.merges):
             self._add_gadget(rule, ids[left], ids[right], ids[left + right])
+        self._forget_table()
+
+    def _forget_table(self) -> None:
+        self._next: list[dict[str, int]] = [{}]  # state -> symbol -> state
+        self._last: list[tuple[int, int]] = [(NO_TOKEN, 0)]  # last token of what was read, and its length
+        self._begun: list[tuple[tuple[int, str], ...]] = [((NO_TOKEN, ""),)]  # (token before, symbols since)
+        self._numbers: dict[tuple, int] = {}
 
     def _add_gadget(self, rule: int, left: int, right: int, merged: int) -> None:
         self.removed[left, right] = rule
@@ -100,33 +112,45 @@ class MergeAutomaton:
                 return True
             copied, _, state = self.parts[state]
 
+    def _compile(self, state: int, symbol: str) -> int:
+        """Add the transition to the table: the state after reading ``symbol`` in ``state``."""
+        last, begun = (NO_TOKEN, 0), []
+        for before, spelled in self._begun[state]:
+            spelled += symbol
+            token = self.tokens.get(spelled)
+            # One arc at most can end here, since any text has one encoding.
+            if token is not None and last[0] == NO_TOKEN and (before == NO_TOKEN or self.follows(before, token)):
+                last = token, len(spelled)
+            if spelled in self.beginnings:
+                begun.append((before, spelled))
+        if last[0] != NO_TOKEN:
+            begun.append((last[0], ""))
+        known = (last, *begun)
+        number = self._numbers.setdefault(known, len(self._last))
+        if number == len(self._last):
+            self._next.append({})
+            self._last.append(last)
+            self._begun.append(tuple(begun))
+        self._next[state][symbol] = number
+        return number
+
     def encode(self, word: str) -> list[int]:
-        """Token ids of one pre-split word, given in the vocabulary's symbols.
-
-        Follows the longest arc that spells what comes next, and steps back where that leads nowhere.
-        """
-        word += END if self.vocabulary.word_end else ""
-        path: list[int] = []
-        ends = [0]
-        dead: set[tuple[int, int]] = set()
-        start, length = 0, len(word)
-        while start < len(word):
-            state = path[-1] if path else -1
-            length = min(length, self.reach.get(word[start : start + 3], 2), len(word) - start)
-            while length:
-                token = self.tokens.get(word[start : start + length])
-                if token is not None and (state < 0 or self.follows(state, token)) and (start + length, token) not in dead:
-                    break
-                length -= 1
-            if length:
-                path.append(token)
-                start += length
-                ends.append(start)
-                length = len(word)
-            elif path:
-                dead.add((start, path.pop()))
-                ends.pop()
-                start, length = ends[-1], start - ends[-1]
-            else:
+        """Token ids of one pre-split word, given in the vocabulary's symbols."""
+        if self.vocabulary.word_end:
+            word += END
+        if len(self._last) > KEPT_STATES:
+            self._forget_table()
+        table, state, states = self._next, 0, []
+        for symbol in word:
+            following = table[state].get(symbol)
+            state = self._compile(state, symbol) if following is None else following
+            states.append(state)
+        path, place = [], len(word)
+        while place:
+            token, length = self._last[states[place - 1]]
+            if token == NO_TOKEN:
                 raise ValueError(f"the vocabulary cannot spell {word[:50]!r}")
+            path.append(token)
+            place -= length
+        path.reverse()
         return path
