@@ -74,3 +74,10 @@ def test_language_of_odd_rows(spark, taught):
     docs = spark.createDataFrame([(i, t, "zz") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     got = {r.doc_id: r.lang_pred for r in identify_languages(docs, model).collect()}
     assert got == dict(enumerate(["und", "und", "und", "en", "en", "fr", "en"] if taught else ["und"] * 7))
+
+
+def test_numerals_are_no_letters(spark):
+    taught = spark.createDataFrame([("one two", "en"), ("eins zwei", "de")] * 5, "text string, lang string")
+    odd = spark.createDataFrame([(1, "½ ² Ⅷ 12 _"), (2, "½one²")], "doc_id long, text string")
+    found = identify_languages(odd, fit_languages(taught)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "en"}

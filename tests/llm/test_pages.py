@@ -44,3 +44,11 @@ def test_names_do_not_discard_the_article(spark):
     rows = [(n, f"http://{n}.example/", page) for n, page in enumerate(pages)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r.page_id: r.text for r in found.collect()} == {0: "One", 1: "Two", 2: "Three"}
+
+
+def test_apostrophes_outside_quotes_and_deep_nesting(spark):
+    deep = "<section>" * 3000 + "<p>Deep</p>" + "</section>" * 3000
+    pages = ["<p title=it's>One</p><p>Two, it's</p>", "<p title='a>b' id = \"c>d\">Three</p><p a='>Four", deep]
+    rows = [(n, f"http://{n}.example/", page) for n, page in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {0: "One\nTwo, it's", 1: "Three\nFour", 2: "Deep"}

@@ -60,3 +60,9 @@ def test_held_out_documents(spark, data_root):
     found = judge_quality(docs, field).join(labels.where("doc_id % 2 = 1"), "doc_id").where("not base_failed")
     shares = {r.quality: r.kept for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert shares[1] > 0.98 and shares[0] < 0.1
+
+
+def test_documents_may_have_a_column_named_like_a_label(spark):
+    docs = spark.createDataFrame([(1, "A good line.\n" * 5000, "x"), (2, "menu | login", "y")], "doc_id long, text string, quality string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    assert judge_quality(docs, fit_line_field(docs, labels)).count() == 2

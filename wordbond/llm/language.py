@@ -7,12 +7,12 @@ decides, down to single letters.  A text's language is the one with the highest
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ MIN_WORD_COUNT = 3
 MAX_GRAM = 5
 UNKNOWN = "und"
 CACHED_WORDS = 300_000
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 
 
 @dataclass

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,12 +29,13 @@ from wordbond.sources.tables import save_and_reload
 
 ARTICLE_SHARE = 0.98  # of a host's text that the article must hold if it is no article element
 OUTERMOST_ARTICLE = r"^(?:/(?!article\b)[^/]*)*/article(?:\.[^/]*)?$"
+MAX_DEPTH = 256  # elements nested deeper count as parts of the one at this depth
 MIN_SAME_PAGES = 5  # pages that must agree before a text counts as part of the template
 
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|noscript|template|textarea|svg|iframe|object|select|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
+    r"|<(/?)([a-z][a-z0-9]*)((?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>"  # only a value's first quote opens a quotation
     r"|<[!?/][^>]*(?:>|\Z)"
     r"|([^<]+|<)",
     re.DOTALL | re.IGNORECASE,
@@ -108,9 +110,10 @@ def read_page(page: str, holders: frozenset[int] = frozenset()) -> tuple[list[Ru
             elif token.start() not in holders and any(set(re.findall("[a-z]+", name)) <= FURNITURE for name in names.split() if re.search("[a-z]", name)):
                 outside = True
                 named.append((len(stack), token.start()))
-            path = f"{stack[-1][1]}/{'.'.join([tag, *sorted(words)])}"
+            deep = len(stack) > MAX_DEPTH
+            path = stack[-1][1] if deep else f"{stack[-1][1]}/{'.'.join([tag, *sorted(words)])}"
             stack.append((tag, path, outside))
-            if not outside:
+            if not (outside or deep):
                 paths.append(path)
     if around and not has_article and not holders:
         return read_page(page, frozenset(around))
@@ -144,6 +147,20 @@ def text_of(runs: list[Run], article: str | None, template: list[str]) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def _said(runs: list[Run]) -> dict[str, tuple[int, int]]:
+    """Number of characters and hash of the text within every element path, white space aside."""
+    lengths: Counter[str] = Counter()
+    hashes: dict[str, xxhash.xxh64] = {}
+    for run in runs:
+        text = "".join(run.text.split())
+        path = run.path if text else ""
+        while path:
+            lengths[path] += len(text)
+            hashes.setdefault(path, xxhash.xxh64()).update(text)
+            path = path[: path.rfind("/")]
+    return {path: (lengths[path], digest.intdigest() - (1 << 63)) for path, digest in hashes.items()}
+
+
 def _elements(pages: DataFrame) -> DataFrame:
     """Rows (host, page, path, times, chars, says): every element path of every page of pages(host, page, html)."""
 
@@ -154,9 +171,8 @@ def _elements(pages: DataFrame) -> DataFrame:
                 found = []
                 for number, page in enumerate(rows.column(2).to_pylist()):
                     runs, paths = read_page(page or "")
-                    for path in set(paths):
-                        said = " ".join("".join(r.text for r in runs if _within(r.path, path)).split())
-                        found.append((number, path, paths.count(path), len(said), xxhash.xxh64_intdigest(said) - (1 << 63)))
+                    said = _said(runs)
+                    found += ((number, path, times, *said.get(path, (0, 0))) for path, times in Counter(paths).items())
                 number, *columns = zip(*found) if found else [()] * 5
                 taken = rows.take(pa.array(number, pa.int64()))
                 kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64())

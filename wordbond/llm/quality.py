@@ -26,6 +26,7 @@ REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 CONTENT_SHARE = 0.5
 TRAINING_DOCUMENTS = 4000
+TRAINING_LINES = 2000
 
 SYMBOL = np.zeros(256, bool)
 SYMBOL[list(b"#*$%&|<>")] = True
@@ -180,6 +181,8 @@ class LineField:
 def fit_line_field(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> LineField:
     """Fit the field on at most about ``max_documents`` labelled documents, chosen by a hash of their id.
 
+    Of each the first TRAINING_LINES lines count.
+
     ``labels`` has doc_id and quality (1 good, 0 bad); rows where either is null are left out.
     """
     marks = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
@@ -190,11 +193,12 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, max_documents: int = TRAI
         for batch in batches:
             for texts in slices(batch.column(0)):
                 _, lines = measure(texts)
-                rows = [lines.features[a:b].ravel() for a, b in zip(lines.row_offsets, lines.row_offsets[1:])]
+                rows = [lines.features[a : min(b, a + TRAINING_LINES)].ravel() for a, b in zip(lines.row_offsets, lines.row_offsets[1:])]
                 quality = batch.column(1).slice(texts.first_row, len(texts))
                 yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), quality], ["lines", "quality"])
 
-    texts = docs.join(F.broadcast(chosen), "doc_id").select(F.col("text").cast("string"), F.col("quality").cast("int"))
+    texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
+    texts = texts.select("text", F.col("quality").cast("int"))
     rows = texts.mapInArrow(run, "lines array<double>, quality int").collect()
     return LineField.fit([(np.array(r["lines"]).reshape(-1, len(FEATURES)), r["quality"] == 1) for r in rows])
 
