@@ -33,7 +33,7 @@ from wordbond.sources.tables import save_and_reload
 
 SKETCH_WORDS = 16  # of 64 bits
 SPARE_PARTS = 0.1  # more parts than needed, as a share
-LEADERS = 8  # texts of a shared part that all its others are compared with first
+LEADERS = 4  # texts of a shared part that all its others are compared with first
 REMEMBERED_SETS = 1_000_000
 
 
