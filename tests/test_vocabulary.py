@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wordbond.operators.counts import unigram_counts
 from wordbond.plans import collocations as coll
+from wordbond.plans import company_jobs, usage_jobs
 from wordbond.plans import vocabulary_jobs as jobs
 from wordbond.plans import vocabulary_sql as sql
 
@@ -16,6 +17,9 @@ CASES = {
     "dictionary": (jobs.collocation_dictionary, sql.COLLOCATION_DICTIONARY_SQL),
     "keywords": (jobs.decade_keywords, sql.DECADE_KEYWORDS_SQL),
     "next word": (jobs.next_word_model, sql.NEXT_WORD_MODEL_SQL),
+    "meaning shift": (company_jobs.meaning_shift, sql.MEANING_SHIFT_SQL),
+    "similar words": (company_jobs.similar_words, sql.SIMILAR_WORDS_SQL),
+    "timeline": (usage_jobs.usage_timeline, sql.USAGE_TIMELINE_SQL),
     "drift": (jobs.vocabulary_drift, sql.VOCABULARY_DRIFT_SQL),
 }
 

@@ -51,3 +51,46 @@ SELECT lang, decade_a, decade_b, count(*) FILTER (WHERE pa > 0 AND pb > 0) AS sh
   sum(CASE WHEN pa > 0 THEN pa * log2(2 * pa / (pa + pb)) ELSE 0 END
     + CASE WHEN pb > 0 THEN pb * log2(2 * pb / (pa + pb)) ELSE 0 END) / 2 AS divergence
 FROM words GROUP BY lang, decade_a, decade_b"""
+
+_SIDES = """SELECT *, ln(CAST(c12 AS DOUBLE) * n / (CAST(c1 AS DOUBLE) * c2)) AS weight FROM {stats} WHERE {above}"""
+
+MEANING_SHIFT_SQL = f"""WITH {corpus_ctes()},
+s AS ({_SIDES.format(stats="pair_stats", above=_ABOVE_CHANCE)}),
+v AS (SELECT lang, decade, w1 AS word, 'after' AS side, w2 AS partner, weight FROM s
+      UNION ALL SELECT lang, decade, w2, 'before', w1, weight FROM s),
+d AS (SELECT lang, word, decade, sum(weight * weight) AS q,
+             lag(decade) OVER (PARTITION BY lang, word ORDER BY decade) AS previous FROM v GROUP BY lang, word, decade)
+SELECT d.lang, d.word, d.decade, d.previous, count(b.weight) AS shared,
+       least(1.0, coalesce(sum(a.weight * b.weight), 0) / sqrt(any_value(d.q)) / sqrt(any_value(o.q))) AS similarity
+FROM d JOIN d AS o ON o.lang = d.lang AND o.word = d.word AND o.decade = d.previous
+JOIN v AS a ON a.lang = d.lang AND a.word = d.word AND a.decade = d.decade
+LEFT JOIN v AS b ON b.lang = a.lang AND b.word = a.word AND b.decade = d.previous AND b.side = a.side AND b.partner = a.partner
+GROUP BY d.lang, d.word, d.decade, d.previous"""
+
+SIMILAR_WORDS_SQL = f"""WITH {corpus_ctes()},
+w AS (SELECT lang, word, CAST(sum(cnt) AS BIGINT) AS c FROM unigrams GROUP BY lang, word),
+p AS (SELECT lang, w1, w2, CAST(sum(c12) AS BIGINT) AS c12 FROM bigrams GROUP BY lang, w1, w2),
+z AS (SELECT lang, CAST(sum(c) AS BIGINT) AS n FROM w GROUP BY lang),
+t AS (SELECT p.lang, w1, w2, a.c AS c1, b.c AS c2, c12, n FROM p JOIN z ON z.lang = p.lang
+      JOIN w AS a ON a.lang = p.lang AND a.word = w1 JOIN w AS b ON b.lang = p.lang AND b.word = w2),
+s AS ({_SIDES.format(stats="t", above=_ABOVE_CHANCE)}),
+v AS (SELECT lang, w1 AS word, 'after' AS side, w2 AS partner, weight FROM s
+      UNION ALL SELECT lang, w2, 'before', w1, weight FROM s),
+q AS (SELECT lang, word, sqrt(sum(weight * weight)) AS length FROM v GROUP BY lang, word),
+d AS (SELECT a.lang, a.word, b.word AS similar_word, count(*) AS shared, sum(a.weight * b.weight) AS dot
+      FROM v AS a JOIN v AS b ON a.lang = b.lang AND a.side = b.side AND a.partner = b.partner AND a.word <> b.word
+      GROUP BY a.lang, a.word, b.word HAVING count(*) >= 3),
+c AS (SELECT d.*, least(1.0, dot / x.length / y.length) AS similarity FROM d
+      JOIN q AS x ON x.lang = d.lang AND x.word = d.word JOIN q AS y ON y.lang = d.lang AND y.word = similar_word)
+SELECT lang, word, CAST(row_number() OVER (PARTITION BY lang, word ORDER BY round(similarity, 6) DESC, similar_word)
+  AS INTEGER) AS rank, similar_word, shared, similarity FROM c WHERE round(similarity, 6) >= 0.1 QUALIFY rank <= 10"""
+
+USAGE_TIMELINE_SQL = f"""WITH {corpus_ctes()},
+y AS (SELECT lang, w1, w2, year, CAST(sum(occurrences) AS BIGINT) AS cnt FROM records GROUP BY lang, w1, w2, year),
+t AS (SELECT lang, year, CAST(sum(cnt) AS BIGINT) AS total FROM y WHERE w2 IS NULL GROUP BY lang, year HAVING sum(cnt) > 0),
+m AS (SELECT a.lang, a.year, count(*) AS years FROM t AS a JOIN t AS b ON a.lang = b.lang AND abs(a.year - b.year) <= 3
+      GROUP BY a.lang, a.year)
+SELECT y.lang, w1, w2, m.year, CAST(sum(CASE WHEN y.year = m.year THEN cnt ELSE 0 END) AS BIGINT) AS cnt,
+       sum(CASE WHEN y.year = m.year THEN cnt / total ELSE 0 END) AS share, sum(cnt / total) / any_value(years) AS smoothed
+FROM y JOIN t ON t.lang = y.lang AND t.year = y.year JOIN m ON m.lang = y.lang AND abs(m.year - y.year) <= 3
+GROUP BY y.lang, w1, w2, m.year HAVING sum(cnt) > 0"""
