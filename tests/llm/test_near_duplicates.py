@@ -7,7 +7,7 @@ import re
 
 import xxhash
 from wordbond.llm.components import connected_components
-from wordbond.llm.simhash import fingerprint, linked_fingerprints, near_duplicate_groups
+from wordbond.llm.simhash import fingerprint, linked_fingerprints, near_duplicate_groups, near_duplicate_report
 
 
 def plain_fingerprint(text: str) -> int:
@@ -70,3 +70,11 @@ def test_groups_of_odd_rows(spark):
     expected = groups_by_pairs({i: plain_fingerprint(t or "") for i, t, _ in rows if i is not None})
     assert got == sorted([*((i, expected[i]) for i, _, _ in rows if i is not None), (None, None)], key=str)
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_report_shows_fingerprints_in_hexadecimal(spark, scratch_dir):
+    texts = ["One two three", "one TWO three", "", "something else entirely said here"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = near_duplicate_report(spark, scratch_dir).collect()
+    assert {r.doc_id: r.fingerprint for r in rows} == {i: f"{plain_fingerprint(t):016x}" for i, t in enumerate(texts)}
+    assert {r.doc_id: r.component_id for r in rows} == {0: 0, 1: 0, 2: 2, 3: 3}

@@ -9,11 +9,13 @@ Finding the links compares no two texts directly:
    are its coordinates.  One differing bit moves one coordinate by one, so the Manhattan distance of two
    points is never more than the number of differing bits.
 2. *Grid join.* Two points at distance two or less have a grid cell in common that is at most one
-   step away from either.  Every point therefore visits its own and the neighbouring cells, and only
-   fingerprints that meet another one in a cell go on.
+   step away from either.  Every point therefore visits its own and the neighbouring cells, and the visitors
+   of a cell are its candidates.
 3. *Exact check.* Two fingerprints differ in at most two bits exactly if some 64-bit value is at most
-   one bit away from both.  At most 65 fingerprints can meet at such a value, so groups stay small
-   however many near copies a text has, and links to the smallest of each group connect them all.
+   one bit away from both, and that value lies in a cell that both visit.  So each visitor names the values of
+   the cell that it can reach with one bit, and those that name the same value are linked.  At most 65
+   fingerprints can name a value, so groups stay small however many near copies fill a cell, and
+   links to the smallest of each group connect them all.
 """
 
 from __future__ import annotations
@@ -80,21 +82,27 @@ def _grid_cells(value: Column) -> Column:
     return F.transform(F.array(*(F.lit(step).cast("long") for step in steps)), lambda step: point + step)
 
 
-def _one_bit_away(value: Column) -> Column:
-    """The value itself and the 64 values that differ from it in one bit."""
-    flips = [0, *(1 << i for i in range(63)), -(1 << 63)]
-    return F.transform(F.array(*(F.lit(flip).cast("long") for flip in flips)), lambda flip: value.bitwiseXOR(flip))
+def _reached_in_cell(value: Column, step: Column) -> Column:
+    """The values at most one bit away from ``value`` in the cell that is at place ``step`` of `_grid_cells`."""
+    flips = [1 << bit if bit < 63 else -(1 << 63) for bit in range(64)]
+    offsets = [sum(SEGMENT_BITS[:i]) for i in range(len(SEGMENT_BITS))]
+    segments = [flips[offset : offset + size] for offset, size in zip(offsets, SEGMENT_BITS)]
+    by_step = F.array(*(F.array(*(F.lit(flip).cast("long") for flip in some)) for some in [[0], *segments, *segments]))
+    # A step up sets a bit of its segment, a step down clears one.
+    sets = step <= len(SEGMENT_BITS)
+    leading = F.filter(F.get(by_step, step), lambda flip: (value.bitwiseAND(flip) == 0) == sets)
+    return F.transform(leading, lambda flip: value.bitwiseXOR(flip))
 
 
 def linked_fingerprints(prints: DataFrame) -> DataFrame:
     """Links (a, b) that connect all ``fingerprint`` values at most two bits apart, each value given once."""
     # A fingerprint visits 49 cells: spread the few bytes they start from over all cores first.
     spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
-    cells = spread.select("fingerprint", F.explode(_grid_cells(F.col("fingerprint"))).alias("cell"))
-    shared = cells.groupBy("cell").count().where("count > 1")
-    met = cells.join(shared, "cell", "left_semi").select("fingerprint").distinct()
-    close = met.select("fingerprint", F.explode(_one_bit_away(F.col("fingerprint"))).alias("between"))
-    groups = close.groupBy("between").agg(F.array_sort(F.collect_set("fingerprint")).alias("members")).where("size(members) > 1")
+    visits = spread.select("fingerprint", F.posexplode(_grid_cells(F.col("fingerprint"))).alias("step", "cell"))
+    shared = visits.groupBy("cell").count().where("count > 1")
+    candidates = visits.join(shared, "cell", "left_semi")
+    reached = candidates.select("fingerprint", F.explode(_reached_in_cell(F.col("fingerprint"), F.col("step"))).alias("between"))
+    groups = reached.groupBy("between").agg(F.array_sort(F.collect_set("fingerprint")).alias("members")).where("size(members) > 1")
     return groups.select(F.col("members")[0].alias("a"), F.explode("members").alias("b")).where("a <> b").distinct()
 
 
