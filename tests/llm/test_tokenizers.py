@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from wordbond.llm import token_counts
 from wordbond.llm.bpe import encode_texts
@@ -61,3 +62,30 @@ def test_token_counts(spark, monkeypatch, chunk_chars):
         i: (len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(texts)
     }
     assert count_tokens(docs.limit(0), BYTE_FILE).count() == 0
+
+
+def test_transitions_add_up_to_the_tokens_of_any_word():
+    rng = random.Random(3)
+    with open(BYTE_FILE, encoding="utf-8") as file:
+        transducer = token_counts.CountTransducer(file.read())
+    model = Tokenizer.from_file(BYTE_FILE).model
+    for _ in range(3000):
+        word = "".join(rng.choice("aabehtrnio-") for _ in range(rng.randint(1, 14)))
+        assert transducer.pieces.count(word) == len(model.tokenize(word)), word
+
+
+def test_chunks_of_one_text_go_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "CHUNK_CHARS", 100)
+    texts = spark.createDataFrame([(1, 1, 5000, "word " * 1000)], "row long, id long, n_bytes long, text string")
+    chunks = token_counts.text_chunks(texts).withColumn("task", F.spark_partition_id())
+    assert chunks.count() == 50
+    assert chunks.select("task").distinct().count() > 1
+
+
+def test_context_report(spark, scratch_dir):
+    texts = ["word " * 511 + "word", "word " * 512 + "word", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = token_counts.context_fit(spark, scratch_dir).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_tokens, r.over_limit) for r in rows) == [
+        (0, 2559, 512, False), (1, 2564, 513, True), (2, 0, 0, False),
+    ]
