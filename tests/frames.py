@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLE_NAMES = ("ngram_lines", "stop_terms", "saved_stages", "step_log")
+TABLE_NAMES = ("documents", "ngram_lines", "stop_terms", "saved_stages", "step_log")
 
 
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
