@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from builders import corpus_lines
 from frames import compare, duckdb_result
 from pyspark.sql import functions as F
 
+from wordbond.functions import vectors
 from wordbond.operators.counts import unigram_counts
 from wordbond.plans import collocations as coll
 from wordbond.plans import company_jobs, usage_jobs
 from wordbond.plans import vocabulary_jobs as jobs
 from wordbond.plans import vocabulary_sql as sql
+from wordbond.session import checkpoint_root
 
 CASES = {
     "dictionary": (jobs.collocation_dictionary, sql.COLLOCATION_DICTIONARY_SQL),
@@ -64,3 +70,36 @@ def test_one_decade_has_no_keywords(spark):
     later = unigrams.unionByName(unigrams.withColumn("decade", F.lit(2000)).where("word = 'red'"))
     assert [(r.decade, r.word) for r in jobs.keywords_of_decades(later).orderBy("decade").collect()] == [
         (1990, "tea"), (2000, "red")]
+
+
+def test_words_with_common_partners_are_compared_without_listing_pairs(spark, monkeypatch, scratch_dir):
+    # Made-up words: each has 6 of 12 partners, so nearly all of the 44,850 pairs share some.
+    rng = np.random.default_rng(1)
+    company = {f"w{i:03}": dict(zip(rng.choice(12, 6, replace=False).tolist(), rng.uniform(0.5, 5, 6))) for i in range(300)}
+    rows = [("eng", word, "after", f"p{p}", float(weight)) for word, has in company.items() for p, weight in has.items()]
+    weights = spark.createDataFrame(rows, "lang string, word string, side string, partner string, weight double")
+    monkeypatch.setattr(company_jobs, "work_dir", lambda spark, name: scratch_dir)
+    got = {(r.word, r["rank"]): (r.similar_word, r.shared, round(r.similarity, 6)) for r in company_jobs.thesaurus(weights).collect()}
+
+    size = {word: sum(x * x for x in has.values()) ** 0.5 for word, has in company.items()}
+    for word, has in company.items():
+        near = []
+        for other, theirs in company.items():
+            both = has.keys() & theirs.keys()
+            cosine = round(sum(has[p] * theirs[p] for p in both) / size[word] / size[other], 6)
+            if other != word and len(both) >= 3 and cosine >= 0.1:
+                near.append((-cosine, other, len(both)))
+        assert [got.get((word, i + 1)) for i in range(10)] == [(o, n, -c) for c, o, n in sorted(near)[:10]]
+    saved = sum(spark.read.parquet(f"{scratch_dir}/{name}").count() for name in os.listdir(scratch_dir))
+    assert saved < 3 * len(rows)
+
+
+def test_blocks_are_compared_whole_in_small_runs(monkeypatch):
+    monkeypatch.setattr(vectors, "CELLS", 7)
+    traits = [[1, 2, 3], [2, 3], [1, 2, 3, 4], [5], [3, 2]]
+    table = pa.table({
+        "left": [0] * 5, "right": [1] * 5, "block": [0, 0, 1, 1, 1], "number": [10, 11, 12, 13, 14],
+        "traits": traits, "weights": [[len(t) ** -0.5] * len(t) for t in traits],
+    })
+    found = vectors.block_comparison(2, 0.1)(table).to_pylist()
+    assert {(r["a"], r["b"], r["shared"]) for r in found} == {(10, 12, 3), (10, 14, 2), (11, 12, 2), (11, 14, 2)}
