@@ -48,3 +48,13 @@ def test_dates_of_small_texts(spark):
     dated = date_by_words(spark.createDataFrame(texts, "doc_id long, lang string, text string"), counts)
     assert {r.doc_id: (r.words, r.decade) for r in dated.collect()} == {1: (1, 1990), 2: (3, 1950), 3: (1, 1950)}
     assert date_by_words(spark.createDataFrame([], "doc_id long, lang string, text string"), counts).count() == 0
+
+
+def _plan(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_are_dated_without_shuffling_their_words(spark):
+    counts = spark.createDataFrame([("eng", 1950, "tea", 1)], "lang string, decade int, word string, cnt bigint")
+    texts = spark.createDataFrame([(1, "en", "tea")], "doc_id long, lang string, text string")
+    assert "explode(regexp_extract_all" not in _plan(date_by_words(texts, counts))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ WORD = r"\p{L}[\p{L}\p{M}]*+"
 # Language codes of texts and the corpus language that dates them.
 TEXT_LANGUAGES = {"en": "eng", "eng": "eng", "he": "heb", "heb": "heb"}
 TIED = 1e-6
+# Characters of the texts that one task dates.
+DATED_AT_ONCE = 64_000_000
 
 DATED_TEXTS_SQL = rf"""WITH {corpus_ctes()},
 c AS (SELECT lang, decade, w1 AS word, sum(occurrences) AS c FROM records WHERE w2 IS NULL
@@ -31,6 +36,10 @@ SELECT doc_id, words, decade, log_prob FROM b WHERE log_prob > best - 1e-6
 QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY decade) = 1"""
 
 
+def _characters(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.length("text"))).first()[0] or 0
+
+
 def count_texts(texts: DataFrame) -> DataFrame:
     """Yearly word and pair counts of ``texts(doc_id, lang, year, text)``: (lang, w1, w2, year, match_count, volume_count).
 
@@ -69,6 +78,32 @@ def corpus_of_texts(texts: DataFrame, path: str) -> DataFrame:
     return counts
 
 
+def _sum_gains(texts: pa.Table, known: pa.Table) -> pa.Table:
+    """Number of known words of each text, and the sum of their gains in every decade; texts without any are left out."""
+    said = pc.split_pattern(texts["words"].combine_chunks(), " ")
+    places = pc.index_in(said.flatten(), value_set=known["word"].combine_chunks())
+    owners = np.repeat(np.arange(len(said)), pc.list_value_length(said).to_numpy())[places.is_valid().to_numpy(False)]
+    places = places.drop_null().to_numpy()
+    words = np.bincount(owners, minlength=len(said))
+
+    lists = known["decade"].combine_chunks()
+    decades, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    gains = np.zeros((len(known), len(decades)))
+    gains[np.repeat(np.arange(len(known)), pc.list_value_length(lists).to_numpy()), column] = known["gain"].combine_chunks().flatten().to_numpy()
+    dated = np.flatnonzero(words)
+    ends = np.cumsum(words[dated])
+    sums = np.zeros((len(dated), len(decades)))
+    for text, (start, end) in enumerate(zip(ends - words[dated], ends)):
+        sums[text] = gains[places[start:end]].sum(axis=0)
+
+    entries = pa.StructArray.from_arrays([pa.array(np.tile(decades, len(dated)), pa.int32()), pa.array(sums.ravel())], ["decade", "gain"])
+    offsets = pa.array(np.arange(len(dated) + 1) * len(decades), pa.int32())
+    return pa.table({
+        "doc_id": texts["doc_id"].take(dated), "lang": texts["lang"].take(dated), "words": words[dated],
+        "gains": pa.ListArray.from_arrays(offsets, entries),
+    })
+
+
 def date_by_words(texts: DataFrame, word_counts: DataFrame) -> DataFrame:
     """The most probable decade of ``texts(doc_id, lang, text)`` by ``word_counts(lang, decade, word, cnt)``.
 
@@ -86,19 +121,18 @@ def date_by_words(texts: DataFrame, word_counts: DataFrame) -> DataFrame:
     decades = save_and_reload(decades, f"{work_dir(texts.sparkSession, 'date_by_words')}/decades")
 
     codes = F.create_map(*(F.lit(code) for pair in TEXT_LANGUAGES.items() for code in pair))
-    own = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", codes[F.col("lang")].alias("lang"), "text")
-    said = own.where("lang is not null").select(
-        "row", "doc_id", "lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word")
-    )
-    said = said.groupBy("row", "doc_id", "lang", "word").agg(F.count("*").alias("k")).join(known, ["lang", "word"])
-    # The entry without a decade carries the number of words.
-    entries = F.concat(F.array(F.struct(F.lit(None).cast("int").alias("decade"), F.lit(1.0).alias("gain"))), "gains")
-    gained = said.select("row", "doc_id", "lang", "k", F.inline(entries))
-    gained = gained.groupBy("row", "doc_id", "lang", "decade").agg(F.sum(F.col("k") * F.col("gain")).alias("gain"))
-    whole = gained.groupBy("row", "doc_id", "lang").agg(
-        F.max(F.when(F.col("decade").isNull(), F.col("gain"))).cast("bigint").alias("words"),
-        F.map_from_entries(F.collect_list(F.when(F.col("decade").isNotNull(), F.struct("decade", "gain")))).alias("gains"),
+    own = texts.select("doc_id", codes[F.col("lang")].alias("lang"), "text").where("lang is not null and text is not null")
+    size = _characters(own)
+    parts = max(size // DATED_AT_ONCE, min(size // 4_000_000, 23)) + 1
+    said = own.select(
+        "lang", (F.monotonically_increasing_id() % parts).alias("part"), "doc_id",
+        F.array_join(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), " ").alias("words"),
     )
+    # The corpus words come to the texts: far fewer than the words of all texts with their decades.
+    lists = known.select("lang", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"), "word", "gains.decade", "gains.gain")
+    schema = f"doc_id {said.schema['doc_id'].dataType.simpleString()}, lang string, words long, gains array<struct<decade: int, gain: double>>"
+    summed = said.groupBy("lang", "part").cogroup(lists.groupBy("lang", "part")).applyInArrow(_sum_gains, schema)
+    whole = summed.withColumn("gains", F.map_from_entries("gains"))
 
     def scored(entry):
         gain = F.coalesce(F.col("gains")[entry["decade"]], F.lit(0.0))
