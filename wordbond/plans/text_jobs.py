@@ -18,7 +18,8 @@ WORD = r"\p{L}[\p{L}\p{M}]*+"
 # Language codes of texts and the corpus language that dates them.
 TEXT_LANGUAGES = {"en": "eng", "eng": "eng", "he": "heb", "heb": "heb"}
 TIED = 1e-6
-# Characters of the texts that one task dates.
+# Characters of text whose n-grams one task holds in memory, and of texts that one task dates.
+COUNTED_AT_ONCE = 4_000_000
 DATED_AT_ONCE = 64_000_000
 
 DATED_TEXTS_SQL = rf"""WITH {corpus_ctes()},
@@ -49,7 +50,9 @@ def count_texts(texts: DataFrame) -> DataFrame:
     """
     # A word keeps the spaces after it if another word follows them.
     words = F.regexp_extract_all("text", F.lit(rf"{WORD}(?: ++(?=\p{{L}}))?"), F.lit(0))
-    known = texts.dropna(subset=["lang", "year", "text"]).select("doc_id", "lang", "year", words.alias("words"))
+    known = texts.dropna(subset=["lang", "year", "text"])
+    # Texts of one doc_id come together here, so their n-grams need not be shuffled to find repeated ones.
+    known = known.repartition(_characters(known) // COUNTED_AT_ONCE + 1, "doc_id").select("doc_id", "lang", "year", words.alias("words"))
     following = F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1)))
     placed = known.select("doc_id", "lang", "year", F.inline(F.arrays_zip("words", following.alias("following"))))
     placed = placed.toDF("doc_id", "lang", "year", "word", "following")
@@ -64,11 +67,11 @@ def count_texts(texts: DataFrame) -> DataFrame:
 
 
 def write_corpus(counts: DataFrame, path: str) -> None:
-    """Write counts of `count_texts` as corpus lines, in folders ``lang=<language>/gram=<1 or 2>``."""
+    """Write counts of `count_texts` as gzipped corpus lines, in folders ``lang=<language>/gram=<1 or 2>``."""
     ngram = F.concat_ws(" ", "w1", "w2")
     gram = F.when(F.col("w2").isNull(), 1).otherwise(2)
     lines = counts.select("lang", gram.alias("gram"), F.concat_ws("\t", ngram, "year", "match_count").alias("value"))
-    write_lines(lines, path, ("lang", "gram"))
+    write_lines(lines, path, ("lang", "gram"), compression="gzip")
 
 
 def corpus_of_texts(texts: DataFrame, path: str) -> DataFrame:

@@ -166,12 +166,12 @@ def read_report_text(spark: SparkSession, path: str, groups: Sequence[str] = ("d
     )
 
 
-def write_lines(lines: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def write_lines(lines: DataFrame, path: str, partition_by: tuple[str, ...] = (), compression: str = "none") -> None:
     """Write a ``value`` column (plus partition columns) as text folders."""
     writer = lines.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.text(path)
+    writer.text(path, compression=compression)
 
 
 # ---- readers ------------------------------------------------------------------------------------
