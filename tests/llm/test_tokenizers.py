@@ -89,3 +89,11 @@ def test_context_report(spark, scratch_dir):
     assert sorted((r.doc_id, r.n_bytes, r.n_tokens, r.over_limit) for r in rows) == [
         (0, 2559, 512, False), (1, 2564, 513, True), (2, 0, 0, False),
     ]
+
+
+def test_automaton_keeps_each_beginning_once():
+    vocabulary = Vocabulary({"a": 0, "b": 1, "c": 2, "ab": 3, "abc": 4}, [("a", "b"), ("ab", "c")], {}, "")
+    automaton = MergeAutomaton(vocabulary)
+    assert [automaton.encode(word) for word in ("abc", "cab", "abab")] == [[4], [2, 3], [3, 3]]
+    spelled = [start for begun in automaton._begun for _, start in begun if start]
+    assert spelled and all(start is automaton.beginnings[start] for start in spelled)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wordbond.llm.merges import MergeAutomaton, Vocabulary, byte_symbols
 from wordbond.llm.words import slices
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 80_000
 # Python splits at these control characters too; for the tokenizer they are not white space.
 NOT_BLANK = re.compile("[\x1c-\x1f]")
 BYTES_TO_SYMBOLS = dict(enumerate(byte_symbols()))

@@ -62,7 +62,7 @@ class MergeAutomaton:
 
     vocabulary: Vocabulary
     tokens: dict[str, int] = field(default_factory=dict)  # spelling -> id, with END for the word-end mark
-    beginnings: set[str] = field(default_factory=set)  # what longer tokens begin with
+    beginnings: dict[str, str] = field(default_factory=dict)  # what longer tokens begin with, each string kept once
     removed: dict[tuple[int, int], int] = field(default_factory=dict)  # arc (state, label) -> rule that removed it
     parts: dict[int, tuple[int, int, int]] = field(default_factory=dict)  # token -> (rule that made it, left, right)
     _known: dict[tuple[int, int], bool] = field(default_factory=dict)
@@ -71,7 +71,7 @@ class MergeAutomaton:
         ids = self.vocabulary.ids
         mark = self.vocabulary.word_end
         self.tokens = {t.removesuffix(mark) + END if mark and t.endswith(mark) else t: i for t, i in ids.items()}
-        self.beginnings = {token[:size] for token in self.tokens for size in range(1, len(token))}
+        self.beginnings = {start: start for start in {token[:size] for token in self.tokens for size in range(1, len(token))}}
         for rule, (left, right) in enumerate(self.vocabulary.merges):
             self._add_gadget(rule, ids[left], ids[right], ids[left + right])
         self._forget_table()
@@ -121,16 +121,17 @@ class MergeAutomaton:
             # One arc at most can end here, since any text has one encoding.
             if token is not None and last[0] == NO_TOKEN and (before == NO_TOKEN or self.follows(before, token)):
                 last = token, len(spelled)
-            if spelled in self.beginnings:
-                begun.append((before, spelled))
+            kept = self.beginnings.get(spelled)
+            if kept is not None:
+                begun.append((before, kept))
         if last[0] != NO_TOKEN:
             begun.append((last[0], ""))
-        known = (last, *begun)
+        known = (last, tuple(begun))
         number = self._numbers.setdefault(known, len(self._last))
         if number == len(self._last):
             self._next.append({})
             self._last.append(last)
-            self._begun.append(tuple(begun))
+            self._begun.append(known[1])
         self._next[state][symbol] = number
         return number
 
