@@ -6,6 +6,7 @@ import pytest
 from frames import compare, duckdb_result
 from pyspark.sql import functions as F
 
+from wordbond.plans import text_jobs
 from wordbond.plans.text_jobs import DATED_TEXTS_SQL, corpus_of_texts, count_texts, date_by_words, date_texts
 from wordbond.sources.corpus import load_ngram_records
 
@@ -60,6 +61,7 @@ def test_texts_are_dated_without_shuffling_their_words(spark):
     assert "explode(regexp_extract_all" not in _plan(date_by_words(texts, counts))
 
 
-def test_ngrams_of_texts_are_shuffled_once(spark):
+def test_ngrams_of_texts_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(text_jobs, "COUNTED_AT_ONCE", 2)
     texts = spark.createDataFrame([(1, "eng", 1990, "red wine")], "doc_id long, lang string, year int, text string")
     assert _plan(count_texts(texts)).count("Exchange hashpartitioning(lang") == 1
