@@ -59,6 +59,18 @@ def test_withdrawn_lines_leave_counts_and_reports(spark, scratch_dir):
     assert _as_dict(merge_lines(store, bad, report=coll.Settings())) == full
 
 
+def test_withdrawal_needs_only_the_records_with_count_0_again(spark, scratch_dir):
+    store = f"{scratch_dir}/store"
+    good = corpus_lines(spark, F1_LINES + ["zero\t1990\t0", "nil pair\t1990\t000\t1"])
+    # A made-up faulty delivery: it adds to one key with count 0, repeats another, and brings a third.
+    bad = corpus_lines(spark, ["zero\t1990\t8", "nil pair\t1990\t0", "none\t1990\t0"], start_id=100)
+    merge_lines(store, good)
+    before = _as_dict(current_counts(spark, store))
+    merge_lines(store, bad)
+    zeros = good.unionByName(bad).where(F.split("value", "\t")[2].cast("int") == 0)
+    assert _as_dict(withdraw_lines(store, bad, zeros)) == before
+
+
 def test_failed_withdrawal_changes_nothing_later_either(spark, scratch_dir, monkeypatch):
     store = f"{scratch_dir}/store"
     good, bad, new = (

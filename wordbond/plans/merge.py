@@ -155,9 +155,10 @@ def merge_lines(store: str, batch_lines: DataFrame, stop_words: Collection[str]
 def withdraw_lines(store: str, delivery: DataFrame, all_lines: DataFrame, report: Settings = Settings()) -> DataFrame:
     """Take the lines of a faulty delivery back out of the store and commit a new version; returns the counts.
 
-    The decades that lose records are found from the delivery itself and counted again from the lines in ``all_lines`` that
-    still count, so a key goes only with its last record.  The store must have been filled with the language presets.  Lines that are not in the
-    store are ignored, and a withdrawn line can be merged again later.
+    The delivery's counts are subtracted from the stored ones.  A key goes only with its last record, and where nothing is
+    left of its count, only a record with count 0 can still hold it: those are looked up in ``all_lines``.  The store must
+    have been filled with the language presets.  Lines that are not in the store are ignored, and a withdrawn line can be
+    merged again later.
     """
     spark = delivery.sparkSession
     version = _next_version(spark, store)
@@ -168,10 +169,22 @@ def withdraw_lines(store: str, delivery: DataFrame, all_lines: DataFrame, report
     def kept(lines: DataFrame) -> DataFrame:
         return drop_preset_stop_words(corpus.valid_records(corpus.parse_ngram_lines(lines)))
 
-    touched = kept(delivery).join(gone, "line_id", "left_semi").select(*PARTITION).distinct()
-    touched = save_and_reload(touched, f"{store}/losing/version={version}")
-    left = kept(all_lines).join(F.broadcast(touched), PARTITION, "left_semi")
-    left = dedupe_records(left).join(applied, "line_id", "left_semi").join(gone, "line_id", "left_anti")
-    _write_counts(store, version, count_ngrams(left), touched, report)
+    lost = count_ngrams(dedupe_records(kept(delivery)).join(gone, "line_id", "left_semi"))
+    lost = save_and_reload(lost, f"{store}/losing/version={version}")
+    touched = lost.select(*PARTITION).distinct()
+    # A count of 0 is written with a leading 0, which spares parsing the other lines.
+    zeros = kept(all_lines.where(F.col("value").contains("\t0"))).where("occurrences = 0")
+    zeros = zeros.join(applied, "line_id", "left_semi").join(gone, "line_id", "left_anti")
+    left = (
+        current_counts(spark, store).select(*KEY, "cnt", F.lit(False).alias("held"))
+        .unionByName(lost.select(*KEY, (-F.col("cnt")).alias("cnt"), F.lit(False).alias("held")))
+        .unionByName(zeros.select(*KEY, F.lit(0).cast("long").alias("cnt"), F.lit(True).alias("held")))
+        .join(F.broadcast(touched), PARTITION, "left_semi")
+        .groupBy(*KEY)
+        .agg(F.sum("cnt").alias("cnt"), F.max("held").alias("held"))
+        .where("cnt > 0 or held")
+        .drop("held")
+    )
+    _write_counts(store, version, left, touched, report)
     commit_version(spark, store, version)
     return current_counts(spark, store)
