@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +98,17 @@ def test_automaton_keeps_each_beginning_once():
     assert [automaton.encode(word) for word in ("abc", "cab", "abab")] == [[4], [2, 3], [3, 3]]
     spelled = [start for begun in automaton._begun for _, start in begun if start]
     assert spelled and all(start is automaton.beginnings[start] for start in spelled)
+
+
+def test_automaton_keeps_its_states_small():
+    rng = random.Random(5)
+    with open(WORD_FILE, encoding="utf-8") as file:
+        automaton = MergeAutomaton(Vocabulary.from_json(file.read()))
+    words = ["".join(rng.choice("abehtrnio") for _ in range(10)) for _ in range(4000)]
+    tracemalloc.start()
+    for word in words:
+        automaton.encode(word)
+    size, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(automaton._last) > 10_000
+    assert size / len(automaton._last) < 600

@@ -19,11 +19,15 @@ is filled where words lead, as most of its states are never needed.
 from __future__ import annotations
 
 import json
+from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 NEVER = 1 << 60
 NO_TOKEN = -1
 KEPT_STATES = 200_000
+KEPT_ARCS = 200_000
+SYMBOL_BITS = 21  # enough for any character
 END = "\0"  # byte-level symbols are all printable
 
 
@@ -56,6 +60,37 @@ def byte_symbols() -> list[str]:
     return [chr(byte if byte in plain else next(spare)) for byte in range(256)]
 
 
+class BegunArcs:
+    """For every state the arcs that have been spelled in part, as pairs (token before, symbols since).
+
+    Texts lead to hundreds of thousands of states, so a state's pairs are packed into 32-bit numbers.
+    """
+
+    def __init__(self, beginnings: Iterable[str]):
+        self.starts = ["", *beginnings]
+        self.places = {start: place for place, start in enumerate(self.starts)}
+        self.clear()
+
+    def clear(self) -> None:
+        self.packed: list[bytes] = []
+        self.numbers: dict[bytes, int] = {}
+
+    def __len__(self) -> int:
+        return len(self.packed)
+
+    def __getitem__(self, state: int) -> list[tuple[int, str]]:
+        numbers = array("i", self.packed[state])
+        return [(before, self.starts[place]) for before, place in zip(numbers[::2], numbers[1::2])]
+
+    def number(self, begun: list[tuple[int, str]]) -> int:
+        """The state with these pairs; a new one gets the next number."""
+        packed = array("i", [part for before, start in begun for part in (before, self.places[start])]).tobytes()
+        number = self.numbers.setdefault(packed, len(self.packed))
+        if number == len(self.packed):
+            self.packed.append(packed)
+        return number
+
+
 @dataclass
 class MergeAutomaton:
     """The automaton of a vocabulary; states and arcs are token ids."""
@@ -65,7 +100,7 @@ class MergeAutomaton:
     beginnings: dict[str, str] = field(default_factory=dict)  # what longer tokens begin with, each string kept once
     removed: dict[tuple[int, int], int] = field(default_factory=dict)  # arc (state, label) -> rule that removed it
     parts: dict[int, tuple[int, int, int]] = field(default_factory=dict)  # token -> (rule that made it, left, right)
-    _known: dict[tuple[int, int], bool] = field(default_factory=dict)
+    _known: dict[int, bool] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         ids = self.vocabulary.ids
@@ -74,13 +109,15 @@ class MergeAutomaton:
         self.beginnings = {start: start for start in {token[:size] for token in self.tokens for size in range(1, len(token))}}
         for rule, (left, right) in enumerate(self.vocabulary.merges):
             self._add_gadget(rule, ids[left], ids[right], ids[left + right])
+        self._begun = BegunArcs(self.beginnings)
         self._forget_table()
 
     def _forget_table(self) -> None:
-        self._next: list[dict[str, int]] = [{}]  # state -> symbol -> state
-        self._last: list[tuple[int, int]] = [(NO_TOKEN, 0)]  # last token of what was read, and its length
-        self._begun: list[tuple[tuple[int, str], ...]] = [((NO_TOKEN, ""),)]  # (token before, symbols since)
-        self._numbers: dict[tuple, int] = {}
+        self._next: dict[int, int] = {}  # state and symbol as one number -> state
+        self._last = array("i", [NO_TOKEN])  # last token of what was read
+        self._length = array("i", [0])  # its length
+        self._begun.clear()
+        self._begun.number([(NO_TOKEN, "")])
 
     def _add_gadget(self, rule: int, left: int, right: int, merged: int) -> None:
         self.removed[left, right] = rule
@@ -88,9 +125,9 @@ class MergeAutomaton:
 
     def follows(self, state: int, label: int) -> bool:
         """Whether the arc ``label`` leaves the state after token ``state``."""
-        key = (state, label)
+        key = state << 32 | label
         if key not in self._known:
-            if len(self._known) > 2_000_000:
+            if len(self._known) > KEPT_ARCS:
                 self._known.clear()
             self._known[key] = self._has_arc(state, label)
         return self._known[key]
@@ -114,25 +151,22 @@ class MergeAutomaton:
 
     def _compile(self, state: int, symbol: str) -> int:
         """Add the transition to the table: the state after reading ``symbol`` in ``state``."""
-        last, begun = (NO_TOKEN, 0), []
+        last, length, begun = NO_TOKEN, 0, []
         for before, spelled in self._begun[state]:
             spelled += symbol
             token = self.tokens.get(spelled)
             # One arc at most can end here, since any text has one encoding.
-            if token is not None and last[0] == NO_TOKEN and (before == NO_TOKEN or self.follows(before, token)):
-                last = token, len(spelled)
-            kept = self.beginnings.get(spelled)
-            if kept is not None:
-                begun.append((before, kept))
-        if last[0] != NO_TOKEN:
-            begun.append((last[0], ""))
-        known = (last, tuple(begun))
-        number = self._numbers.setdefault(known, len(self._last))
+            if token is not None and last == NO_TOKEN and (before == NO_TOKEN or self.follows(before, token)):
+                last, length = token, len(spelled)
+            if spelled in self.beginnings:
+                begun.append((before, spelled))
+        if last != NO_TOKEN:
+            begun.append((last, ""))
+        number = self._begun.number(begun)
         if number == len(self._last):
-            self._next.append({})
             self._last.append(last)
-            self._begun.append(known[1])
-        self._next[state][symbol] = number
+            self._length.append(length)
+        self._next[state << SYMBOL_BITS | ord(symbol)] = number
         return number
 
     def encode(self, word: str) -> list[int]:
@@ -143,15 +177,15 @@ class MergeAutomaton:
             self._forget_table()
         table, state, states = self._next, 0, []
         for symbol in word:
-            following = table[state].get(symbol)
+            following = table.get(state << SYMBOL_BITS | ord(symbol))
             state = self._compile(state, symbol) if following is None else following
             states.append(state)
         path, place = [], len(word)
         while place:
-            token, length = self._last[states[place - 1]]
+            token = self._last[states[place - 1]]
             if token == NO_TOKEN:
                 raise ValueError(f"the vocabulary cannot spell {word[:50]!r}")
             path.append(token)
-            place -= length
+            place -= self._length[states[place - 1]]
         path.reverse()
         return path

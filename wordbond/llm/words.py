@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18  # array operations need some hundred bytes of memory for each
 
 
 def _class_table(separators: list[int]) -> np.ndarray:
