@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from wordbond.llm import token_counts
-from wordbond.llm.bpe import encode_texts
+from wordbond.llm.bpe import WordTokenizer, encode_texts
 from wordbond.llm.merges import MergeAutomaton, Vocabulary
 from wordbond.llm.token_counts import count_tokens
 
@@ -112,3 +112,37 @@ def test_automaton_keeps_its_states_small():
     tracemalloc.stop()
     assert len(automaton._last) > 10_000
     assert size / len(automaton._last) < 600
+
+
+@pytest.mark.parametrize("path", [WORD_FILE, BYTE_FILE])
+def test_many_words_are_read_side_by_side(path, monkeypatch):
+    rng = random.Random(7)
+    words = ["".join(rng.choice("aabehtrnio-") for _ in range(rng.randint(1, 14))) for _ in range(3000)]
+    words.append("hea" * 200)
+    with open(path, encoding="utf-8") as file:
+        automaton = MergeAutomaton(Vocabulary.from_json(file.read()))
+    model = Tokenizer.from_file(path).model
+    assert [memoryview(ids).cast("i").tolist() for ids in automaton.encode_all(words)] == [
+        [token.id for token in model.tokenize(word)] for word in words
+    ]
+
+    automaton._forget_table()
+    steps, compile_all = [], automaton._compile
+    monkeypatch.setattr(automaton, "_compile", lambda transitions: steps.append(len(transitions)) or compile_all(transitions))
+    automaton.encode_all(words[:-1])
+    assert len(steps) <= 15
+    assert sum(steps) > 3000
+
+
+def test_texts_split_together_keep_their_own_pieces():
+    texts = [
+        "'tis the dog's's", "''s", "x'", "", "re've 'll'd'm 'x 3's 42", "'", "s", "e", "\u0301a", "\u039f\u03a3 \u03a3", " ", "\u0130's",
+        "a<|endoftext|>'s<|startoftext|><|endoftext|>", "\u0301", "e\u0301",
+    ]
+    with open(WORD_FILE, encoding="utf-8") as file:
+        tokenizer = WordTokenizer(file.read())
+    library = Tokenizer.from_file(WORD_FILE)
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    encoded = tokenizer.encode(texts)
+    assert encoded.to_pylist() == expected
+    assert tokenizer.decode(encoded).to_pylist() == [library.decode(ids, skip_special_tokens=False) for ids in expected]

@@ -14,6 +14,9 @@ Words are not given in tokens but in symbols.  To read those, the automaton is m
 state then stands for the last token of what was read, and for every arc that has been spelled in part.  Reading a word is one table
 look-up per symbol; going back from its end by the length of each state's last token gives the encoding.  The table
 is filled where words lead, as most of its states are never needed.
+
+Many words are read side by side, all first symbols, then all second ones: the transitions missing at a place are added together,
+with a few array operations instead of a Python loop for each.
 """
 
 from __future__ import annotations
@@ -22,12 +25,16 @@ import json
 from array import array
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import repeat
+
+import numpy as np
 
 NEVER = 1 << 60
 NO_TOKEN = -1
 KEPT_STATES = 200_000
 KEPT_ARCS = 200_000
 SYMBOL_BITS = 21  # enough for any character
+SIDE_BY_SIDE = 300  # longer words are rare, and read alone
 END = "\0"  # byte-level symbols are all printable
 
 
@@ -82,9 +89,14 @@ class BegunArcs:
         numbers = array("i", self.packed[state])
         return [(before, self.starts[place]) for before, place in zip(numbers[::2], numbers[1::2])]
 
-    def number(self, begun: list[tuple[int, str]]) -> int:
+    def pairs(self, states: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pairs of some states as columns: which of ``states`` has it, token before, place of its symbols in ``starts``."""
+        packed = [self.packed[state] for state in states]
+        numbers = np.frombuffer(b"".join(packed), np.int32).astype(np.int64)
+        return np.repeat(np.arange(len(states)), [len(pairs) // 8 for pairs in packed]), numbers[::2], numbers[1::2]
+
+    def number(self, packed: bytes) -> int:
         """The state with these pairs; a new one gets the next number."""
-        packed = array("i", [part for before, start in begun for part in (before, self.places[start])]).tobytes()
         number = self.numbers.setdefault(packed, len(self.packed))
         if number == len(self.packed):
             self.packed.append(packed)
@@ -110,14 +122,26 @@ class MergeAutomaton:
         for rule, (left, right) in enumerate(self.vocabulary.merges):
             self._add_gadget(rule, ids[left], ids[right], ids[left + right])
         self._begun = BegunArcs(self.beginnings)
+        self._size = np.zeros(max(self.tokens.values()) + 1, np.int64)
+        self._size[list(self.tokens.values())] = list(map(len, self.tokens))
+        self._list_spellings()
         self._forget_table()
 
+    def _list_spellings(self) -> None:
+        """Sorted columns of what can be spelled: place of all symbols but the last with the last one, token, own place."""
+        places = self._begun.places
+        spelled = list(self.tokens.keys() | self.beginnings.keys())
+        keys = np.array([places[text[:-1]] << SYMBOL_BITS | ord(text[-1]) for text in spelled])
+        order = np.argsort(keys)
+        self._spelling = keys[order]
+        self._spelled_token = np.array([self.tokens.get(text, NO_TOKEN) for text in spelled])[order]
+        self._spelled_place = np.array([places.get(text, 0) for text in spelled])[order]
+
     def _forget_table(self) -> None:
         self._next: dict[int, int] = {}  # state and symbol as one number -> state
         self._last = array("i", [NO_TOKEN])  # last token of what was read
-        self._length = array("i", [0])  # its length
         self._begun.clear()
-        self._begun.number([(NO_TOKEN, "")])
+        self._begun.number(array("i", [NO_TOKEN, 0]).tobytes())
 
     def _add_gadget(self, rule: int, left: int, right: int, merged: int) -> None:
         self.removed[left, right] = rule
@@ -149,25 +173,36 @@ class MergeAutomaton:
                 return True
             copied, _, state = self.parts[state]
 
-    def _compile(self, state: int, symbol: str) -> int:
-        """Add the transition to the table: the state after reading ``symbol`` in ``state``."""
-        last, length, begun = NO_TOKEN, 0, []
-        for before, spelled in self._begun[state]:
-            spelled += symbol
-            token = self.tokens.get(spelled)
-            # One arc at most can end here, since any text has one encoding.
-            if token is not None and last == NO_TOKEN and (before == NO_TOKEN or self.follows(before, token)):
-                last, length = token, len(spelled)
-            if spelled in self.beginnings:
-                begun.append((before, spelled))
-        if last != NO_TOKEN:
-            begun.append((last, ""))
-        number = self._begun.number(begun)
-        if number == len(self._last):
-            self._last.append(last)
-            self._length.append(length)
-        self._next[state << SYMBOL_BITS | ord(symbol)] = number
-        return number
+    def _compile(self, transitions: np.ndarray) -> list[int]:
+        """Add transitions to the table, each a state and a symbol as one number; returns the states they lead to."""
+        owner, before, place = self._begun.pairs((transitions >> SYMBOL_BITS).tolist())
+        spelling = place << SYMBOL_BITS | (transitions & (1 << SYMBOL_BITS) - 1)[owner]
+        row = np.minimum(np.searchsorted(self._spelling, spelling), len(self._spelling) - 1)
+        known = self._spelling[row] == spelling
+        owner, before, row = owner[known], before[known], row[known]
+        token, place = self._spelled_token[row], self._spelled_place[row]
+
+        # One arc at most can end here, since any text has one encoding.
+        ends = np.flatnonzero(token != NO_TOKEN)
+        arcs = zip(before[ends].tolist(), token[ends].tolist())
+        ends = ends[np.array([state == NO_TOKEN or self.follows(state, label) for state, label in arcs], bool)]
+        last = np.full(len(transitions), NO_TOKEN)
+        last[owner[ends]] = token[ends]
+
+        begun, ended = np.flatnonzero(place), np.flatnonzero(last != NO_TOKEN)
+        owner = np.concatenate([owner[begun], ended])
+        order = np.argsort(owner, kind="stable")
+        pairs = np.zeros((len(owner), 2), np.int32)
+        pairs[:, 0] = np.concatenate([before[begun], last[ended]])[order]
+        pairs[:, 1] = np.concatenate([place[begun], np.zeros_like(ended)])[order]
+        packed = pairs.tobytes()
+        bounds = (8 * np.searchsorted(owner[order], np.arange(len(transitions) + 1))).tolist()
+        numbers = [self._begun.number(packed[start:stop]) for start, stop in zip(bounds, bounds[1:])]
+        for number, token in zip(numbers, last.tolist()):
+            if number == len(self._last):
+                self._last.append(token)
+        self._next.update(zip(transitions.tolist(), numbers))
+        return numbers
 
     def encode(self, word: str) -> list[int]:
         """Token ids of one pre-split word, given in the vocabulary's symbols."""
@@ -177,8 +212,9 @@ class MergeAutomaton:
             self._forget_table()
         table, state, states = self._next, 0, []
         for symbol in word:
-            following = table.get(state << SYMBOL_BITS | ord(symbol))
-            state = self._compile(state, symbol) if following is None else following
+            transition = state << SYMBOL_BITS | ord(symbol)
+            following = table.get(transition)
+            state = self._compile(np.array([transition]))[0] if following is None else following
             states.append(state)
         path, place = [], len(word)
         while place:
@@ -186,6 +222,53 @@ class MergeAutomaton:
             if token == NO_TOKEN:
                 raise ValueError(f"the vocabulary cannot spell {word[:50]!r}")
             path.append(token)
-            place -= self._length[states[place - 1]]
+            place -= int(self._size[token])
         path.reverse()
         return path
+
+    def encode_all(self, words: list[str]) -> list[bytes]:
+        """Token ids of many words, for each as the bytes of 32-bit integers."""
+        encoded = {word: array("i", self.encode(word)).tobytes() for word in words if len(word) > SIDE_BY_SIDE}
+        short = [word for word in words if len(word) <= SIDE_BY_SIDE]
+        encoded.update(zip(short, self._encode_side_by_side(short)))
+        return [encoded[word] for word in words]
+
+    def _encode_side_by_side(self, words: list[str]) -> list[bytes]:
+        if len(self._last) > KEPT_STATES:
+            self._forget_table()
+        symbols = np.frombuffer("".join(word + END for word in words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        sizes = np.array([len(word) + 1 for word in words], np.int64)
+        stops = np.cumsum(sizes)
+        starts = stops - sizes
+        if not self.vocabulary.word_end:
+            sizes -= 1
+        last = self._read_side_by_side(symbols, starts, sizes)
+
+        is_end = np.zeros(len(symbols), bool)
+        begin, place = starts, starts + sizes
+        while (unread := place > begin).any():
+            begin, place = begin[unread], place[unread]
+            tokens = last[place - 1]
+            if (tokens == NO_TOKEN).any():
+                raise ValueError("the vocabulary cannot spell some of the words")
+            is_end[place - 1] = True
+            place = place - self._size[tokens]
+        encoded = last[is_end].astype(np.int32).tobytes()
+        bounds = [0, *(4 * np.cumsum(is_end)[stops - 1]).tolist()]
+        return [encoded[start:stop] for start, stop in zip(bounds, bounds[1:])]
+
+    def _read_side_by_side(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For every symbol the last token of its word's encoding up to there."""
+        states = np.zeros(len(symbols), np.int64)
+        state = np.zeros(len(starts), np.int64)
+        for step in range(sizes.max(initial=0)):
+            going = np.flatnonzero(sizes > step)
+            place = starts[going] + step
+            transitions = state[going] << SYMBOL_BITS | symbols[place]
+            following = np.fromiter(map(self._next.get, transitions.tolist(), repeat(-1)), np.int64, len(going))
+            missing = np.flatnonzero(following < 0)
+            if len(missing):
+                added, which = np.unique(transitions[missing], return_inverse=True)
+                following[missing] = np.array(self._compile(added))[which]
+            state[going] = states[place] = following
+        return np.frombuffer(self._last, np.int32)[states]
