landing_volume: drop repeated lines before parsing them

Symptom: The streaming job shuffled several times its input to find lines that had arrived before.
Evidence: Lines were parsed first, so each went through the shuffle twice over, as text and as parsed fields; 445 MB for 4,646,000 lines (0.10 GB).
Fix: Repeated lines are dropped by line_id first, and only the lines that remain are parsed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1627 -> 1933 s, shuffle 4.55 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 11.74 -> 7.94 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9885 -> 7238 s, shuffle 35.62 -> 15.20 GB, spill 0.00 -> 0.00 GB, read 73.26 -> 47.63 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 1 GB of input CPU 1492 -> 1453 s, shuffle 4.55 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 11.74 -> 7.94 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -1,9 +1,9 @@
 """Keeping counts, totals, quarantine and rankings current while corpus files keep arriving.
 
 One Structured Streaming query reads the landing folder (Parquet files with the ``ngram_lines``
-schema), parses every line and drops lines already seen (``dropDuplicates`` on ``line_id``: the
-keys live in the checkpointed state store, so a copy arriving in any later batch counts once and no
-line is ever dropped as late).  Each micro-batch is then handled by ``foreachBatch``:
+schema), drops lines already seen (``dropDuplicates`` on ``line_id``: the keys live in the
+checkpointed state store, so a copy arriving in any later batch counts once and no line is ever
+dropped as late) and parses the others.  Each micro-batch is then handled by ``foreachBatch``:
 
 * ``count_deltas/batch=N``: the batch's n-gram counts per (lang, decade, w1, w2), partial-summed;
 * ``count_base/batch=N`` every few batches: the summed counts up to batch ``N``, so readers add
@@ -89,8 +89,11 @@ def arriving_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
-    """Parsed lines, each ``line_id`` once across all batches."""
-    return corpus.parse_ngram_lines(lines).dropDuplicates(["line_id"])
+    """Parsed lines, each ``line_id`` once across all batches.
+
+    Lines are parsed after copies are dropped, so the shuffle that finds copies carries only the lines as they came.
+    """
+    return corpus.parse_ngram_lines(lines.dropDuplicates(["line_id"]))
 
 
 def _batch_folders(spark: SparkSession, folder: str) -> list[int]:
