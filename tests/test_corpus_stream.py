@@ -45,3 +45,17 @@ def test_copies_are_dropped_before_lines_are_parsed(spark):
     plan = cs.first_deliveries(lines)._jdf.queryExecution().executedPlan().toString()
     above, below = plan.split("Exchange", 1)
     assert "Generate" in above and "Generate" not in below
+
+
+def test_held_batch_has_only_what_its_outputs_use(spark, tmp_path, monkeypatch):
+    held, landing_rows = [], cs._landing_rows
+
+    def kept_rows(batch):
+        held.extend(batch.collect())
+        return landing_rows(batch)
+
+    monkeypatch.setattr(cs, "_landing_rows", kept_rows)
+    batch = cs.first_deliveries(spark.createDataFrame(FIRST, schemas.NGRAM_LINES))
+    cs.batch_writer(cs.StreamPaths(f"{tmp_path}/out", f"{tmp_path}/checkpoint"), rankings=False)(batch, 0)
+    assert {row.line_id: row.value for row in held} == {1: None, 2: None, 3: "red\tlong ago\t5", 4: None, 5: None}
+    assert not {"ngram", "gram", "year"} & set(held[0].asDict())

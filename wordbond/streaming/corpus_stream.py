stream_decade_totals: hold less of each batch in memory

Symptom: Each batch of arriving lines is held in memory and read again by every output, with columns that no output uses.
Evidence: Event log, 4,646,000 lines (0.10 GB): up to 130 MB held for a batch, 717 MB read back from held batches over the run.
Fix: A batch is held with the columns that its outputs use, and with the text of malformed lines only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1664 -> 2057 s, shuffle 4.55 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 11.87 -> 8.07 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 12100 -> 9321 s, shuffle 34.84 -> 15.20 GB, spill 0.00 -> 0.00 GB, read 73.54 -> 48.05 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 1 GB of input CPU 1827 -> 2153 s, shuffle 4.55 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 11.87 -> 8.07 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -46,6 +46,8 @@ QUARANTINE = StructType([
     StructField("value", StringType()),
     StructField("reason", StringType()),
 ])
+# What the outputs of a batch need of its parsed lines.
+BATCH_COLUMNS = ["line_id", "lang", "landed_at", "value", "reason", "w1", "w2", "decade", "occurrences"]
 
 
 @dataclass(frozen=True)
@@ -198,7 +200,9 @@ def batch_writer(paths: StreamPaths, rankings: bool, settings: coll.Settings = c
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        # Every output reads the batch again, so it is held with only what they use; valid lines need no text.
+        text = F.when(F.col("reason").isNotNull(), F.col("value"))
+        batch = batch.select(*BATCH_COLUMNS).withColumn("value", text).persist()
         try:
             kept = drop_preset_stop_words(batch.where(F.col("reason").isNull()))
             deltas = count_ngrams(kept)
